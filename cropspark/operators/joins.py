@@ -1,0 +1,18 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from pyspark.sql import functions as F
+
+from .. import config
+
+
+def broadcast_if_small(df, max_rows=config.BROADCAST_MAX_ROWS):
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The row count is measured, so a side that grows with the data falls back
+    to a shuffled join (with adaptive skew splitting) instead of overwhelming
+    executor memory.
+    """
+    if max_rows is None:
+        return df
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
