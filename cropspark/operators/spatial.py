@@ -44,25 +44,40 @@ def point_cells(points, x="lon", y="lat", cell=config.PIXEL_CELL):
     return points.withColumns({"cx": _cell(F.col(x), cell), "cy": _cell(F.col(y), cell)})
 
 
+def region_cells(regions, cell=config.PIXEL_CELL, max_broadcast_rows=config.BROADCAST_MAX_ROWS):
+    """Grid cells of the region boxes, marked for broadcast when their measured size allows."""
+    cells = box_cells(regions.select("site_id", "xmin", "ymin", "xmax", "ymax"), cell).select(
+        "site_id", "cx", "cy",
+        F.col("xmin").alias("_xmin"), F.col("ymin").alias("_ymin"),
+        F.col("xmax").alias("_xmax"), F.col("ymax").alias("_ymax"),
+    )
+    return broadcast_if_small(cells, max_broadcast_rows)
+
+
+def _inside(x, y):
+    return ((F.col(x) >= F.col("_xmin")) & (F.col(x) <= F.col("_xmax"))
+            & (F.col(y) >= F.col("_ymin")) & (F.col(y) <= F.col("_ymax")))
+
+
+def points_in_any_region(points, cells, x="lon", y="lat", cell=config.PIXEL_CELL):
+    """Keep the points that lie in at least one region box (a semi join, no duplication)."""
+    px = point_cells(points, x, y, cell)
+    cond = (px["cx"] == cells["cx"]) & (px["cy"] == cells["cy"]) & _inside(x, y)
+    return px.join(cells, cond, "left_semi").drop("cx", "cy")
+
+
 def points_in_regions(points, regions, x="lon", y="lat", cell=config.PIXEL_CELL,
-                      max_broadcast_rows=config.BROADCAST_MAX_ROWS):
+                      max_broadcast_rows=config.BROADCAST_MAX_ROWS, cells=None):
     """Pair each point with every region whose closed box contains it.
 
     Regions may overlap, so a point can pair with several sites.  The region
     cells are broadcast when their measured size allows; otherwise both sides
     shuffle on the cell key and adaptive execution splits a hot cell.
     """
-    cells = box_cells(regions.select("site_id", "xmin", "ymin", "xmax", "ymax"), cell).select(
-        "site_id", "cx", "cy",
-        F.col("xmin").alias("_xmin"), F.col("ymin").alias("_ymin"),
-        F.col("xmax").alias("_xmax"), F.col("ymax").alias("_ymax"),
-    )
-    cells = broadcast_if_small(cells, max_broadcast_rows)
+    if cells is None:
+        cells = region_cells(regions, cell, max_broadcast_rows)
     px = point_cells(points, x, y, cell)
-    joined = px.join(cells, ["cx", "cy"]).where(
-        (F.col(x) >= F.col("_xmin")) & (F.col(x) <= F.col("_xmax"))
-        & (F.col(y) >= F.col("_ymin")) & (F.col(y) <= F.col("_ymax"))
-    )
+    joined = px.join(cells, ["cx", "cy"]).where(_inside(x, y))
     return joined.drop("cx", "cy", "_xmin", "_ymin", "_xmax", "_ymax")
 
 

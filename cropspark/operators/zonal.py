@@ -15,7 +15,7 @@ from .. import config
 from ..functions.columns import finite_or_null, in_span, kelvin_to_celsius, metres_to_mm, ndvi
 from ..schemas import DAILY_BANDS, SENSOR_BANDS
 from ..sources.tables import read_pixels
-from .spatial import points_in_regions
+from .spatial import points_in_any_region, points_in_regions, region_cells
 
 # Common layout of the three pixel tables: a and b are the two raw bands.
 OBS_COLUMNS = ("sensor", "scene_id", "date", "tile", "lon", "lat", "cloud_pct", "a", "b")
@@ -67,9 +67,15 @@ def with_bands(obs):
 
 
 def assigned_pixels(obs, regions, cell=config.PIXEL_CELL, max_broadcast_rows=config.BROADCAST_MAX_ROWS):
-    """Distinct (site, pixel row) pairs: each raw pixel row counts once per site box holding it."""
-    joined = points_in_regions(obs, regions, cell=cell, max_broadcast_rows=max_broadcast_rows)
-    return joined.select("site_id", *OBS_COLUMNS).distinct()
+    """Distinct (site, pixel row) pairs: each raw pixel row counts once per site box holding it.
+
+    Rows outside every box are dropped map-side first; the surviving raw rows
+    are de-duplicated once, before they are multiplied by overlapping boxes.
+    """
+    cells = region_cells(regions, cell, max_broadcast_rows)
+    kept = points_in_any_region(obs.select(*OBS_COLUMNS), cells, cell=cell).distinct()
+    joined = points_in_regions(kept, regions, cell=cell, cells=cells)
+    return joined.select("site_id", *OBS_COLUMNS)
 
 
 def scene_means_wide(assigned):

@@ -66,10 +66,15 @@ def store_annual_summary(spark, root, store=None):
 
 
 def stored_annual_features(spark, root, store=None):
-    """The stored annual table with county, state, July_Temp and Season_GDD, built fresh."""
+    """Annual rows with county, state, July_Temp and Season_GDD, built from the inputs and stored.
+
+    Model and report jobs read this small stored table several times (moments,
+    residuals, scoring); storing it once cuts the lineage back to the pixels.
+    """
     store = store or store_root(spark, root)
-    store_annual_summary(spark, root, store)
-    return spark.read.parquet(path_join(store, "annual_features"))
+    path = path_join(store, "annual_features")
+    write_table(annual_from_daily(spark, root, daily_plan.daily_series(spark, root)), path)
+    return spark.read.parquet(path)
 
 
 # Jobs -----------------------------------------------------------------------------------------

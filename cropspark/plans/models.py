@@ -16,7 +16,7 @@ from ..functions.columns import year_loc_label
 from ..operators.regression import COEF_COLUMNS, FIT_COLUMNS, correlation_matrix, ols_fit, simple_trend, standardize
 from ..session import path_join, store_root
 from ..sources.sinks import write_table
-from .annual import stored_annual_features
+from .annual import store_annual_summary, stored_annual_features
 
 
 @dataclass(frozen=True)
@@ -329,8 +329,7 @@ def build_yield_report(spark, root, store=None):
     tables are stored and the per-row predictions are returned.
     """
     store = store or store_root(spark, root)
-    stored_annual_features(spark, root, store)
-    annual = spark.read.parquet(path_join(store, "annual_summary"))
+    annual = store_annual_summary(spark, root, store)
     spec = MODELS["july_standardized"]
     usable = annual.where(usable_rule(spec)).count()
     if usable < spec.min_rows:
