@@ -21,26 +21,26 @@ from .spatial import points_in_any_region, points_in_regions, region_cells
 OBS_COLUMNS = ("sensor", "scene_id", "date", "tile", "lon", "lat", "cloud_pct", "a", "b")
 
 
-def pixel_observations(spark, root, start=config.SPAN_START, end=config.SPAN_END,
-                       cloud_max=config.CLOUD_MAX, sensors=("optical", "radar", "weather")):
-    """The three pixel tables in one layout, restricted to the span.
+def normalize_pixels(optical, radar, weather, start=config.SPAN_START, end=config.SPAN_END,
+                     cloud_max=config.CLOUD_MAX):
+    """Bring raw optical, radar and weather pixel frames (batch or streaming) to one layout.
 
-    Optical rows also need ``cloud_pct < cloud_max``; a null cloud cover fails.
+    Rows outside the span are dropped; optical rows also need
+    ``cloud_pct < cloud_max`` (a null cloud cover fails).  Any frame may be None.
     """
     parts = []
     null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if "optical" in sensors:
-        o = read_pixels(spark, root, "optical").where(in_span(F.col("date"), start, end))
-        o = o.where(F.col("cloud_pct") < F.lit(float(cloud_max)))
+    if optical is not None:
+        o = optical.where(in_span(F.col("date"), start, end) & (F.col("cloud_pct") < F.lit(float(cloud_max))))
         parts.append(o.select(F.lit("optical").alias("sensor"), "scene_id", "date", "tile", "lon", "lat",
                               "cloud_pct", F.col("B8").alias("a"), F.col("B4").alias("b")))
-    if "radar" in sensors:
-        r = read_pixels(spark, root, "radar").where(in_span(F.col("date"), start, end))
+    if radar is not None:
+        r = radar.where(in_span(F.col("date"), start, end))
         parts.append(r.select(F.lit("radar").alias("sensor"), "scene_id", "date", null_s.alias("tile"),
                               "lon", "lat", null_d.alias("cloud_pct"), F.col("VV").alias("a"),
                               F.col("VH").alias("b")))
-    if "weather" in sensors:
-        w = read_pixels(spark, root, "weather").where(in_span(F.col("date"), start, end))
+    if weather is not None:
+        w = weather.where(in_span(F.col("date"), start, end))
         parts.append(w.select(F.lit("weather").alias("sensor"), "scene_id", "date", null_s.alias("tile"),
                               "lon", "lat", null_d.alias("cloud_pct"),
                               F.col("temperature_2m").alias("a"),
@@ -51,6 +51,13 @@ def pixel_observations(spark, root, start=config.SPAN_START, end=config.SPAN_END
     return out
 
 
+def pixel_observations(spark, root, start=config.SPAN_START, end=config.SPAN_END,
+                       cloud_max=config.CLOUD_MAX, sensors=("optical", "radar", "weather")):
+    """The three pixel tables in one layout, restricted to the span (filters reach the scan)."""
+    frames = {s: (read_pixels(spark, root, s) if s in sensors else None) for s in ("optical", "radar", "weather")}
+    return normalize_pixels(frames["optical"], frames["radar"], frames["weather"], start, end, cloud_max)
+
+
 def with_bands(obs):
     """Derived bands: NDVI (optical), VV and VH (radar), Temp_C and Precip_mm (weather).
 
