@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from ..session import ship_package
+
 
 def _pieces_fn(by, value):
     def run(batches):
@@ -46,6 +48,7 @@ def _pieces_fn(by, value):
 def successive_sq_diff(df, value, order, by=(), partitions=None):
     """Per group: sum of squared differences of successive ``value`` in ``order``, and the row count."""
     spark = df.sparkSession
+    ship_package(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*by, *order]
     ranged = (df.select(*keys, F.col(value).cast("double").alias(value))

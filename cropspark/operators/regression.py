@@ -32,6 +32,7 @@ from pyspark.sql.types import (
 )
 
 from ..functions import distributions as dist
+from ..session import ship_package
 from .ordered import successive_sq_diff
 
 _G = "_grp"
@@ -103,6 +104,7 @@ def solve(mom, k, group_fields):
                          StructField("inv_diag", ArrayType(DoubleType())),
                          StructField("cond_no", DoubleType()), StructField("singular", BooleanType())])
     names = [f.name for f in group_fields]
+    ship_package(mom.sparkSession)
 
     def run(batches):
         for pdf in batches:

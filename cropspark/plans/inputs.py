@@ -6,7 +6,7 @@ from .. import config
 from ..functions.columns import finite_or_null, in_span, utc_date
 from ..operators import spatial, timeseries
 from ..schemas import DAILY_BANDS
-from ..session import path_join, store_root
+from ..session import path_join, ship_package, store_root
 from ..sources import exports as exp
 from ..sources import yields
 from ..sources.sinks import write_table
@@ -110,3 +110,45 @@ def annual_summary_from_exports(spark, root):
     from .annual import annual_from_daily
     from ..schemas import ANNUAL_SUMMARY_COLUMNS
     return annual_from_daily(spark, root, daily_from_exports(spark, root)).select(*ANNUAL_SUMMARY_COLUMNS)
+
+
+def overlapping_counties(spark, root):
+    """Pairs of counties whose even-odd regions share positive area (touching does not count).
+
+    Candidate pairs come from an equi-join of bounding-box grid cells, each
+    pair kept once in the cell of its boxes' overlap corner; the exact test
+    runs per candidate pair in pandas tasks.
+    """
+    import json
+
+    import pandas as pd
+    from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+    from ..functions.geometry import regions_overlap
+
+    bounds = spatial.county_bounds(read_table(spark, root, "county_shapes"))
+    left = bounds.select(F.col("county_id").alias("county_id_a"), F.col("county").alias("county_a"),
+                         F.col("shape").alias("shape_a"), "xmin", "ymin", "xmax", "ymax")
+    right = bounds.select(F.col("county_id").alias("county_id_b"), F.col("county").alias("county_b"),
+                          F.col("shape").alias("shape_b"),
+                          *[F.col(c).alias(f"r_{c}") for c in ("xmin", "ymin", "xmax", "ymax")])
+    pairs = spatial.boxes_overlapping(left, right, cell=config.COUNTY_CELL)
+    pairs = pairs.where((F.col("county_id_a") < F.col("county_id_b"))
+                        & (F.col("xmin") < F.col("r_xmax")) & (F.col("r_xmin") < F.col("xmax"))
+                        & (F.col("ymin") < F.col("r_ymax")) & (F.col("r_ymin") < F.col("ymax")))
+    schema = StructType([StructField("county_id_a", LongType()), StructField("county_id_b", LongType()),
+                         StructField("overlap", BooleanType())])
+
+    ship_package(spark)
+
+    def run(batches):
+        for pdf in batches:
+            flags = [regions_overlap(json.loads(a), json.loads(b)) for a, b in zip(pdf["shape_a"], pdf["shape_b"])]
+            yield pd.DataFrame({"county_id_a": pdf["county_id_a"], "county_id_b": pdf["county_id_b"],
+                                "overlap": flags})
+
+    tested = pairs.select("county_id_a", "county_id_b", F.to_json("shape_a").alias("shape_a"),
+                          F.to_json("shape_b").alias("shape_b")).mapInPandas(run, schema)
+    names = pairs.select("county_id_a", "county_id_b", "county_a", "county_b")
+    return tested.where("overlap").join(names, ["county_id_a", "county_id_b"]).select(
+        "county_id_a", "county_id_b", "county_a", "county_b")

@@ -14,7 +14,7 @@ from .. import config
 from ..functions import distributions as dist
 from ..functions.columns import year_loc_label
 from ..operators.regression import COEF_COLUMNS, FIT_COLUMNS, correlation_matrix, ols_fit, simple_trend, standardize
-from ..session import path_join, store_root
+from ..session import path_join, ship_package, store_root
 from ..sources.sinks import write_table
 from .annual import store_annual_summary, stored_annual_features
 
@@ -186,6 +186,8 @@ def error_by_label(pred):
     schema = StructType([StructField("label", StringType()), StructField("n", LongType()),
                          *[StructField(c, DoubleType()) for c in ("mean_error", "sd_error", "ci_low", "ci_high")]])
 
+    ship_package(pred.sparkSession)
+
     def run(batches):
         for pdf in batches:
             rows = []

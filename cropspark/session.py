@@ -73,3 +73,29 @@ def checkpoint_root(spark):
 
 def path_join(root, *parts):
     return _join(root, *parts)
+
+
+_SHIPPED = set()
+
+
+def ship_package(spark):
+    """Make this package importable by Python workers (once per Spark context).
+
+    Pandas functions refer to package modules by name, so executors need the
+    code: it is zipped and added with ``addPyFile``, the standard way to send
+    Python code to a cluster.
+    """
+    import pathlib
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg = pathlib.Path(__file__).resolve().parent
+    target = pathlib.Path(tempfile.mkdtemp(prefix="cropspark-pyfiles-")) / "cropspark.zip"
+    with zipfile.ZipFile(target, "w") as zf:
+        for f in sorted(pkg.rglob("*.py")):
+            zf.write(f, pathlib.Path("cropspark") / f.relative_to(pkg))
+    sc.addPyFile(str(target))
+    _SHIPPED.add(key)

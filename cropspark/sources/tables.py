@@ -25,3 +25,19 @@ def read_pixels(spark, root, sensor):
     """Raw pixel table of one sensor ('optical', 'radar' or 'weather')."""
     name, _ = schemas.PIXEL_TABLES[sensor]
     return read_table(spark, root, name)
+
+
+def input_fingerprint(spark, root, names):
+    """A short text identifying the current files of the named tables.
+
+    File paths, sizes and modification times are listed with the
+    ``binaryFile`` source (contents are never read) and folded into one hash
+    on the cluster, so only one small row reaches the driver.
+    """
+    from pyspark.sql import functions as F
+    paths = [table_path(root, n) for n in names]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select("path", "modificationTime", "length"))
+    row = files.agg(F.count(F.lit(1)).alias("n"),
+                    F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("h")).collect()[0]
+    return f"{row['n']}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
