@@ -58,3 +58,10 @@ FEATURE_LABELS = {
     "July_RVI": "Volume (RVI)",
     "July_GDD": "Heat Stress (GDD)",
 }
+
+# Pixel footprint side, in degrees, per sensor (30 m optical and radar grids, 0.01 degree weather grid).
+PIXEL_SIZE_DEG = {"optical": 0.0003, "radar": 0.0003, "weather": 0.01}
+
+# Bootstrap of the mean prediction error: replicates and seed.
+BOOTSTRAP_REPLICATES = 200
+BOOTSTRAP_SEED = 20240701

@@ -135,3 +135,50 @@ def scene_means(spark, root, regions, start=config.SPAN_START, end=config.SPAN_E
     """Wide scene means of all three sensors for the given site regions."""
     obs = pixel_observations(spark, root, start, end, cloud_max)
     return scene_means_wide(assigned_pixels(obs, regions, cell, max_broadcast_rows))
+
+
+def coverage_weighted_scene_means(obs, regions, pixel_size=None, cell=config.PIXEL_CELL,
+                                  max_broadcast_rows=config.BROADCAST_MAX_ROWS):
+    """Scene band means where each pixel counts by the share of its square footprint inside the box.
+
+    A pixel whose centre lies outside the box but whose square reaches into
+    it gets a partial weight, as area-weighted zonal statistics do.  Returns
+    one row per site, scene, date and band: the weighted mean of non-null
+    values, the number of pixels with positive weight and the summed weight.
+    """
+    from .joins import broadcast_if_small
+    from .spatial import points_in_any_region, points_in_regions, region_cells
+
+    sizes = pixel_size or config.PIXEL_SIZE_DEG
+    half_max = max(sizes.values()) / 2.0
+    grown = regions.select(
+        "site_id", (F.col("xmin") - half_max).alias("xmin"), (F.col("ymin") - half_max).alias("ymin"),
+        (F.col("xmax") + half_max).alias("xmax"), (F.col("ymax") + half_max).alias("ymax"))
+    cells = region_cells(grown, cell, max_broadcast_rows)
+    kept = points_in_any_region(obs.select(*OBS_COLUMNS), cells, cell=cell).distinct()
+    cand = points_in_regions(kept, grown, cell=cell, cells=cells).select("site_id", *OBS_COLUMNS)
+    boxes = broadcast_if_small(regions.select("site_id", *[F.col(c).alias(f"b_{c}") for c in
+                                                           ("xmin", "ymin", "xmax", "ymax")]),
+                               max_broadcast_rows)
+    j = cand.join(boxes, "site_id")
+    size = F.create_map(*[x for k, v in sizes.items() for x in (F.lit(k), F.lit(float(v)))])[F.col("sensor")]
+    h = size / 2
+    ox = F.greatest(F.least(F.col("lon") + h, F.col("b_xmax")) - F.greatest(F.col("lon") - h, F.col("b_xmin")),
+                    F.lit(0.0))
+    oy = F.greatest(F.least(F.col("lat") + h, F.col("b_ymax")) - F.greatest(F.col("lat") - h, F.col("b_ymin")),
+                    F.lit(0.0))
+    weighted = with_bands(j.withColumn("w", ox * oy / (size * size))).where(F.col("w") > 0)
+    aggs = [F.count(F.lit(1)).alias("pixels"), F.sum("w").alias("weight")]
+    for b in DAILY_BANDS:
+        aggs += [(F.sum(F.col("w") * F.col(b)) / F.sum(F.when(F.col(b).isNotNull(), F.col("w")))).alias(b)]
+    wide = weighted.groupBy("site_id", "sensor", "scene_id", "date").agg(*aggs)
+
+    def entries(sensor):
+        return F.array(*[F.struct(F.lit(b).alias("band"), F.col(b).alias("value")) for b in SENSOR_BANDS[sensor]])
+
+    s = F.col("sensor")
+    e = F.when(s == "optical", entries("optical")).when(s == "radar", entries("radar")).otherwise(
+        entries("weather"))
+    return wide.select("site_id", "scene_id", "date", "pixels", "weight", F.explode(e).alias("e")).select(
+        "site_id", "scene_id", "date", F.col("e.band").alias("band"), F.col("e.value").alias("value"),
+        "pixels", "weight")

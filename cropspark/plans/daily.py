@@ -90,3 +90,9 @@ def pixel_site_assignment(spark, root):
     shared = assigned.withColumn("_sites", F.count(F.lit(1)).over(w))
     return shared.groupBy("site_id", "sensor", "scene_id", "date").agg(
         F.count(F.lit(1)).alias("pixels"), F.count_if(F.col("_sites") > 1).alias("shared"))
+
+
+def zonal_coverage_weighted_mean(spark, root):
+    """Scene band means with edge pixels weighted by the share of their area inside the site box."""
+    regions = site_regions(read_sites(spark, root))
+    return zonal.coverage_weighted_scene_means(zonal.pixel_observations(spark, root), regions)

@@ -346,3 +346,48 @@ def build_yield_report(spark, root, store=None):
     pred = spark.read.parquet(path_join(store, "report_predictions"))
     write_table(error_by_label(pred), path_join(store, "report_error_by_label"))
     return pred
+
+
+def _poisson_one(u, max_k=12):
+    """Inverse CDF of a Poisson(1) draw from a uniform column ``u``."""
+    import math
+    expr = F.lit(max_k)
+    cdf, term = 0.0, math.exp(-1.0)
+    bounds = []
+    for k in range(max_k):
+        cdf += term
+        bounds.append((k, cdf))
+        term /= (k + 1)
+    for k, c in reversed(bounds):
+        expr = F.when(u < F.lit(c), F.lit(k)).otherwise(expr)
+    return expr
+
+
+def bootstrap_error_by_label(pred, replicates=config.BOOTSTRAP_REPLICATES, seed=config.BOOTSTRAP_SEED,
+                             level=0.95):
+    """Resampled interval of the mean prediction error per label (Poisson bootstrap).
+
+    Each row gets an independent Poisson(1) weight per replicate, drawn from
+    a hash of (site, year, replicate, seed), so replicates are repeatable and
+    computed with ordinary partial aggregation; no group is gathered.
+    """
+    reps = pred.select("label", "site_id", "Year", "error",
+                       F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b"))
+    h = F.xxhash64("site_id", "Year", "b", F.lit(seed))
+    u = F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+    w = _poisson_one(u).cast("double")
+    per = reps.withColumn("w", w).groupBy("label", "b").agg(
+        F.sum(F.col("w") * F.col("error")).alias("_swe"), F.sum("w").alias("_sw"))
+    per = per.withColumn("m", F.when(F.col("_sw") > 0, F.col("_swe") / F.col("_sw")))
+    lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
+    boot = per.where(F.col("m").isNotNull()).groupBy("label").agg(
+        F.percentile("m", F.array(F.lit(lo), F.lit(hi))).alias("q"), F.count(F.lit(1)).alias("replicates"))
+    base = pred.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.avg("error").alias("mean_error"))
+    return base.join(boot, "label", "left").select(
+        "label", "n", "mean_error", F.col("q")[0].alias("boot_low"), F.col("q")[1].alias("boot_high"),
+        F.coalesce("replicates", F.lit(0)).cast("long").alias("replicates"))
+
+
+def bootstrap_error_interval(spark, root):
+    """Error bars of the mean prediction error per chart label, drawn by resampling."""
+    return bootstrap_error_by_label(july_standardized_predictions(spark, root))
