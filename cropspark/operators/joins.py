@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from .. import config
 
 
-def broadcast_if_small(df, max_rows=config.BROADCAST_MAX_ROWS):
+def broadcast_if_small(df, max_rows=config.BROADCAST_MAX_ROWS, bound=None, factor=1):
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
     The row count is measured, so a side that grows with the data falls back
     to a shuffled join (with adaptive skew splitting) instead of overwhelming
-    executor memory.
+    executor memory.  ``bound`` is a cheaper frame whose row count times
+    ``factor`` is known to be at least that of ``df`` (for example the raw
+    table a parsed frame comes from); it is counted instead.
     """
     if max_rows is None:
         return df
-    n = df.count()
+    n = (bound if bound is not None else df).count() * factor
     return F.broadcast(df) if n <= max_rows else df

@@ -31,9 +31,11 @@ def annual_from_daily(spark, root, daily, yields=None):
     """
     feats = features.annual_features(daily)
     info = site_info(spark, root)
+    bound = None
     if yields is None:
-        yields = parse_yield_replies(read_table(spark, root, "yield_replies"))
-    yields = broadcast_if_small(yields.withColumnRenamed("year", "Year"))
+        replies = read_table(spark, root, "yield_replies")
+        yields, bound = parse_yield_replies(replies), replies
+    yields = broadcast_if_small(yields.withColumnRenamed("year", "Year"), bound=bound)
     out = feats.join(info, "site_id", "left").join(yields, ["state", "county", "Year"], "left")
     return out.select(*ANNUAL_SUMMARY_COLUMNS, "county", "state", "July_Temp", "Season_GDD")
 

@@ -261,3 +261,108 @@ SELECT site_id, year(date) AS Year,
   coalesce(sum(CASE WHEN Temp_C IS NULL THEN NULL WHEN Temp_C < 10 THEN 0 WHEN Temp_C > 30 THEN 20
                     ELSE Temp_C - 10 END) FILTER (WHERE month(date) BETWEEN 5 AND 9), 0) AS Season_GDD
 FROM daily GROUP BY site_id, year(date)"""
+
+ANNUAL_PEAKS_REPORT_SQL = "WITH" + _DAILY_CTE + "," + _YIELD_CTE + "," + _COUNTY_CTE + """,
+peaks AS (
+  SELECT site_id, year(date) AS Year, max(NDVI) AS Max_NDVI, max(RVI) AS Max_RVI, max(Temp_C) AS Max_Temp_C
+  FROM daily GROUP BY site_id, year(date)
+),
+dates AS (
+  SELECT p.site_id, p.Year,
+    min(d.date) FILTER (WHERE d.NDVI = p.Max_NDVI) AS Max_NDVI_Date,
+    min(d.date) FILTER (WHERE d.Temp_C = p.Max_Temp_C) AS Max_Temp_Date
+  FROM peaks p JOIN daily d ON d.site_id = p.site_id AND year(d.date) = p.Year
+  GROUP BY p.site_id, p.Year
+)
+SELECT p.site_id, p.Year, yl.Yield AS USDA_Yield_bu_acre, p.Max_NDVI, dt.Max_NDVI_Date, p.Max_RVI,
+       p.Max_Temp_C, dt.Max_Temp_Date
+FROM peaks p JOIN dates dt USING (site_id, Year)
+LEFT JOIN site_county sc USING (site_id)
+LEFT JOIN yields yl ON yl.state = sc.state AND yl.county = sc.county AND yl.year = p.Year"""
+
+JULY_FEATURES_SQL = "WITH" + _DAILY_CTE + """
+SELECT site_id, year(date) AS Year,
+  CASE WHEN count(*) FILTER (WHERE month(date) = 7) = 0 THEN 0 ELSE avg(NDVI) FILTER (WHERE month(date) = 7) END AS July_NDVI,
+  CASE WHEN count(*) FILTER (WHERE month(date) = 7) = 0 THEN 0 ELSE avg(RVI) FILTER (WHERE month(date) = 7) END AS July_RVI,
+  coalesce(sum(Precip_mm) FILTER (WHERE month(date) = 7), 0) AS July_Precip,
+  coalesce(sum(CASE WHEN Temp_C IS NULL THEN NULL WHEN Temp_C < 10 THEN 0 WHEN Temp_C > 30 THEN 20
+                    ELSE Temp_C - 10 END) FILTER (WHERE month(date) = 7), 0) AS July_GDD,
+  avg(Temp_C) FILTER (WHERE month(date) = 7) AS July_Temp
+FROM daily GROUP BY site_id, year(date)"""
+
+INTERPOLATION_GAP_REPORT_SQL = "WITH" + _DAILY_CTE + ",\nlong AS (\n" + "\nUNION ALL\n".join(
+    f"  SELECT site_id, '{b}' AS column_name, CASE WHEN {b} IS NOT NULL THEN 'known' WHEN pi_{b} IS NULL "
+    f"THEN 'before' WHEN ni_{b} IS NULL THEN 'after' ELSE 'between' END AS st FROM nb" for b in BANDS) + """
+)
+SELECT site_id, column_name AS "column", count(*) AS "rows",
+  count(*) FILTER (WHERE st = 'known') AS known, count(*) FILTER (WHERE st = 'between') AS "between",
+  count(*) FILTER (WHERE st = 'after') AS "after", count(*) FILTER (WHERE st = 'before') AS "before"
+FROM long GROUP BY site_id, column_name"""
+
+PIXEL_SITE_ASSIGNMENT_SQL = "WITH" + _SCENES_CTE + """,
+shared AS (
+  SELECT *, count(*) OVER (PARTITION BY sensor, scene_id, date, tile, lon, lat, cloud_pct, a, b) AS nsites
+  FROM assigned
+)
+SELECT site_id, sensor, scene_id, date, count(*) AS pixels, count(*) FILTER (WHERE nsites > 1) AS shared
+FROM shared GROUP BY site_id, sensor, scene_id, date"""
+
+FLATTEN_FEATURE_EXPORTS_SQL = """
+WITH ok AS (
+  SELECT * FROM feature_exports
+  WHERE json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END::JSON, '$.features') = 'ARRAY'
+),
+feats AS (SELECT export_id, site_id, sensor, unnest(json_extract(body::JSON, '$.features[*]')) AS f FROM ok)
+SELECT export_id, json_extract_string(f, '$.id') AS feature_id, site_id, sensor,
+  TRY_CAST(json_extract_string(f, '$.properties.date') AS DATE) AS date,
+  TRY_CAST(json_extract_string(f, '$.properties.NDVI') AS DOUBLE) AS NDVI,
+  TRY_CAST(json_extract_string(f, '$.properties.VV') AS DOUBLE) AS VV,
+  TRY_CAST(json_extract_string(f, '$.properties.VH') AS DOUBLE) AS VH,
+  TRY_CAST(json_extract_string(f, '$.properties.Temp_C') AS DOUBLE) AS Temp_C,
+  TRY_CAST(json_extract_string(f, '$.properties.Precip_mm') AS DOUBLE) AS Precip_mm
+FROM feats"""
+
+DASHBOARD_SERIES_SQL = "WITH" + _DAILY_CTE + "," + _COUNTY_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT d.site_id, coalesce(sc.county, 'UNKNOWN') AS county, d.date, '{m}' AS metric, d.{m} AS value "
+    f"FROM daily d LEFT JOIN site_county sc USING (site_id)" for m in ("NDVI", "RVI", "VH", "Temp_C", "Precip_mm"))
+
+DISPLAY_ANNUAL_TABLE_SQL = "WITH a AS (" + ANNUAL_SUMMARY_SQL.replace("WITH", "WITH", 1) + """)
+SELECT site_id, Location, Year,
+  coalesce(CAST(round_even(Max_NDVI * 1000, 0) / 1000 AS VARCHAR), 'データなし') AS Max_NDVI_text,
+  coalesce(CAST(round_even(Max_Temp * 10, 0) / 10 AS VARCHAR), 'データなし') AS Max_Temp_text
+FROM a"""
+
+_CORR_COLS = ("Yield", "Max_NDVI", "Max_Temp", "Max_RVI", "Fusion_Index")
+
+
+def _corr_sql(cols):
+    body = "\nUNION ALL\n".join(
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, regr_count({a}, {b}) AS n, "
+        f"CASE WHEN regr_count({a}, {b}) >= 2 AND regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0 "
+        f"THEN regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})) END AS corr FROM r"
+        for a in cols for b in cols)
+    return ("WITH a AS (" + ANNUAL_SUMMARY_SQL + "),\nr AS (SELECT *, Max_NDVI * Max_RVI AS Fusion_Index "
+            "FROM a WHERE Yield IS NOT NULL)\n" + body)
+
+
+PEAK_CORRELATIONS_SQL = _corr_sql(("Yield", "Max_NDVI", "Max_Temp"))
+FUSION_CORRELATIONS_SQL = _corr_sql(_CORR_COLS)
+
+
+def _trend_sql(xs):
+    body = "\nUNION ALL\n".join(
+        f"SELECT '{x}' AS x, regr_count(Yield, {x}) AS n, "
+        f"CASE WHEN regr_count(Yield, {x}) >= 3 AND regr_sxx(Yield, {x}) > 0 THEN regr_slope(Yield, {x}) END AS slope, "
+        f"CASE WHEN regr_count(Yield, {x}) >= 3 AND regr_sxx(Yield, {x}) > 0 THEN regr_intercept(Yield, {x}) END AS intercept, "
+        f"CASE WHEN regr_count(Yield, {x}) >= 3 AND regr_sxx(Yield, {x}) > 0 AND regr_syy(Yield, {x}) > 0 "
+        f"THEN regr_r2(Yield, {x}) END AS r2, "
+        f"CASE WHEN regr_count(Yield, {x}) >= 3 AND regr_sxx(Yield, {x}) > 0 THEN sqrt(greatest(regr_syy(Yield, {x}) "
+        f"- regr_sxy(Yield, {x}) * regr_sxy(Yield, {x}) / regr_sxx(Yield, {x}), 0) / (regr_count(Yield, {x}) - 2)) END "
+        f"AS resid_se, regr_avgx(Yield, {x}) AS x_mean, regr_sxx(Yield, {x}) AS sxx FROM r"
+        for x in xs)
+    return ("WITH a AS (" + ANNUAL_SUMMARY_SQL + "),\nr AS (SELECT *, Max_NDVI * Max_RVI AS Fusion_Index FROM a)\n"
+            + body)
+
+
+PEAK_TREND_LINES_SQL = _trend_sql(("Max_NDVI", "Max_Temp"))
+FUSION_TREND_LINES_SQL = _trend_sql(("Max_RVI", "Fusion_Index"))

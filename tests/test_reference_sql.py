@@ -2,7 +2,7 @@
 
 import pytest
 
-from cropspark.plans import annual, daily, inputs, quality
+from cropspark.plans import annual, daily, inputs, models, quality
 from cropspark.plans import reference_sql as R
 
 from .compare import duck, frames_equal
@@ -26,6 +26,18 @@ CASES = [
     ("clear_optical", inputs.clear_optical_scenes, R.CLEAR_OPTICAL_SCENES_SQL, ["scene_id"]),
     ("scenes_in_region", inputs.scenes_in_region, R.SCENES_IN_REGION_SQL, ["site_id", "scene_id"]),
     ("duplicate_locations", quality.duplicate_site_locations, R.DUPLICATE_SITE_LOCATIONS_SQL, ["Location"]),
+    ("peaks", annual.build_annual_peaks_report, R.ANNUAL_PEAKS_REPORT_SQL, ["site_id", "Year"]),
+    ("july_features", annual.july_features, R.JULY_FEATURES_SQL, ["site_id", "Year"]),
+    ("gap_report", daily.interpolation_gap_report, R.INTERPOLATION_GAP_REPORT_SQL, ["site_id", "column"]),
+    ("pixel_site_assignment", daily.pixel_site_assignment, R.PIXEL_SITE_ASSIGNMENT_SQL,
+     ["site_id", "sensor", "scene_id", "date"]),
+    ("flatten_exports", inputs.flatten_feature_exports, R.FLATTEN_FEATURE_EXPORTS_SQL, ["export_id", "feature_id"]),
+    ("dashboard", annual.dashboard_series, R.DASHBOARD_SERIES_SQL, ["site_id", "date", "metric"]),
+    ("display", annual.display_annual_table, R.DISPLAY_ANNUAL_TABLE_SQL, ["site_id", "Year"]),
+    ("peak_correlations", models.peak_correlations, R.PEAK_CORRELATIONS_SQL, ["col_a", "col_b"]),
+    ("fusion_correlations", models.fusion_correlations, R.FUSION_CORRELATIONS_SQL, ["col_a", "col_b"]),
+    ("peak_trend_lines", models.peak_trend_lines, R.PEAK_TREND_LINES_SQL, ["x"]),
+    ("fusion_trend_lines", models.fusion_trend_lines, R.FUSION_TREND_LINES_SQL, ["x"]),
     ("source_coverage", lambda s, r: quality.coverage_from_scenes(s, r, daily.scene_means_for_sites(s, r)),
      R.SOURCE_COVERAGE_SQL, ["site_id"]),
 ]
