@@ -33,6 +33,7 @@ from pyspark.sql.types import (
 
 from ..functions import distributions as dist
 from ..session import ship_package
+from .joins import broadcast_if_small
 from .ordered import successive_sq_diff
 
 _G = "_grp"
@@ -50,6 +51,15 @@ def _keyed(df, by):
     return df.withColumn(_G, F.lit(0)), [_G]
 
 
+def _small_side(per_group, by):
+    """Per-group rows to join back onto the data, never shuffled onto one key.
+
+    A global fit has exactly one group row, a proven bound, so it is always
+    broadcast; per-group rows are broadcast after their count is checked.
+    """
+    return F.broadcast(per_group) if not by else broadcast_if_small(per_group)
+
+
 def moments(df, y, xs, by=()):
     """One row per group: n, means, population covariances of the features and with y, var of y."""
     aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("m_y"), F.var_pop(y).alias("v_y")]
@@ -141,7 +151,7 @@ class OlsFit:
         sol = self.solution
         if not self.by:
             sol = sol.withColumn(_G, F.lit(0))
-        sol = F.broadcast(sol.where(~F.col("singular")).select(*keys, F.col("coef").alias("_coef")))
+        sol = _small_side(sol.where(~F.col("singular")).select(*keys, F.col("coef").alias("_coef")), self.by)
         j = df.join(sol, keys)
         pred = F.col("_coef")[0]
         for i, x in enumerate(self.xs):
@@ -295,7 +305,7 @@ def standardize(df, cols, by=(), prefix=""):
     keyed, keys = _keyed(df, by)
     stats = keyed.groupBy(*keys).agg(
         *[F.avg(c).alias(f"_m_{c}") for c in cols], *[F.stddev_samp(c).alias(f"_s_{c}") for c in cols])
-    j = keyed.join(stats, keys)
+    j = keyed.join(_small_side(stats, by), keys)
     for c in cols:
         s = F.col(f"_s_{c}")
         j = j.withColumn(prefix + c, F.when(s > 0, (F.col(c) - F.col(f"_m_{c}")) / s))

@@ -177,7 +177,7 @@ SELECT county_id, county, state,
   CAST(len(rings) AS INTEGER) AS rings, CAST(len(flatten(rings)) AS INTEGER) AS vertices
 FROM county_shapes"""
 
-ANNUAL_SUMMARY_SQL = "WITH" + _DAILY_CTE + "," + _YIELD_CTE + "," + _COUNTY_CTE + """,
+_ANNUAL_CTE = _DAILY_CTE + "," + _YIELD_CTE + "," + _COUNTY_CTE + """,
 years AS (
   SELECT site_id, year(date) AS Year,
     count(*) FILTER (WHERE month(date) = 7) AS jr,
@@ -188,17 +188,34 @@ years AS (
                       ELSE Temp_C - 10 END) FILTER (WHERE month(date) = 7), 0) AS jg,
     max(NDVI) AS Max_NDVI, max(RVI) AS Max_RVI, max(Temp_C) AS Max_Temp
   FROM daily GROUP BY site_id, year(date)
-)
-SELECT y.site_id, CAST(s.lon AS VARCHAR) || '_' || CAST(s.lat AS VARCHAR) AS Location, y.Year,
-  yl.Yield,
-  CASE WHEN jr = 0 THEN 0 ELSE jn END AS July_NDVI,
-  CASE WHEN jr = 0 THEN 0 ELSE jv END AS July_RVI,
-  CASE WHEN jr = 0 THEN 0 ELSE jp END AS July_Precip,
-  CASE WHEN jr = 0 THEN 0 ELSE jg END AS July_GDD,
-  Max_NDVI, Max_RVI, Max_Temp
-FROM years y JOIN field_sites s USING (site_id)
-LEFT JOIN site_county sc USING (site_id)
-LEFT JOIN yields yl ON yl.state = sc.state AND yl.county = sc.county AND yl.year = y.Year"""
+),
+annual AS (
+  SELECT y.site_id, CAST(s.lon AS VARCHAR) || '_' || CAST(s.lat AS VARCHAR) AS Location, y.Year,
+    yl.Yield,
+    CASE WHEN jr = 0 THEN 0 ELSE jn END AS July_NDVI,
+    CASE WHEN jr = 0 THEN 0 ELSE jv END AS July_RVI,
+    CASE WHEN jr = 0 THEN 0 ELSE jp END AS July_Precip,
+    CASE WHEN jr = 0 THEN 0 ELSE jg END AS July_GDD,
+    Max_NDVI, Max_RVI, Max_Temp, sc.county, sc.state
+  FROM years y JOIN field_sites s USING (site_id)
+  LEFT JOIN site_county sc USING (site_id)
+  LEFT JOIN yields yl ON yl.state = sc.state AND yl.county = sc.county AND yl.year = y.Year
+)"""
+
+ANNUAL_SUMMARY_SQL = "WITH" + _ANNUAL_CTE + """
+SELECT site_id, Location, Year, Yield, July_NDVI, July_RVI, July_Precip, July_GDD, Max_NDVI, Max_RVI, Max_Temp
+FROM annual"""
+
+YIELD_COVERAGE_REPORT_SQL = "WITH" + _ANNUAL_CTE + """
+SELECT site_id, Year, county, state, CASE
+  WHEN Yield IS NOT NULL THEN 'ok'
+  WHEN county = 'UNKNOWN' THEN 'no_county'
+  WHEN Year NOT BETWEEN 2015 AND 2023 THEN 'year_not_requested'
+  WHEN NOT EXISTS (SELECT 1 FROM yield_replies r
+                   WHERE r.state = annual.state AND r.county = annual.county AND r.year = annual.Year)
+    THEN 'no_reply'
+  ELSE 'unusable_reply' END AS status
+FROM annual"""
 
 MONTHLY_REPORT_SQL = "WITH" + _DAILY_CTE + """
 SELECT site_id, date_trunc('month', date)::DATE AS date, avg(Temp_C) AS Temp_C, sum(Precip_mm) AS Precip_mm,
@@ -366,3 +383,41 @@ def _trend_sql(xs):
 
 PEAK_TREND_LINES_SQL = _trend_sql(("Max_NDVI", "Max_Temp"))
 FUSION_TREND_LINES_SQL = _trend_sql(("Max_RVI", "Fusion_Index"))
+
+
+_PIXEL_TABLES = (("optical_pixels", "optical", ("B8", "B4", "cloud_pct")),
+                 ("radar_pixels", "radar", ("VV", "VH")),
+                 ("weather_pixels", "weather", ("temperature_2m", "total_precipitation_sum")))
+
+
+def _quality_sql():
+    parts = []
+    for t, _, bands in _PIXEL_TABLES:
+        checks = [
+            ("rows", f"SELECT count(*) FROM {t}"),
+            ("repeated", f"SELECT (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))"),
+            ("outside_span", f"SELECT count(*) FROM {t} WHERE date IS NULL OR date < DATE '2015-04-01' "
+                             f"OR date >= DATE '2024-10-01'"),
+            ("missing_key", f"SELECT count(*) FROM {t} WHERE scene_id IS NULL OR date IS NULL OR lon IS NULL "
+                            f"OR lat IS NULL"),
+            ("unknown_scene", f"SELECT count(*) FROM {t} p WHERE NOT EXISTS "
+                              f"(SELECT 1 FROM scene_catalog c WHERE c.scene_id = p.scene_id)"),
+        ]
+        for b in bands:
+            checks.append((f"null_{b}", f"SELECT count(*) FROM {t} WHERE {b} IS NULL"))
+            checks.append((f"nonfinite_{b}", f"SELECT count(*) FROM {t} WHERE isnan({b}) OR isinf({b})"))
+        parts += [f"SELECT '{t}' AS \"table\", '{c}' AS \"check\", ({q}) AS \"count\"" for c, q in checks]
+    return "\nUNION ALL\n".join(parts)
+
+
+PIXEL_QUALITY_REPORT_SQL = _quality_sql()
+
+PIXEL_SCENE_DATE_CHECK_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS "table", p.scene_id, any_value(c.cdate) AS catalog_date,
+  count(*) FILTER (WHERE c.cdate IS NULL OR p.date IS NULL OR p.date <> c.cdate) AS bad_rows,
+  coalesce(bool_or(c.sensor = '{s}'), false) AS sensor_ok
+FROM {t} p LEFT JOIN (SELECT scene_id, CAST(timezone('UTC', acquired_at) AS DATE) AS cdate, sensor
+                      FROM scene_catalog) c ON c.scene_id = p.scene_id
+GROUP BY p.scene_id
+HAVING count(*) FILTER (WHERE c.cdate IS NULL OR p.date IS NULL OR p.date <> c.cdate) > 0
+    OR NOT coalesce(bool_or(c.sensor = '{s}'), false)""" for t, s, _ in _PIXEL_TABLES)

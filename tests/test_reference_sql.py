@@ -38,6 +38,9 @@ CASES = [
     ("fusion_correlations", models.fusion_correlations, R.FUSION_CORRELATIONS_SQL, ["col_a", "col_b"]),
     ("peak_trend_lines", models.peak_trend_lines, R.PEAK_TREND_LINES_SQL, ["x"]),
     ("fusion_trend_lines", models.fusion_trend_lines, R.FUSION_TREND_LINES_SQL, ["x"]),
+    ("pixel_quality", quality.pixel_quality, R.PIXEL_QUALITY_REPORT_SQL, ["table", "check"]),
+    ("scene_date_check", quality.pixel_scene_date_check, R.PIXEL_SCENE_DATE_CHECK_SQL, ["table", "scene_id"]),
+    ("yield_coverage", annual.yield_coverage_report, R.YIELD_COVERAGE_REPORT_SQL, ["site_id", "Year"]),
     ("source_coverage", lambda s, r: quality.coverage_from_scenes(s, r, daily.scene_means_for_sites(s, r)),
      R.SOURCE_COVERAGE_SQL, ["site_id"]),
 ]
