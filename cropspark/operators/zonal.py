@@ -12,9 +12,10 @@ great many times.
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.columns import finite_or_null, in_span, kelvin_to_celsius, metres_to_mm, ndvi
+from ..functions.columns import finite_or_null, kelvin_to_celsius, metres_to_mm, ndvi
 from ..schemas import DAILY_BANDS, SENSOR_BANDS
 from ..sources.tables import read_pixels
+from .filters import filter_cloud, filter_date_range
 from .spatial import points_in_any_region, points_in_regions, region_cells
 
 # Common layout of the three pixel tables: a and b are the two raw bands.
@@ -31,16 +32,16 @@ def normalize_pixels(optical, radar, weather, start=config.SPAN_START, end=confi
     parts = []
     null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("double")
     if optical is not None:
-        o = optical.where(in_span(F.col("date"), start, end) & (F.col("cloud_pct") < F.lit(float(cloud_max))))
+        o = filter_cloud(filter_date_range(optical, start, end), cloud_max)
         parts.append(o.select(F.lit("optical").alias("sensor"), "scene_id", "date", "tile", "lon", "lat",
                               "cloud_pct", F.col("B8").alias("a"), F.col("B4").alias("b")))
     if radar is not None:
-        r = radar.where(in_span(F.col("date"), start, end))
+        r = filter_date_range(radar, start, end)
         parts.append(r.select(F.lit("radar").alias("sensor"), "scene_id", "date", null_s.alias("tile"),
                               "lon", "lat", null_d.alias("cloud_pct"), F.col("VV").alias("a"),
                               F.col("VH").alias("b")))
     if weather is not None:
-        w = weather.where(in_span(F.col("date"), start, end))
+        w = filter_date_range(weather, start, end)
         parts.append(w.select(F.lit("weather").alias("sensor"), "scene_id", "date", null_s.alias("tile"),
                               "lon", "lat", null_d.alias("cloud_pct"),
                               F.col("temperature_2m").alias("a"),
@@ -147,7 +148,6 @@ def coverage_weighted_scene_means(obs, regions, pixel_size=None, cell=config.PIX
     values, the number of pixels with positive weight and the summed weight.
     """
     from .joins import broadcast_if_small
-    from .spatial import points_in_any_region, points_in_regions, region_cells
 
     sizes = pixel_size or config.PIXEL_SIZE_DEG
     half_max = max(sizes.values()) / 2.0

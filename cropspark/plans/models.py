@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from .. import config
 from ..functions import distributions as dist
 from ..functions.columns import year_loc_label
+from ..operators.filters import complete_cases, filter_positive_ndvi
 from ..operators.regression import COEF_COLUMNS, FIT_COLUMNS, correlation_matrix, ols_fit, simple_trend, standardize
 from ..session import path_join, ship_package, store_root
 from ..sources.sinks import write_table
@@ -60,7 +61,9 @@ def usable_rule(spec):
 
 def model_rows(annual, spec, by=()):
     """The rows a model uses, with its feature columns (z-scores for the standardized model)."""
-    rows = annual.where(usable_rule(spec))
+    rows = complete_cases(annual, spec.required)
+    if spec.positive_ndvi:
+        rows = filter_positive_ndvi(rows)
     if "NDVI_x_RVI" in spec.features:
         rows = rows.withColumn("NDVI_x_RVI", F.col("July_NDVI") * F.col("July_RVI"))
     if spec.standardized:

@@ -63,10 +63,8 @@ def yield_from_rows(rows, commodity=config.YIELD_COMMODITY, statistic=config.YIE
 
     If that record does not parse the key is dropped; later records are not tried.
     """
-    kept = rows.where(
-        (F.col("commodity_desc") == commodity) & (F.col("statisticcat_desc") == statistic)
-        & (F.col("unit_desc") == unit) & F.col("year").between(years[0], years[1])
-    )
+    from ..operators.filters import filter_yield_records
+    kept = filter_yield_records(rows, commodity, statistic, unit, years)
     first = kept.groupBy(*KEY).agg(F.min_by("value_text", "ordinal").alias("value_text"))
     return first.withColumn("Yield", parse_number(F.col("value_text"))).where(
         F.col("Yield").isNotNull()).select(*KEY, "Yield")

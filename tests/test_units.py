@@ -172,3 +172,17 @@ def test_correlation_of_constant_is_null(spark):
     got = {(r["col_a"], r["col_b"]): r["corr"] for r in correlation_matrix(df, ["a", "b"]).collect()}
     assert got[("a", "b")] is None and got[("a", "a")] == pytest.approx(1.0)
     assert not any(isinstance(v, float) and math.isnan(v) for v in got.values())
+
+
+def test_filters(spark):
+    from cropspark.operators import filters
+    rows = [(g, dt.date(2020, m, 1), float(m)) for g, ms in (("a", (4, 5, 7, 9, 10)), ("b", (7,))) for m in ms]
+    df = spark.createDataFrame(rows, "g string, date date, v double")
+    assert filters.filter_calendar(df, year=2020, months=(5, 9)).count() == 4
+    assert filters.filter_calendar(df, months=7).count() == 2
+    assert sorted({r["g"] for r in filters.min_rows_gate(df, 2, by=("g",)).collect()}) == ["a"]
+    assert filters.min_rows_gate(df, 6).count() == 6
+    assert filters.min_rows_gate(df, 7).count() == 0
+    nulls = spark.createDataFrame([(1.0, None), (2.0, 3.0)], "x double, y double")
+    assert filters.complete_cases(nulls, ["x", "y"]).count() == 1
+    assert filters.select_bands(nulls, {"z": "x", "w": F.col("y") * 2}).columns == ["z", "w"]
