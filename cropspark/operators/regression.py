@@ -159,8 +159,12 @@ class OlsFit:
         j = j.withColumn("predicted", pred).withColumn("resid", F.col(self.y) - F.col("predicted"))
         return j.drop("_coef", *([_G] if not self.by else []))
 
-    def residual_stats(self):
-        """Per group: SSE, population skewness and kurtosis of residuals, Durbin-Watson numerator."""
+    def residual_stats(self, durbin_watson=True):
+        """Per group: SSE, population skewness and kurtosis of residuals, Durbin-Watson numerator.
+
+        The Durbin-Watson numerator needs the (site, year) order and costs a
+        range partitioning, so it is computed only when asked for.
+        """
         sc = self.scored()
         sc, keys = _keyed(sc, self.by)
         stats = sc.groupBy(*keys).agg(
@@ -168,17 +172,19 @@ class OlsFit:
             F.skewness("resid").alias("skew"),
             (F.kurtosis("resid") + F.lit(3.0)).alias("kurtosis"),
         )
+        if not durbin_watson:
+            return stats.withColumn("dw_num", F.lit(None).cast("double"))
         dw = successive_sq_diff(sc, "resid", list(self.order), keys).select(*keys, F.col("ssd").alias("dw_num"))
         return stats.join(dw, keys, "left")
 
-    def _summary(self):
+    def _summary(self, durbin_watson=True):
         sol, keys = _keyed(self.solution, self.by)
-        res = self.residual_stats()
+        res = self.residual_stats(durbin_watson)
         return sol.join(res, keys, "left"), keys
 
     def coefficients(self):
         """One row per group and term: coef, std_err, t_value, p_value, ci_low, ci_high."""
-        summ, keys = self._summary()
+        summ, keys = self._summary(durbin_watson=False)
         terms = ["const", *self.xs]
         group_fields = [self.solution.schema[c] for c in self.by]
         schema = StructType([*group_fields, StructField("term", StringType()), StructField("n", LongType()),
@@ -263,7 +269,7 @@ class OlsFit:
 
     def normality(self):
         """Omnibus (D'Agostino-Pearson K^2) and Jarque-Bera tests of the residuals, per group."""
-        summ, keys = self._summary()
+        summ, keys = self._summary(durbin_watson=False)
         group_fields = [self.solution.schema[c] for c in self.by]
         schema = StructType([*group_fields, StructField("n", LongType()),
                              *[StructField(c, DoubleType()) for c in

@@ -57,13 +57,10 @@ def store_annual_summary(spark, root, store=None):
     coverage = quality.coverage_from_scenes(spark, root, scenes)
     write_table(coverage.where(~F.col("passes_gate")), path_join(store, "gate_failures"))
     daily = daily_plan.daily_from_scenes(scenes)
-    full = annual_from_daily(spark, root, daily)
-    write_table(full, path_join(store, "annual_features"))
-    stored_full = spark.read.parquet(path_join(store, "annual_features"))
-    summary = stored_full.select(*ANNUAL_SUMMARY_COLUMNS)
+    summary = annual_from_daily(spark, root, daily).select(*ANNUAL_SUMMARY_COLUMNS)
     path = path_join(store, "annual_summary")
     write_table(summary, path)
-    write_csv(spark.read.parquet(path), path_join(store, "annual_summary.csv"))
+    write_csv(spark.read.parquet(path), path_join(store, "annual_summary.csv"), order=("site_id", "Year"))
     return spark.read.parquet(path)
 
 
@@ -104,7 +101,7 @@ def build_monthly_report(spark, root, store=None):
     store = store or store_root(spark, root)
     path = path_join(store, "monthly_data")
     write_table(features.monthly_rollup(daily_plan.daily_series(spark, root)), path)
-    write_csv(spark.read.parquet(path), path_join(store, "monthly_report.csv"))
+    write_csv(spark.read.parquet(path), path_join(store, "monthly_report.csv"), order=("site_id", "date"))
     return spark.read.parquet(path)
 
 
@@ -120,7 +117,7 @@ def build_annual_peaks_report(spark, root, store=None):
         "Max_RVI", "Max_Temp_C", "Max_Temp_Date")
     path = path_join(store, "annual_summary_report")
     write_table(out, path)
-    write_csv(spark.read.parquet(path), path_join(store, "annual_summary_report.csv"))
+    write_csv(spark.read.parquet(path), path_join(store, "annual_summary_report.csv"), order=("site_id", "Year"))
     return spark.read.parquet(path)
 
 

@@ -16,8 +16,14 @@ def read_stored(spark, path):
     return spark.read.parquet(path)
 
 
-def write_csv(df, path):
-    """CSV with a header; nulls are written as empty fields."""
+def write_csv(df, path, order=None):
+    """CSV with a header; nulls are written as empty fields.
+
+    ``order`` sorts the rows (a distributed range-partitioned sort), so the
+    part files read in order, for example by site and then year.
+    """
+    if order:
+        df = df.orderBy(*order)
     df.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
     return path
 
