@@ -140,25 +140,28 @@ def county_lookup(sites, counties, cell=config.COUNTY_CELL, unknown=config.UNKNO
 
     Sites in no county, or without coordinates, get ``unknown`` and null id
     and state.  ``fixed_state`` replaces the county's state for every site.
+    The grid-cell join carries only ids and boxes; polygons are attached to
+    the few candidate (site, county) pairs afterwards, so a large polygon is
+    not copied once per cell it touches.
     """
     bounds = county_bounds(counties)
-    cells = box_cells(bounds, cell).select(
-        "cx", "cy", "county_id", F.col("county").alias("_county"), F.col("state").alias("_state"),
+    cells = box_cells(bounds.select("county_id", "xmin", "ymin", "xmax", "ymax"), cell).select(
+        "cx", "cy", "county_id",
         F.col("xmin").alias("_xmin"), F.col("ymin").alias("_ymin"),
-        F.col("xmax").alias("_xmax"), F.col("ymax").alias("_ymax"), "shape",
+        F.col("xmax").alias("_xmax"), F.col("ymax").alias("_ymax"),
     )
     cells = broadcast_if_small(cells, max_broadcast_rows)
     pts = point_cells(sites.select("site_id", "lon", "lat"), cell=cell)
-    cond = (
-        (pts["cx"] == cells["cx"]) & (pts["cy"] == cells["cy"])
-        & (F.col("lon") >= F.col("_xmin")) & (F.col("lon") <= F.col("_xmax"))
+    candidates = pts.join(cells, ["cx", "cy"]).where(
+        (F.col("lon") >= F.col("_xmin")) & (F.col("lon") <= F.col("_xmax"))
         & (F.col("lat") >= F.col("_ymin")) & (F.col("lat") <= F.col("_ymax"))
-        & ((ring_crossings("lon", "lat") % 2) == 1)
-    )
-    matched = pts.join(cells, cond, "left").groupBy("site_id").agg(
-        F.min(F.when(F.col("county_id").isNotNull(),
-                     F.struct("county_id", "_county", "_state"))).alias("m")
-    )
+    ).select("site_id", "lon", "lat", "county_id")
+    shapes = broadcast_if_small(
+        bounds.select("county_id", F.col("county").alias("_county"), F.col("state").alias("_state"), "shape"),
+        max_broadcast_rows)
+    inside = candidates.join(shapes, "county_id").where((ring_crossings("lon", "lat") % 2) == 1)
+    best = inside.groupBy("site_id").agg(F.min(F.struct("county_id", "_county", "_state")).alias("m"))
+    matched = sites.select("site_id").join(best, "site_id", "left")
     state = F.col("m._state") if fixed_state is None else F.lit(fixed_state)
     return matched.select(
         "site_id",

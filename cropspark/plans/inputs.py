@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.columns import finite_or_null, in_span, utc_date
 from ..operators import spatial, timeseries
+from ..operators.joins import broadcast_if_small
 from ..schemas import DAILY_BANDS
 from ..session import path_join, ship_package, store_root
 from ..sources import exports as exp
@@ -127,15 +128,19 @@ def overlapping_counties(spark, root):
     from ..functions.geometry import regions_overlap
 
     bounds = spatial.county_bounds(read_table(spark, root, "county_shapes"))
-    left = bounds.select(F.col("county_id").alias("county_id_a"), F.col("county").alias("county_a"),
-                         F.col("shape").alias("shape_a"), "xmin", "ymin", "xmax", "ymax")
-    right = bounds.select(F.col("county_id").alias("county_id_b"), F.col("county").alias("county_b"),
-                          F.col("shape").alias("shape_b"),
+    left = bounds.select(F.col("county_id").alias("county_id_a"), "xmin", "ymin", "xmax", "ymax")
+    right = bounds.select(F.col("county_id").alias("county_id_b"),
                           *[F.col(c).alias(f"r_{c}") for c in ("xmin", "ymin", "xmax", "ymax")])
     pairs = spatial.boxes_overlapping(left, right, cell=config.COUNTY_CELL)
     pairs = pairs.where((F.col("county_id_a") < F.col("county_id_b"))
                         & (F.col("xmin") < F.col("r_xmax")) & (F.col("r_xmin") < F.col("xmax"))
                         & (F.col("ymin") < F.col("r_ymax")) & (F.col("r_ymin") < F.col("ymax")))
+    shapes = broadcast_if_small(bounds.select("county_id", "county", F.to_json("shape").alias("shape")))
+    pairs = (pairs.select("county_id_a", "county_id_b")
+             .join(shapes.select(F.col("county_id").alias("county_id_a"), F.col("county").alias("county_a"),
+                                 F.col("shape").alias("shape_a")), "county_id_a")
+             .join(shapes.select(F.col("county_id").alias("county_id_b"), F.col("county").alias("county_b"),
+                                 F.col("shape").alias("shape_b")), "county_id_b"))
     schema = StructType([StructField("county_id_a", LongType()), StructField("county_id_b", LongType()),
                          StructField("overlap", BooleanType())])
 
@@ -147,8 +152,7 @@ def overlapping_counties(spark, root):
             yield pd.DataFrame({"county_id_a": pdf["county_id_a"], "county_id_b": pdf["county_id_b"],
                                 "overlap": flags})
 
-    tested = pairs.select("county_id_a", "county_id_b", F.to_json("shape_a").alias("shape_a"),
-                          F.to_json("shape_b").alias("shape_b")).mapInPandas(run, schema)
+    tested = pairs.select("county_id_a", "county_id_b", "shape_a", "shape_b").mapInPandas(run, schema)
     names = pairs.select("county_id_a", "county_id_b", "county_a", "county_b")
     return tested.where("overlap").join(names, ["county_id_a", "county_id_b"]).select(
         "county_id_a", "county_id_b", "county_a", "county_b")
