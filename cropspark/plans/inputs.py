@@ -156,3 +156,28 @@ def overlapping_counties(spark, root):
     names = pairs.select("county_id_a", "county_id_b", "county_a", "county_b")
     return tested.where("overlap").join(names, ["county_id_a", "county_id_b"]).select(
         "county_id_a", "county_id_b", "county_a", "county_b")
+
+
+def county_yield_trends(yields):
+    """Per state and county: years with a yield, their span, mean yield and the linear trend over years.
+
+    slope is bushels per acre per year from least squares of Yield on year;
+    slope and intercept are null with fewer than two years, r2 also when
+    yields do not vary.
+    """
+    g = yields.groupBy("state", "county").agg(
+        F.count(F.lit(1)).alias("n"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.avg("Yield").alias("mean_yield"), F.var_pop("year").alias("_vx"), F.var_pop("Yield").alias("_vy"),
+        F.covar_pop("year", "Yield").alias("_cxy"), F.avg("year").alias("_mx"))
+    ok = (F.col("n") >= 2) & (F.col("_vx") > 0)
+    slope = F.col("_cxy") / F.col("_vx")
+    return g.select(
+        "state", "county", F.col("n").cast("long").alias("n"), "first_year", "last_year", "mean_yield",
+        F.when(ok, slope).alias("slope"),
+        F.when(ok, F.col("mean_yield") - slope * F.col("_mx")).alias("intercept"),
+        F.when(ok & (F.col("_vy") > 0), F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy"))).alias("r2"))
+
+
+def county_yield_trend(spark, root):
+    """Linear trend of county corn yield over the years, from the latest saved replies."""
+    return county_yield_trends(yields.parse_yield_replies(read_table(spark, root, "yield_replies")))

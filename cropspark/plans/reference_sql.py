@@ -421,3 +421,11 @@ FROM {t} p LEFT JOIN (SELECT scene_id, CAST(timezone('UTC', acquired_at) AS DATE
 GROUP BY p.scene_id
 HAVING count(*) FILTER (WHERE c.cdate IS NULL OR p.date IS NULL OR p.date <> c.cdate) > 0
     OR NOT coalesce(bool_or(c.sensor = '{s}'), false)""" for t, s, _ in _PIXEL_TABLES)
+
+COUNTY_YIELD_TREND_SQL = "WITH" + _YIELD_CTE + """
+SELECT state, county, count(*) AS n, min(year) AS first_year, max(year) AS last_year, avg(Yield) AS mean_yield,
+  CASE WHEN count(*) >= 2 AND regr_sxx(Yield, year) > 0 THEN regr_slope(Yield, year) END AS slope,
+  CASE WHEN count(*) >= 2 AND regr_sxx(Yield, year) > 0 THEN regr_intercept(Yield, year) END AS intercept,
+  CASE WHEN count(*) >= 2 AND regr_sxx(Yield, year) > 0 AND regr_syy(Yield, year) > 0
+       THEN regr_r2(Yield, year) END AS r2
+FROM yields GROUP BY state, county"""
