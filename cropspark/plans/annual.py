@@ -53,7 +53,7 @@ def store_annual_summary(spark, root, store=None):
     read that small table instead of rescanning the pixels.
     """
     store = store or store_root(spark, root)
-    scenes = daily_plan.stored_scene_means(spark, root, store)
+    scenes = daily_plan.stored_scene_means(spark, root, store, job="annual_summary")
     coverage = quality.coverage_from_scenes(spark, root, scenes)
     write_table(coverage.where(~F.col("passes_gate")), path_join(store, "gate_failures"))
     daily = daily_plan.daily_from_scenes(scenes)
@@ -64,14 +64,14 @@ def store_annual_summary(spark, root, store=None):
     return spark.read.parquet(path)
 
 
-def stored_annual_features(spark, root, store=None):
+def stored_annual_features(spark, root, store=None, job="annual_features"):
     """Annual rows with county, state, July_Temp and Season_GDD, built from the inputs and stored.
 
     Model and report jobs read this small stored table several times (moments,
     residuals, scoring); storing it once cuts the lineage back to the pixels.
     """
     store = store or store_root(spark, root)
-    path = path_join(store, "annual_features")
+    path = daily_plan.work_path(store, job, "annual_features")
     write_table(annual_from_daily(spark, root, daily_plan.daily_series(spark, root)), path)
     return spark.read.parquet(path)
 
@@ -108,7 +108,7 @@ def build_monthly_report(spark, root, store=None):
 def build_annual_peaks_report(spark, root, store=None):
     """Legacy yearly report: yield, peaks and the dates of peak NDVI and temperature, stored as CSV."""
     store = store or store_root(spark, root)
-    scenes = daily_plan.stored_scene_means(spark, root, store)
+    scenes = daily_plan.stored_scene_means(spark, root, store, job="annual_peaks")
     daily = daily_plan.daily_from_scenes(scenes)
     peaks = features.annual_peaks(daily)
     yields = annual_from_daily(spark, root, daily).select("site_id", "Year", "Yield")
@@ -166,7 +166,7 @@ def yield_coverage_report(spark, root, store=None):
     """For each site-year of the annual summary: was a yield attached, and if not, why."""
     from ..sources.yields import latest_replies, parse_reply
     from .. import config
-    full = stored_annual_features(spark, root, store)
+    full = stored_annual_features(spark, root, store, job="yield_coverage")
     replies = parse_reply(latest_replies(read_table(spark, root, "yield_replies"))).select(
         "state", "county", F.col("year").alias("Year"), F.lit(True).alias("_reply"))
     j = full.join(broadcast_if_small(replies), ["state", "county", "Year"], "left")

@@ -45,10 +45,15 @@ def daily_series(spark, root, **params):
     return daily_from_scenes(scene_means_for_sites(spark, root, **params))
 
 
-def stored_scene_means(spark, root, store=None, **params):
+def work_path(store, job, name):
+    """Folder of an intermediate table of one job, so concurrent jobs never share one."""
+    return path_join(store, "_work", job, name)
+
+
+def stored_scene_means(spark, root, store=None, job="scene_means", **params):
     """Compute the wide scene means once and store them; later stages read the small stored table."""
     store = store or store_root(spark, root)
-    path = path_join(store, "scene_means")
+    path = work_path(store, job, "scene_means")
     write_table(scene_means_for_sites(spark, root, **params), path)
     return spark.read.parquet(path)
 

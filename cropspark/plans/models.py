@@ -76,18 +76,20 @@ def fit_model(annual, spec, by=()):
     return ols_fit(model_rows(annual, spec, by), "Yield", spec.features, by=by, min_rows=spec.min_rows)
 
 
-def _annual(spark, root, store=None):
-    return stored_annual_features(spark, root, store)
+def _annual(spark, root, store=None, job="models"):
+    return stored_annual_features(spark, root, store, job=job)
 
 
 def model_coefficients(spark, root, model, store=None):
     """Coefficient table of one model: const, then each feature."""
-    return fit_model(_annual(spark, root, store), MODELS[model]).coefficients().select(*COEF_COLUMNS)
+    annual = _annual(spark, root, store, job=f"{model}_coefficients")
+    return fit_model(annual, MODELS[model]).coefficients().select(*COEF_COLUMNS)
 
 
 def model_fit(spark, root, model, store=None):
     """Fit statistics and residual diagnostics of one model."""
-    return fit_model(_annual(spark, root, store), MODELS[model]).fit_stats().select(*FIT_COLUMNS)
+    annual = _annual(spark, root, store, job=f"{model}_fit")
+    return fit_model(annual, MODELS[model]).fit_stats().select(*FIT_COLUMNS)
 
 
 def july_standardized_coefficients(spark, root):
@@ -152,7 +154,7 @@ def water_heat_model_fit(spark, root):
 
 def standardized_july_features(spark, root):
     """Z-scores of the July features over the rows the standardized model uses."""
-    rows = model_rows(_annual(spark, root), MODELS["july_standardized"])
+    rows = model_rows(_annual(spark, root, job="standardized_july_features"), MODELS["july_standardized"])
     return rows.select("site_id", "Year", "Yield", *[F.col("z_" + c).alias("z_" + c) for c in JULY3])
 
 
@@ -177,9 +179,9 @@ def predictions_from(fit):
         year_loc_label(F.col("Year"), F.col("Location")).alias("label"))
 
 
-def july_standardized_predictions(spark, root):
+def july_standardized_predictions(spark, root, job="july_standardized_predictions"):
     """In-sample fitted yield, error (predicted - actual) and chart label per used site-year."""
-    return predictions_from(fit_model(_annual(spark, root), MODELS["july_standardized"]))
+    return predictions_from(fit_model(_annual(spark, root, job=job), MODELS["july_standardized"]))
 
 
 def error_by_label(pred):
@@ -209,12 +211,12 @@ def error_by_label(pred):
 
 def prediction_error_by_label(spark, root):
     """Mean prediction error per chart label with a 95% interval."""
-    return error_by_label(july_standardized_predictions(spark, root))
+    return error_by_label(july_standardized_predictions(spark, root, job="prediction_error_by_label"))
 
 
 def interaction_actual_vs_predicted(spark, root):
     """Actual and fitted yield of the interaction model, with the shared bounds of the ideal line."""
-    sc = fit_model(_annual(spark, root), MODELS["interaction_model"]).scored()
+    sc = fit_model(_annual(spark, root, job="interaction_actual_vs_predicted"), MODELS["interaction_model"]).scored()
     pairs = sc.select("site_id", "Year", "Yield", "predicted")
     bounds = pairs.agg(F.min(F.least("Yield", "predicted")).alias("line_min"),
                        F.max(F.greatest("Yield", "predicted")).alias("line_max")).withColumn("_k", F.lit(0))
@@ -223,7 +225,8 @@ def interaction_actual_vs_predicted(spark, root):
 
 def predicted_vs_actual_trend(spark, root):
     """Trend line of predicted on actual yield for the standardized July model."""
-    return simple_trend(july_standardized_predictions(spark, root), "Yield", "predicted")
+    return simple_trend(july_standardized_predictions(spark, root, job="predicted_vs_actual_trend"),
+                        "Yield", "predicted")
 
 
 def resolve_columns(df, candidates):
@@ -260,20 +263,20 @@ def normalize_legacy_summary(spark, root, store=None):
     return legacy.select("site_id", "Year", *resolve_columns(legacy, PEAK_NAMES))
 
 
-def _peak_rows(spark, root):
-    annual = _annual(spark, root)
+def _peak_rows(spark, root, job):
+    annual = _annual(spark, root, job=job)
     rows = annual.select("site_id", "Year", *resolve_columns(annual, PEAK_NAMES))
     return rows.where(F.col("Yield").isNotNull())
 
 
 def peak_correlations(spark, root):
     """Correlation matrix of yield, peak NDVI and peak temperature."""
-    return correlation_matrix(_peak_rows(spark, root), ["Yield", "Max_NDVI", "Max_Temp"])
+    return correlation_matrix(_peak_rows(spark, root, "peak_correlations"), ["Yield", "Max_NDVI", "Max_Temp"])
 
 
 def fusion_correlations(spark, root):
     """Correlation matrix of yield, peak NDVI, peak temperature, peak RVI and the fusion index."""
-    rows = _peak_rows(spark, root).withColumn("Fusion_Index", F.col("Max_NDVI") * F.col("Max_RVI"))
+    rows = _peak_rows(spark, root, "fusion_correlations").withColumn("Fusion_Index", F.col("Max_NDVI") * F.col("Max_RVI"))
     return correlation_matrix(rows, ["Yield", "Max_NDVI", "Max_Temp", "Max_RVI", "Fusion_Index"])
 
 
@@ -287,31 +290,31 @@ def trend_lines(rows, xs, y="Yield"):
 
 def peak_trend_lines(spark, root):
     """Trend lines of yield on peak NDVI and on peak temperature."""
-    return trend_lines(_peak_rows(spark, root), ["Max_NDVI", "Max_Temp"])
+    return trend_lines(_peak_rows(spark, root, "peak_trend_lines"), ["Max_NDVI", "Max_Temp"])
 
 
 def fusion_trend_lines(spark, root):
     """Trend lines of yield on peak RVI and on the fusion index."""
-    rows = _peak_rows(spark, root).withColumn("Fusion_Index", F.col("Max_NDVI") * F.col("Max_RVI"))
+    rows = _peak_rows(spark, root, "fusion_trend_lines").withColumn("Fusion_Index", F.col("Max_NDVI") * F.col("Max_RVI"))
     return trend_lines(rows, ["Max_RVI", "Fusion_Index"])
 
 
 def july_standardized_normality(spark, root):
     """Omnibus and Jarque-Bera normality tests of the standardized July model's residuals."""
-    return fit_model(_annual(spark, root), MODELS["july_standardized"]).normality().select(
+    return fit_model(_annual(spark, root, job="july_standardized_normality"), MODELS["july_standardized"]).normality().select(
         "n", "skew", "kurtosis", "omnibus", "omnibus_p", "jarque_bera", "jb_p")
 
 
 def yield_models_by_state(spark, root):
     """The standardized July model fitted separately for each state, in one job."""
-    annual = _annual(spark, root).where(F.col("state").isNotNull())
+    annual = _annual(spark, root, job="yield_models_by_state").where(F.col("state").isNotNull())
     fit = fit_model(annual, MODELS["july_standardized"], by=("state",))
     return fit.coefficients().select("state", "term", "n", "coef", "std_err", "t_value", "p_value")
 
 
 def model_row_counts(spark, root):
     """Per model: rows of the annual summary, rows meeting its rule, and whether it was fitted."""
-    annual = _annual(spark, root)
+    annual = _annual(spark, root, job="model_row_counts")
     counts = annual.agg(F.count(F.lit(1)).alias("rows"),
                         *[F.count_if(usable_rule(s)).alias(name) for name, s in MODELS.items()])
     per = counts.select("rows", F.explode(F.array(*[
@@ -393,4 +396,4 @@ def bootstrap_error_by_label(pred, replicates=config.BOOTSTRAP_REPLICATES, seed=
 
 def bootstrap_error_interval(spark, root):
     """Error bars of the mean prediction error per chart label, drawn by resampling."""
-    return bootstrap_error_by_label(july_standardized_predictions(spark, root))
+    return bootstrap_error_by_label(july_standardized_predictions(spark, root, job="bootstrap_error_interval"))

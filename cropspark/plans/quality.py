@@ -44,7 +44,7 @@ def source_coverage(spark, root, store=None):
     """
     from . import daily as daily_plan
     store = store or store_root(spark, root)
-    scenes = daily_plan.stored_scene_means(spark, root, store)
+    scenes = daily_plan.stored_scene_means(spark, root, store, job="source_coverage")
     cov = coverage_from_scenes(spark, root, scenes)
     write_table(cov.where(~F.col("passes_gate")), path_join(store, "gate_failures"))
     return cov
