@@ -10,7 +10,8 @@ from ..schemas import ANNUAL_SUMMARY_COLUMNS
 from ..session import path_join, store_root
 from ..sources.sinks import write_csv, write_json_records, write_table
 from ..sources.tables import read_sites, read_table
-from ..sources.yields import parse_yield_replies
+from .. import config
+from ..sources.yields import latest_replies, parse_reply, parse_yield_replies
 from . import daily as daily_plan
 from . import quality
 
@@ -164,8 +165,6 @@ def dashboard_series(spark, root):
 
 def yield_coverage_report(spark, root, store=None):
     """For each site-year of the annual summary: was a yield attached, and if not, why."""
-    from ..sources.yields import latest_replies, parse_reply
-    from .. import config
     full = stored_annual_features(spark, root, store, job="yield_coverage")
     replies = parse_reply(latest_replies(read_table(spark, root, "yield_replies"))).select(
         "state", "county", F.col("year").alias("Year"), F.lit(True).alias("_reply"))
