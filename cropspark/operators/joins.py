@@ -16,5 +16,20 @@ def broadcast_if_small(df, max_rows=config.BROADCAST_MAX_ROWS, bound=None, facto
     """
     if max_rows is None:
         return df
-    n = (bound if bound is not None else df).count() * factor
+    n = measured_rows(bound if bound is not None else df) * factor
     return F.broadcast(df) if n <= max_rows else df
+
+
+_COUNTS = {}
+
+
+def measured_rows(df):
+    """Row count of ``df``, measured once per session and plan.
+
+    The count only steers the join strategy, so reusing it for the same plan
+    in the same session saves a job per join without affecting results.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    if key not in _COUNTS:
+        _COUNTS[key] = df.count()
+    return _COUNTS[key]
