@@ -1,8 +1,9 @@
 """Yearly site features joined to county corn yields, and the reports built on them."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import display_text, location_key
+from ..functions.columns import display_text, gdd, location_key
 from ..operators import features
 from ..operators.joins import broadcast_if_small
 from ..operators.spatial import county_lookup
@@ -178,3 +179,25 @@ def yield_coverage_report(spark, root, store=None):
         .otherwise("unusable_reply")
     )
     return j.select("site_id", "Year", "county", "state", status.alias("status"))
+
+
+def season_running_totals(daily, season=config.SEASON_MONTHS, base=config.GDD_BASE, cap=config.GDD_CAP):
+    """Running season totals per site and year: degree days and rainfall accumulated day by day.
+
+    Only days from the first to the last season month count.  The window is
+    partitioned by site and year, so each partition holds at most one
+    season's days.
+    """
+    rows = daily.where(F.month("date").between(season[0], season[1])).withColumn("Year", F.year("date"))
+    w = Window.partitionBy("site_id", "Year").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    g = F.coalesce(gdd(F.col("Temp_C"), base, cap), F.lit(0.0))
+    return rows.select(
+        "site_id", "Year", "date",
+        F.sum(g).over(w).alias("Season_GDD_to_date"),
+        F.sum(F.coalesce(F.col("Precip_mm"), F.lit(0.0))).over(w).alias("Season_Precip_to_date"),
+    )
+
+
+def season_feature_series(spark, root):
+    """Cumulative season degree days and rainfall per site and date, as dashboards plot them."""
+    return season_running_totals(daily_plan.daily_series(spark, root))

@@ -429,3 +429,13 @@ SELECT state, county, count(*) AS n, min(year) AS first_year, max(year) AS last_
   CASE WHEN count(*) >= 2 AND regr_sxx(Yield, year) > 0 AND regr_syy(Yield, year) > 0
        THEN regr_r2(Yield, year) END AS r2
 FROM yields GROUP BY state, county"""
+
+SEASON_FEATURE_SERIES_SQL = "WITH" + _DAILY_CTE + """
+SELECT site_id, year(date) AS Year, date,
+  sum(CASE WHEN Temp_C IS NULL THEN 0 WHEN Temp_C < 10 THEN 0 WHEN Temp_C > 30 THEN 20 ELSE Temp_C - 10 END)
+    OVER (PARTITION BY site_id, year(date) ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    AS Season_GDD_to_date,
+  sum(coalesce(Precip_mm, 0))
+    OVER (PARTITION BY site_id, year(date) ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    AS Season_Precip_to_date
+FROM daily WHERE month(date) BETWEEN 5 AND 9"""

@@ -42,6 +42,7 @@ CASES = [
     ("scene_date_check", quality.pixel_scene_date_check, R.PIXEL_SCENE_DATE_CHECK_SQL, ["table", "scene_id"]),
     ("yield_coverage", annual.yield_coverage_report, R.YIELD_COVERAGE_REPORT_SQL, ["site_id", "Year"]),
     ("county_yield_trend", inputs.county_yield_trend, R.COUNTY_YIELD_TREND_SQL, ["state", "county"]),
+    ("season_series", annual.season_feature_series, R.SEASON_FEATURE_SERIES_SQL, ["site_id", "date"]),
     ("source_coverage", lambda s, r: quality.coverage_from_scenes(s, r, daily.scene_means_for_sites(s, r)),
      R.SOURCE_COVERAGE_SQL, ["site_id"]),
 ]
