@@ -14,8 +14,11 @@ from .. import config
 from ..functions import distributions as dist
 from ..functions.columns import year_loc_label
 from ..operators.filters import complete_cases, filter_positive_ndvi
+from ..operators.joins import broadcast_if_small
 from ..operators.regression import COEF_COLUMNS, FIT_COLUMNS, correlation_matrix, ols_fit, simple_trend, standardize
 from ..session import path_join, ship_package, store_root
+from ..sources.tables import read_table
+from ..sources.yields import parse_yield_replies
 from ..sources.sinks import write_table
 from .annual import store_annual_summary, stored_annual_features
 
@@ -397,3 +400,25 @@ def bootstrap_error_by_label(pred, replicates=config.BOOTSTRAP_REPLICATES, seed=
 def bootstrap_error_interval(spark, root):
     """Error bars of the mean prediction error per chart label, drawn by resampling."""
     return bootstrap_error_by_label(july_standardized_predictions(spark, root, job="bootstrap_error_interval"))
+
+
+def yield_anomalies(annual, trends):
+    """Site-year yield minus its county's linear trend at that year, beside the July features.
+
+    Rows without a yield, or whose county has no trend (fewer than two
+    years), are left out.  ``trends`` has one row per county, so it is
+    broadcast after a size check.
+    """
+    t = broadcast_if_small(trends.where(F.col("slope").isNotNull()).select("state", "county", "slope", "intercept"))
+    rows = annual.where(F.col("Yield").isNotNull()).join(t, ["state", "county"])
+    expected = F.col("intercept") + F.col("slope") * F.col("Year")
+    return rows.select(
+        "site_id", "Year", "Yield", expected.alias("trend_yield"), (F.col("Yield") - expected).alias("anomaly"),
+        "July_NDVI", "July_RVI", "July_GDD")
+
+
+def yield_anomaly_by_site_year(spark, root):
+    """Detrended yield per site and year: the yield minus its county's trend, with the July features."""
+    from .inputs import county_yield_trends
+    trends = county_yield_trends(parse_yield_replies(read_table(spark, root, "yield_replies")))
+    return yield_anomalies(_annual(spark, root, job="yield_anomaly_by_site_year"), trends)

@@ -439,3 +439,13 @@ SELECT site_id, year(date) AS Year, date,
     OVER (PARTITION BY site_id, year(date) ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
     AS Season_Precip_to_date
 FROM daily WHERE month(date) BETWEEN 5 AND 9"""
+
+YIELD_ANOMALY_BY_SITE_YEAR_SQL = "WITH" + _ANNUAL_CTE + """,
+trend AS (
+  SELECT state, county, regr_slope(Yield, year) AS slope, regr_intercept(Yield, year) AS intercept
+  FROM yields GROUP BY state, county HAVING count(*) >= 2 AND regr_sxx(Yield, year) > 0
+)
+SELECT a.site_id, a.Year, a.Yield, t.intercept + t.slope * a.Year AS trend_yield,
+       a.Yield - (t.intercept + t.slope * a.Year) AS anomaly, a.July_NDVI, a.July_RVI, a.July_GDD
+FROM annual a JOIN trend t ON t.state = a.state AND t.county = a.county
+WHERE a.Yield IS NOT NULL"""

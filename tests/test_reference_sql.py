@@ -43,6 +43,7 @@ CASES = [
     ("yield_coverage", annual.yield_coverage_report, R.YIELD_COVERAGE_REPORT_SQL, ["site_id", "Year"]),
     ("county_yield_trend", inputs.county_yield_trend, R.COUNTY_YIELD_TREND_SQL, ["state", "county"]),
     ("season_series", annual.season_feature_series, R.SEASON_FEATURE_SERIES_SQL, ["site_id", "date"]),
+    ("yield_anomaly", models.yield_anomaly_by_site_year, R.YIELD_ANOMALY_BY_SITE_YEAR_SQL, ["site_id", "Year"]),
     ("source_coverage", lambda s, r: quality.coverage_from_scenes(s, r, daily.scene_means_for_sites(s, r)),
      R.SOURCE_COVERAGE_SQL, ["site_id"]),
 ]
