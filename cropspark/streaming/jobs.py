@@ -4,8 +4,8 @@ Stateful streaming operators do the incremental work: de-duplication of
 raw pixel rows (state keeps every distinct row, so a repeat arriving long
 after the original is still recognised) and grouped aggregation in update
 mode (only changed keys are emitted).  ``foreachBatch`` merges the changed
-keys into versioned tables and recomputes the series of the sites a batch
-touched.  Checkpoints live under the cluster's checkpoint directory, so a
+keys into bucket-partitioned tables, rewriting only the touched buckets, and
+recomputes the series of the sites a batch touched.  Checkpoints live under the cluster's checkpoint directory, so a
 restarted job neither loses nor repeats input.
 """
 
@@ -21,7 +21,7 @@ from ..sources.tables import read_sites
 from ..sources.yields import KEY as YIELD_KEY
 from ..sources.yields import parse_reply
 from .sources import table_stream
-from .store import VersionedTable, stream_checkpoint
+from .store import BucketedTable, stream_checkpoint
 
 SCENE_KEYS = ("site_id", "sensor", "scene_id", "date")
 
@@ -63,10 +63,10 @@ class StreamingTables:
     def __init__(self, spark, base):
         self.spark = spark
         self.base = base
-        self.scenes = VersionedTable(spark, path_join(base, "scene_means"))
-        self.daily = VersionedTable(spark, path_join(base, "daily_series"))
-        self.replies = VersionedTable(spark, path_join(base, "latest_replies"))
-        self.annual = VersionedTable(spark, path_join(base, "annual_summary"))
+        self.scenes = BucketedTable(spark, path_join(base, "scene_means"), "site_id")
+        self.daily = BucketedTable(spark, path_join(base, "daily_series"), "site_id")
+        self.replies = BucketedTable(spark, path_join(base, "latest_replies"), "county")
+        self.annual = BucketedTable(spark, path_join(base, "annual_summary"), "site_id")
 
     def refresh_daily(self, sites):
         """Recompute the filled series of ``sites`` from the current scene means."""

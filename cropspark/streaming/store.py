@@ -1,9 +1,11 @@
-"""Keyed tables kept as numbered versions, merged by key from micro-batches.
-
-Each merge writes a complete new version and then a commit record; readers
-take the highest committed version, so a merge interrupted by a stop is
-invisible and simply redone.  Merges replace rows by key from recomputed
-values, so replaying a micro-batch gives the same table.
+"""Keyed tables merged from micro-batches, rewriting only the buckets a batch touches.
+
+A table is stored partitioned by ``_bucket``, a hash of one key column
+modulo a fixed number of buckets.  A merge reads the touched buckets,
+replaces rows by key, cuts the lineage with a reliable checkpoint and writes
+those buckets back with dynamic partition overwrite; untouched buckets are
+left as they are.  Merges replace rows from recomputed values, so replaying
+a micro-batch after a stop gives the same table.
 """
 
 import hashlib
@@ -13,57 +15,55 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, path_join
 
+BUCKETS = 64
+
 
-class VersionedTable:
-    def __init__(self, spark, path, schema=None):
+class BucketedTable:
+    def __init__(self, spark, path, bucket_key, buckets=BUCKETS):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.bucket_key = bucket_key
+        self.buckets = buckets
 
-    def _commits(self):
-        return path_join(self.path, "_commits")
+    def _bucket(self, df):
+        return df.withColumn("_bucket", F.pmod(F.xxhash64(self.bucket_key), F.lit(self.buckets)).cast("int"))
 
-    def latest_version(self):
+    def _stored(self):
         try:
-            row = self.spark.read.parquet(self._commits()).agg(F.max("version").alias("v")).collect()[0]
+            return self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
-        return row["v"]
 
     def current(self):
-        """The latest committed version, or an empty frame of ``schema`` (None without one)."""
-        v = self.latest_version()
-        if v is None:
-            if self.schema is None:
-                return None
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(path_join(self.path, f"v={v:08d}"))
-
-    def commit(self, df):
-        """Write ``df`` as the next version and record the commit."""
-        v = (self.latest_version() or 0) + 1
-        df.write.mode("overwrite").parquet(path_join(self.path, f"v={v:08d}"))
-        self.spark.createDataFrame([(v,)], "version long").write.mode("append").parquet(self._commits())
-        return v
-
-    def merge(self, updates, keys, deletes=None):
-        """Replace rows by ``keys`` with ``updates``; rows keyed in ``deletes`` are removed."""
-        cur = self.current()
-        drop = updates.select(*keys)
-        if deletes is not None:
-            drop = drop.unionByName(deletes.select(*keys))
-        kept = cur.join(drop.distinct(), list(keys), "left_anti") if cur is not None else None
-        new = updates if kept is None else kept.unionByName(updates.select(*kept.columns))
-        return self.commit(new)
-
+        """The stored rows (without the bucket column), or None before the first merge."""
+        cur = self._stored()
+        return None if cur is None else cur.drop("_bucket")
+
+    def _write(self, cur, keep, new_rows, touched):
+        if cur is not None:
+            old = cur.join(touched, "_bucket", "left_semi")
+            kept = keep(old.drop("_bucket"))
+            new_rows = kept.unionByName(new_rows.select(*kept.columns))
+        out = self._bucket(new_rows).checkpoint(eager=True)
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket").parquet(self.path))
+
+    def merge(self, updates, keys):
+        """Replace rows by ``keys`` with ``updates``; only the buckets of ``updates`` are rewritten."""
+        cur = self._stored()
+        touched = self._bucket(updates).select("_bucket").distinct()
+        drop = updates.select(*keys).distinct()
+        self._write(cur, lambda old: old.join(drop, list(keys), "left_anti"), updates, touched)
 
     def replace_groups(self, rows, group_keys, affected):
-        """Drop every row whose ``group_keys`` appear in ``affected``, then add ``rows``."""
-        cur = self.current()
-        if cur is None:
-            return self.commit(rows)
-        kept = cur.join(affected.select(*group_keys).distinct(), list(group_keys), "left_anti")
-        return self.commit(kept.unionByName(rows.select(*kept.columns)))
+        """Drop every row whose ``group_keys`` appear in ``affected``, then add ``rows``.
+
+        ``group_keys`` must contain the bucket key, so a group lives in one bucket.
+        """
+        cur = self._stored()
+        touched = self._bucket(affected.select(*group_keys)).select("_bucket").distinct()
+        drop = affected.select(*group_keys).distinct()
+        self._write(cur, lambda old: old.join(drop, list(group_keys), "left_anti"), rows, touched)
 
 
 def stream_checkpoint(spark, job, store_path):
