@@ -3,7 +3,7 @@
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from ..operators import features, zonal
+from ..operators import zonal
 from ..operators.spatial import site_regions
 from ..schemas import ANNUAL_SUMMARY_COLUMNS
 from ..session import path_join, store_root
@@ -30,7 +30,9 @@ def site_batch(batches):
 def resume_annual_summary(spark, root, store=None, batches=4, stop_after=None):
     """Build the annual summary batch by batch of sites, recording each finished batch.
 
-    A rerun skips recorded batches and rebuilds the unfinished one from
+    The pixel tables are reduced to scene means once, as a recorded first
+    stage; each site batch then works from that stored stage.  A rerun skips
+    recorded batches and rebuilds the unfinished one from
     scratch (its folder is overwritten, so no partial rows survive).  Runs
     are keyed by a fingerprint of the input files, so changed inputs start a
     fresh run.  ``stop_after`` ends the run after that many new batches, as
@@ -41,6 +43,12 @@ def resume_annual_summary(spark, root, store=None, batches=4, stop_after=None):
     run = path_join(store, "resume_annual_summary", "run-" + input_fingerprint(spark, root, INPUTS))
     done_path = path_join(run, "_finished")
     finished = _finished(spark, done_path)
+    scenes_path = path_join(run, "scene_means")
+    if -1 not in finished:
+        # first stage, recorded as batch -1: one pass over the pixel tables for every site
+        write_table(zonal.scene_means(spark, root, site_regions(read_sites(spark, root))), scenes_path)
+        spark.createDataFrame([(-1,)], "batch int").write.mode("append").parquet(done_path)
+    scenes = spark.read.parquet(scenes_path)
     sites = read_sites(spark, root).withColumn("_batch", site_batch(batches))
     fresh = 0
     for b in range(batches):
@@ -49,8 +57,7 @@ def resume_annual_summary(spark, root, store=None, batches=4, stop_after=None):
         if stop_after is not None and fresh >= stop_after:
             return None
         chosen = sites.where(F.col("_batch") == b).drop("_batch")
-        regions = site_regions(chosen)
-        wide = zonal.scene_means(spark, root, regions)
+        wide = scenes.join(chosen.select("site_id"), "site_id", "left_semi")
         annual = annual_from_daily(spark, root, daily_plan.daily_from_scenes(wide))
         annual = annual.join(chosen.select("site_id"), "site_id", "left_semi")
         write_table(annual.select(*ANNUAL_SUMMARY_COLUMNS), path_join(run, "batches", f"batch={b}"))
