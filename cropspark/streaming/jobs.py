@@ -11,7 +11,6 @@ restarted job neither loses nor repeats input.
 
 from pyspark.sql import functions as F
 
-from .. import config
 from ..operators import features, zonal
 from ..operators.spatial import points_in_any_region, points_in_regions, region_cells, site_regions
 from ..plans import daily as daily_plan

@@ -1,6 +1,5 @@
 """Daily series from saved feature exports, on exports built in the test."""
 
-import datetime as dt
 import json
 import os
 import shutil
