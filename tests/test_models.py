@@ -73,3 +73,24 @@ def test_report_pieces(spark, small_root, annual_rows):
     assert imp["July_GDD"]["label"] == "Heat Stress (GDD)"
     counts = {r["model"]: r for r in models.model_row_counts(spark, small_root).collect()}
     assert counts["july_standardized"]["usable"] == len(pred)
+
+
+def test_models_by_state_match_numpy(spark, small_root, annual_rows):
+    got = {(r["state"], r["term"]): r for r in models.yield_models_by_state(spark, small_root).collect()}
+    feats = ["July_NDVI", "July_RVI", "July_GDD"]
+    df = annual_rows.dropna(subset=["Yield", *feats, "state"])
+    fitted = 0
+    for state, grp in df.groupby("state"):
+        if len(grp) < 5:
+            assert not any(k[0] == state for k in got)
+            continue
+        z = grp.copy()
+        for c in feats:
+            z[c] = (z[c] - z[c].mean()) / z[c].std()
+        beta, se, _ = _numpy_fit(z, feats)
+        for i, term in enumerate(["const", *feats]):
+            assert got[(state, term)]["coef"] == pytest.approx(beta[i], rel=1e-6, abs=1e-6)
+            assert got[(state, term)]["std_err"] == pytest.approx(se[i], rel=1e-6)
+            assert got[(state, term)]["n"] == len(grp)
+        fitted += 1
+    assert fitted == len({k[0] for k in got})
