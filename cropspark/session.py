@@ -12,7 +12,8 @@ def build_session(master="local[*]", shuffle_partitions=8, app_name="cropspark",
     """Return a session configured for the crop jobs.
 
     UTC session time, adaptive execution with skew-join splitting and
-    partition coalescing, Arrow for pandas exchange and no web UI.
+    partition coalescing, Arrow for pandas exchange, the RocksDB state store
+    for streaming (de-duplication state grows with the data) and no web UI.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -25,6 +26,8 @@ def build_session(master="local[*]", shuffle_partitions=8, app_name="cropspark",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
