@@ -422,3 +422,18 @@ def yield_anomaly_by_site_year(spark, root):
     from .inputs import county_yield_trends
     trends = county_yield_trends(parse_yield_replies(read_table(spark, root, "yield_replies")))
     return yield_anomalies(_annual(spark, root, job="yield_anomaly_by_site_year"), trends)
+
+
+def anomaly_model_coefficients(spark, root):
+    """The standardized July model fitted on detrended yield (yield minus its county trend).
+
+    Rows are those of ``yield_anomaly_by_site_year`` with the three July
+    features present; the row gate and z-scores follow the standardized July
+    model.
+    """
+    from .inputs import county_yield_trends
+    trends = county_yield_trends(parse_yield_replies(read_table(spark, root, "yield_replies")))
+    rows = complete_cases(yield_anomalies(_annual(spark, root, job="anomaly_model_coefficients"), trends), JULY3)
+    rows = standardize(rows, list(JULY3), prefix="z_").withColumns({c: F.col("z_" + c) for c in JULY3})
+    fit = ols_fit(rows, "anomaly", JULY3, min_rows=config.MIN_ROWS_REPORT)
+    return fit.coefficients().select(*COEF_COLUMNS)

@@ -94,3 +94,19 @@ def test_models_by_state_match_numpy(spark, small_root, annual_rows):
             assert got[(state, term)]["n"] == len(grp)
         fitted += 1
     assert fitted == len({k[0] for k in got})
+
+
+def test_anomaly_model_matches_numpy(spark, small_root):
+    rows = models.yield_anomaly_by_site_year(spark, small_root).toPandas()
+    feats = ["July_NDVI", "July_RVI", "July_GDD"]
+    df = rows.dropna(subset=feats).copy()
+    got = {r["term"]: r for r in models.anomaly_model_coefficients(spark, small_root).collect()}
+    if len(df) < 5:
+        assert got == {}
+        return
+    for c in feats:
+        df[c] = (df[c] - df[c].mean()) / df[c].std()
+    x = np.column_stack([np.ones(len(df)), df[feats].to_numpy(float)])
+    beta, *_ = np.linalg.lstsq(x, df["anomaly"].to_numpy(float), rcond=None)
+    for i, term in enumerate(["const", *feats]):
+        assert got[term]["coef"] == pytest.approx(beta[i], rel=1e-6, abs=1e-6)
