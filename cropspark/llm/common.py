@@ -3,6 +3,7 @@
 import re
 import uuid
 
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import functions as F
 
@@ -53,13 +54,13 @@ def map_batches(df, function, schema):
     return df.mapInArrow(function, schema)
 
 
-def text_slices(batches, column="text"):
+def text_slices(batches, column="text", chars=SLICE_CHARS):
     """Cut record batches so that each holds a bounded amount of text (or one row)."""
     for batch in batches:
-        sizes = batch.column(column).to_pandas().str.len().fillna(0).to_numpy()
+        sizes = pc.fill_null(pc.utf8_length(batch.column(column)), 0).to_pylist()
         start, total = 0, 0
         for row, size in enumerate(sizes):
-            if total and total + size > SLICE_CHARS:
+            if total and total + size > chars:
                 yield batch.slice(start, row - start)
                 start, total = row, 0
             total += size

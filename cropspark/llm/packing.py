@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cropspark.llm.common import map_batches, stored, text_slices
-from cropspark.llm.encoding import encoder
+from cropspark.llm.encoding import CHARS, encoder
 
 PLACES = ("_size long, _first_rank long, _last_rank long, _per_sequence long, "
           "_first_sequence long, _first_offset long")
@@ -31,7 +31,7 @@ def token_pieces(docs, spec, capacity, end_id):
 
     def cut(batches):
         tool, end = encoder(shared.value), np.array([end_id], "<u4").tobytes()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, chars=CHARS):
             rows = []
             names = batch.column("doc_id").to_pylist()
             for name, ids in zip(names, tool.encode([x or "" for x in batch.column("text").to_pylist()])):

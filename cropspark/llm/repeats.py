@@ -201,5 +201,5 @@ def without_repeats(docs, width=50):
     spread = segments.repartition(parts)
     hits = by_segment(map_batches(spread, probes, WINDOWS), _anchored)
     repeated = by_segment(map_batches(hits, candidates, WINDOWS), _had_before)
-    return map_batches(segments.join(repeated, "segment", "left").select("segment", "places"), cleaned,
+    return map_batches(segments.join(repeated.hint("merge"), "segment", "left").select("segment", "places"), cleaned,
                        "doc_id long, text string, n_words long, n_removed long")

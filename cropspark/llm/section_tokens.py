@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cropspark.llm.common import map_batches, text_slices
-from cropspark.llm.encoding import encoder
+from cropspark.llm.encoding import CHARS, encoder
 
 COUNTS = "doc_id long, section int, start long, end long, n_tokens long"
 
@@ -30,8 +30,8 @@ def section_token_counts(docs, spec, separator="\n"):
         tool = encoder(shared.value)
         if not tool.by_unit:
             raise ValueError("section counts need a byte-level tokenizer without normalization")
-        lengths = tool.token_lengths()
-        for batch in text_slices(batches):
+        lengths = tool.lengths
+        for batch in text_slices(batches, chars=CHARS):
             texts = [x or "" for x in batch.column("text").to_pylist()]
             sections, bounds, tokens = [], [], []
             for text, ids in zip(texts, tool.encode(texts)):

@@ -17,7 +17,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cropspark.llm.common import map_batches, open_folder, text_slices
-from cropspark.llm.encoding import encoder
+from cropspark.llm.encoding import CHARS, encoder
 from cropspark.session import path_join
 
 #: Stands for a missing document id in the ``.docs`` files.
@@ -46,7 +46,7 @@ def write_token_files(docs, folder, spec, end_id):
         where, path = open_folder(folder)
         stem, part, ids, total = uuid.uuid4().hex, TaskContext.get().partitionId(), None, 0
         offsets, names = [np.zeros(1, "<i8")], []
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, chars=CHARS):
             if ids is None:
                 where.create_dir(path, recursive=True)
                 ids = where.open_output_stream(f"{path}/{stem}.ids")
