@@ -45,9 +45,6 @@ PIXEL_CELL = 0.1
 SCENE_CELL = 1.0
 COUNTY_CELL = 0.25
 
-# Broadcast a join side only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
 # Row gates of the yield models.
 MIN_ROWS_REPORT = 5
 MIN_ROWS_PEAK = 4

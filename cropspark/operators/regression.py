@@ -33,7 +33,6 @@ from pyspark.sql.types import (
 
 from ..functions import distributions as dist
 from ..session import ship_package
-from .joins import broadcast_if_small
 from .ordered import successive_sq_diff
 
 _G = "_grp"
@@ -55,9 +54,9 @@ def _small_side(per_group, by):
     """Per-group rows to join back onto the data, never shuffled onto one key.
 
     A global fit has exactly one group row, a proven bound, so it is always
-    broadcast; per-group rows are broadcast after their count is checked.
+    broadcast; for per-group rows Spark chooses by their size in bytes.
     """
-    return F.broadcast(per_group) if not by else broadcast_if_small(per_group)
+    return F.broadcast(per_group) if not by else per_group
 
 
 def moments(df, y, xs, by=()):
@@ -268,7 +267,7 @@ class OlsFit:
         return summ.select(*cols).mapInPandas(run, schema)
 
     def normality(self):
-        """Omnibus (D'Agostino-Pearson K^2) and Jarque-Bera tests of the residuals, per group."""
+        """Omnibus (D'Agostino-Pearson K^2) and Jarque-Bera tests of the residuals, per fitted group."""
         summ, keys = self._summary(durbin_watson=False)
         group_fields = [self.solution.schema[c] for c in self.by]
         schema = StructType([*group_fields, StructField("n", LongType()),
@@ -283,7 +282,9 @@ class OlsFit:
                     rec = {a: (None if isinstance(v, float) and math.isnan(v) else v) for a, v in rec.items()}
                     n = int(rec["n"])
                     sk, ku = rec["skew"], rec["kurtosis"]
-                    if rec["singular"] or sk is None or ku is None:
+                    if rec["singular"]:
+                        continue
+                    if sk is None or ku is None:
                         out.append([rec[c] for c in by] + [n, sk, ku, None, None, None, None])
                         continue
                     z1, z2 = dist.skew_z(sk, n), dist.kurtosis_z(ku, n)

@@ -9,7 +9,6 @@ touches, a point falls in exactly one cell.
 from pyspark.sql import functions as F
 
 from .. import config
-from .joins import broadcast_if_small
 
 
 def site_regions(sites, half_width=config.HALF_WIDTH):
@@ -44,14 +43,14 @@ def point_cells(points, x="lon", y="lat", cell=config.PIXEL_CELL):
     return points.withColumns({"cx": _cell(F.col(x), cell), "cy": _cell(F.col(y), cell)})
 
 
-def region_cells(regions, cell=config.PIXEL_CELL, max_broadcast_rows=config.BROADCAST_MAX_ROWS):
-    """Grid cells of the region boxes, marked for broadcast when their measured size allows."""
+def region_cells(regions, cell=config.PIXEL_CELL):
+    """Grid cells of the region boxes."""
     cells = box_cells(regions.select("site_id", "xmin", "ymin", "xmax", "ymax"), cell).select(
         "site_id", "cx", "cy",
         F.col("xmin").alias("_xmin"), F.col("ymin").alias("_ymin"),
         F.col("xmax").alias("_xmax"), F.col("ymax").alias("_ymax"),
     )
-    return broadcast_if_small(cells, max_broadcast_rows)
+    return cells
 
 
 def _inside(x, y):
@@ -66,22 +65,21 @@ def points_in_any_region(points, cells, x="lon", y="lat", cell=config.PIXEL_CELL
     return px.join(cells, cond, "left_semi").drop("cx", "cy")
 
 
-def points_in_regions(points, regions, x="lon", y="lat", cell=config.PIXEL_CELL,
-                      max_broadcast_rows=config.BROADCAST_MAX_ROWS, cells=None):
+def points_in_regions(points, regions, x="lon", y="lat", cell=config.PIXEL_CELL, cells=None):
     """Pair each point with every region whose closed box contains it.
 
-    Regions may overlap, so a point can pair with several sites.  The region
-    cells are broadcast when their measured size allows; otherwise both sides
-    shuffle on the cell key and adaptive execution splits a hot cell.
+    Regions may overlap, so a point can pair with several sites.  Spark
+    broadcasts the region cells while they are small in bytes; otherwise both
+    sides shuffle on the cell key and adaptive execution splits a hot cell.
     """
     if cells is None:
-        cells = region_cells(regions, cell, max_broadcast_rows)
+        cells = region_cells(regions, cell)
     px = point_cells(points, x, y, cell)
     joined = px.join(cells, ["cx", "cy"]).where(_inside(x, y))
     return joined.drop("cx", "cy", "_xmin", "_ymin", "_xmax", "_ymax")
 
 
-def boxes_overlapping(left, right, cell=config.SCENE_CELL, max_broadcast_rows=config.BROADCAST_MAX_ROWS):
+def boxes_overlapping(left, right, cell=config.SCENE_CELL):
     """Pairs of closed boxes that meet (touching counts), each pair once.
 
     ``left`` has columns xmin..ymax, ``right`` has r_xmin..r_ymax.  Both are
@@ -91,7 +89,6 @@ def boxes_overlapping(left, right, cell=config.SCENE_CELL, max_broadcast_rows=co
     """
     lc = box_cells(left, cell)
     rc = box_cells(right, cell, prefix="r_")
-    rc = broadcast_if_small(rc, max_broadcast_rows)
     j = lc.join(rc, ["cx", "cy"]).where(
         (F.col("xmin") <= F.col("r_xmax")) & (F.col("r_xmin") <= F.col("xmax"))
         & (F.col("ymin") <= F.col("r_ymax")) & (F.col("r_ymin") <= F.col("ymax"))
@@ -135,7 +132,7 @@ def ring_crossings(px, py, rings="shape"):
 
 
 def county_lookup(sites, counties, cell=config.COUNTY_CELL, unknown=config.UNKNOWN_COUNTY,
-                  fixed_state=None, max_broadcast_rows=config.BROADCAST_MAX_ROWS):
+                  fixed_state=None):
     """Each site's county by point in polygon; the lowest county_id wins.
 
     Sites in no county, or without coordinates, get ``unknown`` and null id
@@ -150,15 +147,12 @@ def county_lookup(sites, counties, cell=config.COUNTY_CELL, unknown=config.UNKNO
         F.col("xmin").alias("_xmin"), F.col("ymin").alias("_ymin"),
         F.col("xmax").alias("_xmax"), F.col("ymax").alias("_ymax"),
     )
-    cells = broadcast_if_small(cells, max_broadcast_rows)
     pts = point_cells(sites.select("site_id", "lon", "lat"), cell=cell)
     candidates = pts.join(cells, ["cx", "cy"]).where(
         (F.col("lon") >= F.col("_xmin")) & (F.col("lon") <= F.col("_xmax"))
         & (F.col("lat") >= F.col("_ymin")) & (F.col("lat") <= F.col("_ymax"))
     ).select("site_id", "lon", "lat", "county_id")
-    shapes = broadcast_if_small(
-        bounds.select("county_id", F.col("county").alias("_county"), F.col("state").alias("_state"), "shape"),
-        max_broadcast_rows)
+    shapes = bounds.select("county_id", F.col("county").alias("_county"), F.col("state").alias("_state"), "shape")
     inside = candidates.join(shapes, "county_id").where((ring_crossings("lon", "lat") % 2) == 1)
     best = inside.groupBy("site_id").agg(F.min(F.struct("county_id", "_county", "_state")).alias("m"))
     matched = sites.select("site_id").join(best, "site_id", "left")

@@ -74,13 +74,13 @@ def with_bands(obs):
     })
 
 
-def assigned_pixels(obs, regions, cell=config.PIXEL_CELL, max_broadcast_rows=config.BROADCAST_MAX_ROWS):
+def assigned_pixels(obs, regions, cell=config.PIXEL_CELL):
     """Distinct (site, pixel row) pairs: each raw pixel row counts once per site box holding it.
 
     Rows outside every box are dropped map-side first; the surviving raw rows
     are de-duplicated once, before they are multiplied by overlapping boxes.
     """
-    cells = region_cells(regions, cell, max_broadcast_rows)
+    cells = region_cells(regions, cell)
     kept = points_in_any_region(obs.select(*OBS_COLUMNS), cells, cell=cell).distinct()
     joined = points_in_regions(kept, regions, cell=cell, cells=cells)
     return joined.select("site_id", *OBS_COLUMNS)
@@ -131,15 +131,13 @@ def daily_means(wide):
 
 
 def scene_means(spark, root, regions, start=config.SPAN_START, end=config.SPAN_END,
-                cloud_max=config.CLOUD_MAX, cell=config.PIXEL_CELL,
-                max_broadcast_rows=config.BROADCAST_MAX_ROWS):
+                cloud_max=config.CLOUD_MAX, cell=config.PIXEL_CELL):
     """Wide scene means of all three sensors for the given site regions."""
     obs = pixel_observations(spark, root, start, end, cloud_max)
-    return scene_means_wide(assigned_pixels(obs, regions, cell, max_broadcast_rows))
+    return scene_means_wide(assigned_pixels(obs, regions, cell))
 
 
-def coverage_weighted_scene_means(obs, regions, pixel_size=None, cell=config.PIXEL_CELL,
-                                  max_broadcast_rows=config.BROADCAST_MAX_ROWS):
+def coverage_weighted_scene_means(obs, regions, pixel_size=None, cell=config.PIXEL_CELL):
     """Scene band means where each pixel counts by the share of its square footprint inside the box.
 
     A pixel whose centre lies outside the box but whose square reaches into
@@ -147,19 +145,17 @@ def coverage_weighted_scene_means(obs, regions, pixel_size=None, cell=config.PIX
     one row per site, scene, date and band: the weighted mean of non-null
     values, the number of pixels with positive weight and the summed weight.
     """
-    from .joins import broadcast_if_small
 
     sizes = pixel_size or config.PIXEL_SIZE_DEG
     half_max = max(sizes.values()) / 2.0
     grown = regions.select(
         "site_id", (F.col("xmin") - half_max).alias("xmin"), (F.col("ymin") - half_max).alias("ymin"),
         (F.col("xmax") + half_max).alias("xmax"), (F.col("ymax") + half_max).alias("ymax"))
-    cells = region_cells(grown, cell, max_broadcast_rows)
+    cells = region_cells(grown, cell)
     kept = points_in_any_region(obs.select(*OBS_COLUMNS), cells, cell=cell).distinct()
     cand = points_in_regions(kept, grown, cell=cell, cells=cells).select("site_id", *OBS_COLUMNS)
-    boxes = broadcast_if_small(regions.select("site_id", *[F.col(c).alias(f"b_{c}") for c in
-                                                           ("xmin", "ymin", "xmax", "ymax")]),
-                               max_broadcast_rows)
+    boxes = regions.select("site_id", *[F.col(c).alias(f"b_{c}") for c in
+                                                           ("xmin", "ymin", "xmax", "ymax")])
     j = cand.join(boxes, "site_id")
     size = F.create_map(*[x for k, v in sizes.items() for x in (F.lit(k), F.lit(float(v)))])[F.col("sensor")]
     h = size / 2

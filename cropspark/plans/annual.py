@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import display_text, gdd, location_key
 from ..operators import features
-from ..operators.joins import broadcast_if_small
 from ..operators.spatial import county_lookup
 from ..schemas import ANNUAL_SUMMARY_COLUMNS
 from ..session import path_join, store_root
-from ..sources.sinks import write_csv, write_json_records, write_table
-from ..sources.tables import read_sites, read_table
+from ..sources.sinks import write_csv, write_json_records
+from ..sources.tables import input_fingerprint, read_sites, read_table
+from ..sources.versions import published, version_key, write_table
 from .. import config
 from ..sources.yields import latest_replies, parse_reply, parse_yield_replies
 from . import daily as daily_plan
 from . import quality
 
 
+ANNUAL_INPUTS = (*daily_plan.DAILY_INPUTS, "county_shapes", "yield_replies")
+
+
 def site_info(spark, root):
     """Per site: Location label and the county and state found by point in polygon."""
     sites = read_sites(spark, root)
@@ -33,11 +36,9 @@ def annual_from_daily(spark, root, daily, yields=None):
     """
     feats = features.annual_features(daily)
     info = site_info(spark, root)
-    bound = None
     if yields is None:
-        replies = read_table(spark, root, "yield_replies")
-        yields, bound = parse_yield_replies(replies), replies
-    yields = broadcast_if_small(yields.withColumnRenamed("year", "Year"), bound=bound)
+        yields = parse_yield_replies(read_table(spark, root, "yield_replies"))
+    yields = yields.withColumnRenamed("year", "Year")
     out = feats.join(info, "site_id", "left").join(yields, ["state", "county", "Year"], "left")
     return out.select(*ANNUAL_SUMMARY_COLUMNS, "county", "state", "July_Temp", "Season_GDD")
 
@@ -48,41 +49,42 @@ def annual_summary(spark, root):
         *ANNUAL_SUMMARY_COLUMNS)
 
 
-def store_annual_summary(spark, root, store=None):
-    """Compute and store ``annual_summary`` (table and CSV) plus the list of gated-out sites.
+def stored_annual_features(spark, root, store=None, **params):
+    """Annual rows with county, state, July_Temp and Season_GDD, built once per input and parameters.
 
-    Scene means are stored first: the daily series and the gate report both
-    read that small table instead of rescanning the pixels.
+    Model, report and export jobs read this small table, so the pixels are only read again
+    when an input file or a parameter has changed.  The sites that fail the source gate
+    are stored with it as ``gate_failures``.
     """
     store = store or store_root(spark, root)
-    scenes = daily_plan.stored_scene_means(spark, root, store, job="annual_summary")
-    coverage = quality.coverage_from_scenes(spark, root, scenes)
-    write_table(coverage.where(~F.col("passes_gate")), path_join(store, "gate_failures"))
-    daily = daily_plan.daily_from_scenes(scenes)
-    summary = annual_from_daily(spark, root, daily).select(*ANNUAL_SUMMARY_COLUMNS)
-    path = path_join(store, "annual_summary")
-    write_table(summary, path)
-    write_csv(spark.read.parquet(path), path_join(store, "annual_summary.csv"), order=("site_id", "Year"))
-    return spark.read.parquet(path)
 
+    def build():
+        scenes = daily_plan.stored_scene_means(spark, root, store, **params)
+        coverage = quality.coverage_from_scenes(spark, root, scenes)
+        write_table(coverage.where(~F.col("passes_gate")), path_join(store, "gate_failures"))
+        return annual_from_daily(spark, root, daily_plan.daily_from_scenes(scenes))
 
-def stored_annual_features(spark, root, store=None, job="annual_features"):
-    """Annual rows with county, state, July_Temp and Season_GDD, built from the inputs and stored.
+    key = version_key(input_fingerprint(spark, root, ANNUAL_INPUTS), **params)
+    return published(spark, store, "annual_features", key, build)
 
-    Model and report jobs read this small stored table several times (moments,
-    residuals, scoring); storing it once cuts the lineage back to the pixels.
-    """
-    store = store or store_root(spark, root)
-    path = daily_plan.work_path(store, job, "annual_features")
-    write_table(annual_from_daily(spark, root, daily_plan.daily_series(spark, root)), path)
-    return spark.read.parquet(path)
+
+def store_annual_summary(spark, root, store=None, **params):
+    """The stored annual summary: one row per site and year."""
+    return stored_annual_features(spark, root, store, **params).select(*ANNUAL_SUMMARY_COLUMNS)
 
 
 # Jobs -----------------------------------------------------------------------------------------
 
-def build_annual_summary(spark, root, store=None):
-    """Flagship: one feature row per site and year with the county corn yield, stored as table and CSV."""
-    return store_annual_summary(spark, root, store)
+def build_annual_summary(spark, root, store=None, **params):
+    """Flagship: one feature row per site and year with the county corn yield, stored as table and CSV.
+
+    ``params`` are those of a study: ``start`` and ``end`` of the span, ``half_width`` of the
+    site boxes in degrees and ``cloud_max`` in percent.
+    """
+    store = store or store_root(spark, root)
+    summary = store_annual_summary(spark, root, store, **params)
+    write_csv(summary, path_join(store, "annual_summary.csv"), order=("site_id", "Year"))
+    return summary
 
 
 def july_features(spark, root):
@@ -98,46 +100,50 @@ def season_gdd(spark, root):
     return features.annual_features(daily).select("site_id", "Year", "Season_GDD")
 
 
-def build_monthly_report(spark, root, store=None):
+def stored_monthly_data(spark, root, store=None, **params):
+    """The stored monthly rollup of the daily series, built once per input and parameters."""
+    store = store or store_root(spark, root)
+    key = version_key(input_fingerprint(spark, root, daily_plan.DAILY_INPUTS), **params)
+    return published(spark, store, "monthly_data", key, lambda: features.monthly_rollup(
+        daily_plan.daily_from_scenes(daily_plan.stored_scene_means(spark, root, store, **params))))
+
+
+def build_monthly_report(spark, root, store=None, **params):
     """Monthly rollup of the daily series, stored as table ``monthly_data`` and as CSV."""
     store = store or store_root(spark, root)
-    path = path_join(store, "monthly_data")
-    write_table(features.monthly_rollup(daily_plan.daily_series(spark, root)), path)
-    write_csv(spark.read.parquet(path), path_join(store, "monthly_report.csv"), order=("site_id", "date"))
-    return spark.read.parquet(path)
+    report = stored_monthly_data(spark, root, store, **params)
+    write_csv(report, path_join(store, "monthly_report.csv"), order=("site_id", "date"))
+    return report
 
 
 def build_annual_peaks_report(spark, root, store=None):
     """Legacy yearly report: yield, peaks and the dates of peak NDVI and temperature, stored as CSV."""
     store = store or store_root(spark, root)
-    scenes = daily_plan.stored_scene_means(spark, root, store, job="annual_peaks")
+    scenes = daily_plan.stored_scene_means(spark, root, store)
     daily = daily_plan.daily_from_scenes(scenes)
     peaks = features.annual_peaks(daily)
     yields = annual_from_daily(spark, root, daily).select("site_id", "Year", "Yield")
     out = peaks.join(yields, ["site_id", "Year"], "left").select(
         "site_id", "Year", F.col("Yield").alias("USDA_Yield_bu_acre"), "Max_NDVI", "Max_NDVI_Date",
         "Max_RVI", "Max_Temp_C", "Max_Temp_Date")
-    path = path_join(store, "annual_summary_report")
-    write_table(out, path)
-    write_csv(spark.read.parquet(path), path_join(store, "annual_summary_report.csv"), order=("site_id", "Year"))
-    return spark.read.parquet(path)
+    report = spark.read.parquet(write_table(out, path_join(store, "annual_summary_report")))
+    write_csv(report, path_join(store, "annual_summary_report.csv"), order=("site_id", "Year"))
+    return report
 
 
 def export_annual_json(spark, root, store=None):
     """Serve the stored annual summary as JSON records with explicit nulls."""
     store = store or store_root(spark, root)
     stored = store_annual_summary(spark, root, store)
-    path = path_join(store, "annual_summary.json")
-    write_json_records(stored, path)
+    path = write_json_records(stored, path_join(store, "annual_summary.json"))
     return spark.read.schema(stored.schema).json(path)
 
 
 def export_monthly_json(spark, root, store=None):
     """Serve the stored monthly report as JSON records with explicit nulls."""
     store = store or store_root(spark, root)
-    stored = build_monthly_report(spark, root, store)
-    path = path_join(store, "monthly_data.json")
-    write_json_records(stored, path)
+    stored = stored_monthly_data(spark, root, store)
+    path = write_json_records(stored, path_join(store, "monthly_data.json"))
     return spark.read.schema(stored.schema).json(path)
 
 
@@ -166,10 +172,10 @@ def dashboard_series(spark, root):
 
 def yield_coverage_report(spark, root, store=None):
     """For each site-year of the annual summary: was a yield attached, and if not, why."""
-    full = stored_annual_features(spark, root, store, job="yield_coverage")
+    full = stored_annual_features(spark, root, store)
     replies = parse_reply(latest_replies(read_table(spark, root, "yield_replies"))).select(
         "state", "county", F.col("year").alias("Year"), F.lit(True).alias("_reply"))
-    j = full.join(broadcast_if_small(replies), ["state", "county", "Year"], "left")
+    j = full.join(replies, ["state", "county", "Year"], "left")
     lo, hi = config.YIELD_YEARS
     status = (
         F.when(F.col("Yield").isNotNull(), "ok")

@@ -1,7 +1,7 @@
 """Daily series per site from the optical, radar and weather pixel tables.
 
 Plan: pixel scans with pushed-down span and cloud filters -> grid-cell join
-to the site boxes (broadcast when the measured number of box cells allows)
+to the site boxes (broadcast while their cells are small in bytes)
 -> distinct raw rows -> scene means -> one repartition by site -> day means,
 source gate, gap filling windows, RVI.
 """
@@ -13,12 +13,14 @@ from .. import config
 from ..operators import timeseries, zonal
 from ..operators.spatial import site_regions
 from ..schemas import DAILY_BANDS
-from ..session import path_join, store_root
-from ..sources.sinks import write_table
-from ..sources.tables import read_sites
+from ..session import store_root
+from ..sources.tables import input_fingerprint, read_sites
+from ..sources.versions import published, version_key
 
 DAILY_COLUMNS = ("site_id", "date", *DAILY_BANDS, "RVI")
 
+DAILY_INPUTS = ("field_sites", "optical_pixels", "radar_pixels", "weather_pixels")
+
 
 def scene_means_for_sites(spark, root, half_width=config.HALF_WIDTH, **params):
     """Wide scene means of every site with coordinates."""
@@ -46,27 +48,21 @@ def daily_series(spark, root, **params):
     return daily_from_scenes(scene_means_for_sites(spark, root, **params))
 
 
-def work_path(store, job, name):
-    """Folder of an intermediate table of one job, so concurrent jobs never share one."""
-    return path_join(store, "_work", job, name)
-
-
-def stored_scene_means(spark, root, store=None, job="scene_means", **params):
-    """Compute the wide scene means once and store them; later stages read the small stored table."""
+def stored_scene_means(spark, root, store=None, **params):
+    """Wide scene means, reduced from the pixels once per input and parameters and then read back."""
     store = store or store_root(spark, root)
-    path = work_path(store, job, "scene_means")
-    write_table(scene_means_for_sites(spark, root, **params), path)
-    return spark.read.parquet(path)
+    key = version_key(input_fingerprint(spark, root, DAILY_INPUTS), **params)
+    return published(spark, store, "scene_means", key, lambda: scene_means_for_sites(spark, root, **params))
 
 
 # Jobs -----------------------------------------------------------------------------------------
 
-def build_daily_series(spark, root, store=None):
-    """Build the filled daily series and store it as table ``daily_series``, replacing the old one."""
+def build_daily_series(spark, root, store=None, **params):
+    """The filled daily series, stored as table ``daily_series`` once per input and parameters."""
     store = store or store_root(spark, root)
-    path = path_join(store, "daily_series")
-    write_table(daily_series(spark, root), path)
-    return spark.read.parquet(path)
+    key = version_key(input_fingerprint(spark, root, DAILY_INPUTS), **params)
+    return published(spark, store, "daily_series", key,
+                     lambda: daily_from_scenes(stored_scene_means(spark, root, store, **params)))
 
 
 def aligned_daily_raw(spark, root):

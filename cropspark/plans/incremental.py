@@ -7,8 +7,8 @@ from ..operators import zonal
 from ..operators.spatial import site_regions
 from ..schemas import ANNUAL_SUMMARY_COLUMNS
 from ..session import path_join, store_root
-from ..sources.sinks import write_table
 from ..sources.tables import input_fingerprint, read_sites
+from ..sources.versions import version_key, write_table
 from . import daily as daily_plan
 from .annual import annual_from_daily
 
@@ -34,19 +34,19 @@ def resume_annual_summary(spark, root, store=None, batches=4, stop_after=None):
     stage; each site batch then works from that stored stage.  A rerun skips
     recorded batches and rebuilds the unfinished one from
     scratch (its folder is overwritten, so no partial rows survive).  Runs
-    are keyed by a fingerprint of the input files, so changed inputs start a
-    fresh run.  ``stop_after`` ends the run after that many new batches, as
+    are keyed by a fingerprint of the input files and the number of batches, so
+    a change of either starts a fresh run.  ``stop_after`` ends the run after that many new batches, as
     a stop would.  Once every batch is recorded the table ``annual_summary``
     is written from the batch outputs and returned.
     """
     store = store or store_root(spark, root)
-    run = path_join(store, "resume_annual_summary", "run-" + input_fingerprint(spark, root, INPUTS))
+    run = path_join(store, "resume_annual_summary", "run-" + version_key(input_fingerprint(spark, root, INPUTS), batches=batches))
     done_path = path_join(run, "_finished")
     finished = _finished(spark, done_path)
     scenes_path = path_join(run, "scene_means")
     if -1 not in finished:
         # first stage, recorded as batch -1: one pass over the pixel tables for every site
-        write_table(zonal.scene_means(spark, root, site_regions(read_sites(spark, root))), scenes_path)
+        zonal.scene_means(spark, root, site_regions(read_sites(spark, root))).write.mode("overwrite").parquet(scenes_path)
         spark.createDataFrame([(-1,)], "batch int").write.mode("append").parquet(done_path)
     scenes = spark.read.parquet(scenes_path)
     sites = read_sites(spark, root).withColumn("_batch", site_batch(batches))
@@ -60,10 +60,9 @@ def resume_annual_summary(spark, root, store=None, batches=4, stop_after=None):
         wide = scenes.join(chosen.select("site_id"), "site_id", "left_semi")
         annual = annual_from_daily(spark, root, daily_plan.daily_from_scenes(wide))
         annual = annual.join(chosen.select("site_id"), "site_id", "left_semi")
-        write_table(annual.select(*ANNUAL_SUMMARY_COLUMNS), path_join(run, "batches", f"batch={b}"))
+        (annual.select(*ANNUAL_SUMMARY_COLUMNS).write.mode("overwrite")
+         .parquet(path_join(run, "batches", f"batch={b}")))
         spark.createDataFrame([(b,)], "batch int").write.mode("append").parquet(done_path)
         fresh += 1
     parts = spark.read.parquet(path_join(run, "batches")).select(*ANNUAL_SUMMARY_COLUMNS)
-    path = path_join(store, "annual_summary")
-    write_table(parts, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_table(parts, path_join(store, "annual_summary")))

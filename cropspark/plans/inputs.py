@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.columns import finite_or_null, in_span, utc_date
 from ..operators import spatial, timeseries
-from ..operators.joins import broadcast_if_small
 from ..schemas import DAILY_BANDS
 from ..session import path_join, ship_package, store_root
 from ..sources import exports as exp
 from ..sources import yields
-from ..sources.sinks import write_table
+from ..sources.versions import write_table
 from ..sources.tables import read_sites, read_table
 
 
@@ -135,7 +134,7 @@ def overlapping_counties(spark, root):
     pairs = pairs.where((F.col("county_id_a") < F.col("county_id_b"))
                         & (F.col("xmin") < F.col("r_xmax")) & (F.col("r_xmin") < F.col("xmax"))
                         & (F.col("ymin") < F.col("r_ymax")) & (F.col("r_ymin") < F.col("ymax")))
-    shapes = broadcast_if_small(bounds.select("county_id", "county", F.to_json("shape").alias("shape")))
+    shapes = bounds.select("county_id", "county", F.to_json("shape").alias("shape"))
     pairs = (pairs.select("county_id_a", "county_id_b")
              .join(shapes.select(F.col("county_id").alias("county_id_a"), F.col("county").alias("county_a"),
                                  F.col("shape").alias("shape_a")), "county_id_a")

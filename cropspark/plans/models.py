@@ -4,6 +4,7 @@ Every model is a preset of row rules and features over the same OLS
 operator; the target is always Yield.
 """
 
+import math
 from dataclasses import dataclass
 
 import pandas as pd
@@ -14,12 +15,11 @@ from .. import config
 from ..functions import distributions as dist
 from ..functions.columns import year_loc_label
 from ..operators.filters import complete_cases, filter_positive_ndvi
-from ..operators.joins import broadcast_if_small
 from ..operators.regression import COEF_COLUMNS, FIT_COLUMNS, correlation_matrix, ols_fit, simple_trend, standardize
 from ..session import path_join, ship_package, store_root
 from ..sources.tables import read_table
 from ..sources.yields import parse_yield_replies
-from ..sources.sinks import write_table
+from ..sources.versions import write_table
 from .annual import store_annual_summary, stored_annual_features
 
 
@@ -79,19 +79,19 @@ def fit_model(annual, spec, by=()):
     return ols_fit(model_rows(annual, spec, by), "Yield", spec.features, by=by, min_rows=spec.min_rows)
 
 
-def _annual(spark, root, store=None, job="models"):
-    return stored_annual_features(spark, root, store, job=job)
+def _annual(spark, root, store=None):
+    return stored_annual_features(spark, root, store)
 
 
 def model_coefficients(spark, root, model, store=None):
     """Coefficient table of one model: const, then each feature."""
-    annual = _annual(spark, root, store, job=f"{model}_coefficients")
+    annual = _annual(spark, root, store)
     return fit_model(annual, MODELS[model]).coefficients().select(*COEF_COLUMNS)
 
 
 def model_fit(spark, root, model, store=None):
     """Fit statistics and residual diagnostics of one model."""
-    annual = _annual(spark, root, store, job=f"{model}_fit")
+    annual = _annual(spark, root, store)
     return fit_model(annual, MODELS[model]).fit_stats().select(*FIT_COLUMNS)
 
 
@@ -157,7 +157,7 @@ def water_heat_model_fit(spark, root):
 
 def standardized_july_features(spark, root):
     """Z-scores of the July features over the rows the standardized model uses."""
-    rows = model_rows(_annual(spark, root, job="standardized_july_features"), MODELS["july_standardized"])
+    rows = model_rows(_annual(spark, root), MODELS["july_standardized"])
     return rows.select("site_id", "Year", "Yield", *[F.col("z_" + c).alias("z_" + c) for c in JULY3])
 
 
@@ -182,9 +182,9 @@ def predictions_from(fit):
         year_loc_label(F.col("Year"), F.col("Location")).alias("label"))
 
 
-def july_standardized_predictions(spark, root, job="july_standardized_predictions"):
+def july_standardized_predictions(spark, root):
     """In-sample fitted yield, error (predicted - actual) and chart label per used site-year."""
-    return predictions_from(fit_model(_annual(spark, root, job=job), MODELS["july_standardized"]))
+    return predictions_from(fit_model(_annual(spark, root), MODELS["july_standardized"]))
 
 
 def error_by_label(pred):
@@ -214,12 +214,12 @@ def error_by_label(pred):
 
 def prediction_error_by_label(spark, root):
     """Mean prediction error per chart label with a 95% interval."""
-    return error_by_label(july_standardized_predictions(spark, root, job="prediction_error_by_label"))
+    return error_by_label(july_standardized_predictions(spark, root))
 
 
 def interaction_actual_vs_predicted(spark, root):
     """Actual and fitted yield of the interaction model, with the shared bounds of the ideal line."""
-    sc = fit_model(_annual(spark, root, job="interaction_actual_vs_predicted"), MODELS["interaction_model"]).scored()
+    sc = fit_model(_annual(spark, root), MODELS["interaction_model"]).scored()
     pairs = sc.select("site_id", "Year", "Yield", "predicted")
     bounds = pairs.agg(F.min(F.least("Yield", "predicted")).alias("line_min"),
                        F.max(F.greatest("Yield", "predicted")).alias("line_max")).withColumn("_k", F.lit(0))
@@ -228,7 +228,7 @@ def interaction_actual_vs_predicted(spark, root):
 
 def predicted_vs_actual_trend(spark, root):
     """Trend line of predicted on actual yield for the standardized July model."""
-    return simple_trend(july_standardized_predictions(spark, root, job="predicted_vs_actual_trend"),
+    return simple_trend(july_standardized_predictions(spark, root),
                         "Yield", "predicted")
 
 
@@ -266,20 +266,20 @@ def normalize_legacy_summary(spark, root, store=None):
     return legacy.select("site_id", "Year", *resolve_columns(legacy, PEAK_NAMES))
 
 
-def _peak_rows(spark, root, job):
-    annual = _annual(spark, root, job=job)
+def _peak_rows(spark, root):
+    annual = _annual(spark, root)
     rows = annual.select("site_id", "Year", *resolve_columns(annual, PEAK_NAMES))
     return rows.where(F.col("Yield").isNotNull())
 
 
 def peak_correlations(spark, root):
     """Correlation matrix of yield, peak NDVI and peak temperature."""
-    return correlation_matrix(_peak_rows(spark, root, "peak_correlations"), ["Yield", "Max_NDVI", "Max_Temp"])
+    return correlation_matrix(_peak_rows(spark, root), ["Yield", "Max_NDVI", "Max_Temp"])
 
 
 def fusion_correlations(spark, root):
     """Correlation matrix of yield, peak NDVI, peak temperature, peak RVI and the fusion index."""
-    rows = _peak_rows(spark, root, "fusion_correlations").withColumn("Fusion_Index", F.col("Max_NDVI") * F.col("Max_RVI"))
+    rows = _peak_rows(spark, root).withColumn("Fusion_Index", F.col("Max_NDVI") * F.col("Max_RVI"))
     return correlation_matrix(rows, ["Yield", "Max_NDVI", "Max_Temp", "Max_RVI", "Fusion_Index"])
 
 
@@ -293,31 +293,31 @@ def trend_lines(rows, xs, y="Yield"):
 
 def peak_trend_lines(spark, root):
     """Trend lines of yield on peak NDVI and on peak temperature."""
-    return trend_lines(_peak_rows(spark, root, "peak_trend_lines"), ["Max_NDVI", "Max_Temp"])
+    return trend_lines(_peak_rows(spark, root), ["Max_NDVI", "Max_Temp"])
 
 
 def fusion_trend_lines(spark, root):
     """Trend lines of yield on peak RVI and on the fusion index."""
-    rows = _peak_rows(spark, root, "fusion_trend_lines").withColumn("Fusion_Index", F.col("Max_NDVI") * F.col("Max_RVI"))
+    rows = _peak_rows(spark, root).withColumn("Fusion_Index", F.col("Max_NDVI") * F.col("Max_RVI"))
     return trend_lines(rows, ["Max_RVI", "Fusion_Index"])
 
 
 def july_standardized_normality(spark, root):
     """Omnibus and Jarque-Bera normality tests of the standardized July model's residuals."""
-    return fit_model(_annual(spark, root, job="july_standardized_normality"), MODELS["july_standardized"]).normality().select(
+    return fit_model(_annual(spark, root), MODELS["july_standardized"]).normality().select(
         "n", "skew", "kurtosis", "omnibus", "omnibus_p", "jarque_bera", "jb_p")
 
 
 def yield_models_by_state(spark, root):
     """The standardized July model fitted separately for each state, in one job."""
-    annual = _annual(spark, root, job="yield_models_by_state").where(F.col("state").isNotNull())
+    annual = _annual(spark, root).where(F.col("state").isNotNull())
     fit = fit_model(annual, MODELS["july_standardized"], by=("state",))
     return fit.coefficients().select("state", "term", "n", "coef", "std_err", "t_value", "p_value")
 
 
 def model_row_counts(spark, root):
     """Per model: rows of the annual summary, rows meeting its rule, and whether it was fitted."""
-    annual = _annual(spark, root, job="model_row_counts")
+    annual = _annual(spark, root)
     counts = annual.agg(F.count(F.lit(1)).alias("rows"),
                         *[F.count_if(usable_rule(s)).alias(name) for name, s in MODELS.items()])
     per = counts.select("rows", F.explode(F.array(*[
@@ -347,28 +347,23 @@ def build_yield_report(spark, root, store=None):
         return predictions_from(fit_model(annual.where(F.lit(False)), spec))
     fit = fit_model(annual, spec)
     coefs = fit.coefficients().select(*COEF_COLUMNS)
-    write_table(coefs, path_join(store, "report_coefficients"))
-    write_table(fit.fit_stats().select(*FIT_COLUMNS), path_join(store, "report_fit"))
-    write_table(impacts_from(spark.read.parquet(path_join(store, "report_coefficients"))),
-                path_join(store, "report_impacts"))
-    write_table(predictions_from(fit), path_join(store, "report_predictions"))
-    pred = spark.read.parquet(path_join(store, "report_predictions"))
-    write_table(error_by_label(pred), path_join(store, "report_error_by_label"))
+    coefs = spark.read.parquet(write_table(coefs, path_join(store, "july_standardized_coefficients")))
+    write_table(fit.fit_stats().select(*FIT_COLUMNS), path_join(store, "july_standardized_fit"))
+    write_table(impacts_from(coefs), path_join(store, "july_standardized_impacts"))
+    pred = spark.read.parquet(write_table(predictions_from(fit), path_join(store, "july_standardized_predictions")))
+    write_table(error_by_label(pred), path_join(store, "prediction_error_by_label"))
     return pred
 
 
-def _poisson_one(u, max_k=12):
-    """Inverse CDF of a Poisson(1) draw from a uniform column ``u``."""
-    import math
-    expr = F.lit(max_k)
-    cdf, term = 0.0, math.exp(-1.0)
-    bounds = []
-    for k in range(max_k):
-        cdf += term
-        bounds.append((k, cdf))
-        term /= (k + 1)
-    for k, c in reversed(bounds):
-        expr = F.when(u < F.lit(c), F.lit(k)).otherwise(expr)
+def _poisson_one(u):
+    """Inverse CDF of a Poisson(1) draw from a uniform column ``u``, to the last step a double can tell."""
+    bounds, term = [math.exp(-1.0)], math.exp(-1.0)
+    while bounds[-1] + term / len(bounds) > bounds[-1]:
+        term /= len(bounds)
+        bounds.append(bounds[-1] + term)
+    expr = F.lit(len(bounds))
+    for k, bound in reversed(list(enumerate(bounds))):
+        expr = F.when(u < F.lit(bound), F.lit(k)).otherwise(expr)
     return expr
 
 
@@ -399,7 +394,7 @@ def bootstrap_error_by_label(pred, replicates=config.BOOTSTRAP_REPLICATES, seed=
 
 def bootstrap_error_interval(spark, root):
     """Error bars of the mean prediction error per chart label, drawn by resampling."""
-    return bootstrap_error_by_label(july_standardized_predictions(spark, root, job="bootstrap_error_interval"))
+    return bootstrap_error_by_label(july_standardized_predictions(spark, root))
 
 
 def yield_anomalies(annual, trends):
@@ -409,7 +404,7 @@ def yield_anomalies(annual, trends):
     years), are left out.  ``trends`` has one row per county, so it is
     broadcast after a size check.
     """
-    t = broadcast_if_small(trends.where(F.col("slope").isNotNull()).select("state", "county", "slope", "intercept"))
+    t = trends.where(F.col("slope").isNotNull()).select("state", "county", "slope", "intercept")
     rows = annual.where(F.col("Yield").isNotNull()).join(t, ["state", "county"])
     expected = F.col("intercept") + F.col("slope") * F.col("Year")
     return rows.select(
@@ -421,7 +416,7 @@ def yield_anomaly_by_site_year(spark, root):
     """Detrended yield per site and year: the yield minus its county's trend, with the July features."""
     from .inputs import county_yield_trends
     trends = county_yield_trends(parse_yield_replies(read_table(spark, root, "yield_replies")))
-    return yield_anomalies(_annual(spark, root, job="yield_anomaly_by_site_year"), trends)
+    return yield_anomalies(_annual(spark, root), trends)
 
 
 def anomaly_model_coefficients(spark, root):
@@ -433,7 +428,7 @@ def anomaly_model_coefficients(spark, root):
     """
     from .inputs import county_yield_trends
     trends = county_yield_trends(parse_yield_replies(read_table(spark, root, "yield_replies")))
-    rows = complete_cases(yield_anomalies(_annual(spark, root, job="anomaly_model_coefficients"), trends), JULY3)
+    rows = complete_cases(yield_anomalies(_annual(spark, root), trends), JULY3)
     rows = standardize(rows, list(JULY3), prefix="z_").withColumns({c: F.col("z_" + c) for c in JULY3})
     fit = ols_fit(rows, "anomaly", JULY3, min_rows=config.MIN_ROWS_REPORT)
     return fit.coefficients().select(*COEF_COLUMNS)

@@ -4,10 +4,9 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.columns import in_span, location_key, utc_date
-from ..operators.joins import broadcast_if_small
 from ..schemas import PIXEL_TABLES
 from ..session import path_join, store_root
-from ..sources.sinks import write_table
+from ..sources.versions import write_table
 from ..sources.tables import read_sites, read_table
 
 SENSORS = ("optical", "radar", "weather")
@@ -44,7 +43,7 @@ def source_coverage(spark, root, store=None):
     """
     from . import daily as daily_plan
     store = store or store_root(spark, root)
-    scenes = daily_plan.stored_scene_means(spark, root, store, job="source_coverage")
+    scenes = daily_plan.stored_scene_means(spark, root, store)
     cov = coverage_from_scenes(spark, root, scenes)
     write_table(cov.where(~F.col("passes_gate")), path_join(store, "gate_failures"))
     return cov
@@ -63,8 +62,8 @@ def pixel_quality(spark, root, store=None, start=config.SPAN_START, end=config.S
     ``quarantine_<table>``.
     """
     store = store or store_root(spark, root)
-    catalog = broadcast_if_small(read_table(spark, root, "scene_catalog").select(
-        "scene_id", F.lit(True).alias("_known")))
+    catalog = read_table(spark, root, "scene_catalog").select(
+        "scene_id", F.lit(True).alias("_known"))
     frames = []
     for sensor in SENSORS:
         name, bands = PIXEL_TABLES[sensor]
@@ -102,9 +101,9 @@ def pixel_quality(spark, root, store=None, start=config.SPAN_START, end=config.S
 
 def pixel_scene_date_check(spark, root):
     """Scenes whose pixels carry another date than the catalog, or belong to another sensor."""
-    catalog = broadcast_if_small(read_table(spark, root, "scene_catalog").select(
+    catalog = read_table(spark, root, "scene_catalog").select(
         "scene_id", utc_date(F.col("acquired_at")).alias("catalog_date"),
-        F.col("sensor").alias("_cat_sensor")))
+        F.col("sensor").alias("_cat_sensor"))
     frames = []
     for sensor in SENSORS:
         name, _ = PIXEL_TABLES[sensor]

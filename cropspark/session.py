@@ -1,5 +1,6 @@
 """Session helpers: a well-configured local session, the store and checkpoint roots."""
 
+import hashlib
 import os
 import tempfile
 
@@ -46,13 +47,14 @@ def store_root(spark, input_root=None):
 
     ``spark.cropspark.store`` when set, else a ``cropspark`` folder in the
     session's warehouse directory.  Tables built from different input folders
-    are kept apart by the input folder's name.
+    are kept apart by a hash of the input folder's full path.
     """
     base = spark.conf.get(STORE_CONF, None)
     if not base:
         base = _join(spark.conf.get("spark.sql.warehouse.dir"), "cropspark")
     if input_root:
-        base = _join(base, os.path.basename(input_root.rstrip("/")) or "root")
+        full = input_root.rstrip("/")
+        base = _join(base, f"{os.path.basename(full)}-{hashlib.sha256(full.encode()).hexdigest()[:12]}")
     return base
 
 
@@ -69,6 +71,8 @@ def checkpoint_root(spark):
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="cropspark-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -1,30 +1,22 @@
-"""Writers: stored tables, CSV reports and JSON records."""
+"""Writers of CSV reports and JSON records."""
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType
 
 from ..functions.columns import finite_or_null
-
-
-def write_table(df, path, mode="overwrite"):
-    """Store ``df`` as a Parquet table at ``path``, replacing the previous version."""
-    df.write.mode(mode).parquet(path)
-    return path
-
-
-def read_stored(spark, path):
-    return spark.read.parquet(path)
+from .versions import new_version
 
 
 def write_csv(df, path, order=None):
-    """CSV with a header; nulls are written as empty fields.
+    """A new version of a CSV export with a header, whose folder is returned; nulls are empty fields.
 
     ``order`` sorts the rows (a distributed range-partitioned sort), so the
     part files read in order, for example by site and then year.
     """
     if order:
         df = df.orderBy(*order)
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    path = new_version(path)
+    df.write.option("header", True).option("nullValue", "").csv(path)
     return path
 
 
@@ -49,6 +41,10 @@ def finite_or_null_all(df):
 
 
 def write_json_records(df, path):
-    """One JSON object per row; missing and non-finite values are written as explicit nulls."""
-    finite_or_null_all(df).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    """One JSON object per row; missing and non-finite values are written as explicit nulls.
+
+    Writes a new version of the export and returns its folder.
+    """
+    path = new_version(path)
+    finite_or_null_all(df).write.option("ignoreNullFields", False).json(path)
     return path

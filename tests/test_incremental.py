@@ -16,3 +16,9 @@ def test_resume_after_stop_matches_full_run(spark, small_root):
     n = got.count()
     again = resume_annual_summary(spark, small_root, store=store, batches=3)
     assert again.count() == n
+
+
+def test_another_number_of_batches_starts_afresh(spark, small_root):
+    store = tempfile.mkdtemp(prefix="cropspark-resume-")
+    first = resume_annual_summary(spark, small_root, store=store, batches=2).count()
+    assert resume_annual_summary(spark, small_root, store=store, batches=4).count() == first

@@ -83,3 +83,15 @@ def test_upsert_annual_summary_matches_batch(spark, small_root, split_root):
     store = tempfile.mkdtemp(prefix="cropspark-stream-store-")
     got = jobs.upsert_annual_summary(spark, folder, store=store, max_files_per_trigger=1)
     frames_equal(got, annual_summary(spark, small_root).toPandas(), ["site_id", "Year"])
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_root):
+    folder = tempfile.mkdtemp(prefix="cropspark-parts-")
+    table = pq.read_table(f"{small_root}/yield_replies.parquet")
+    os.mkdir(f"{folder}/yield_replies.parquet")
+    for part in range(3):
+        rows = table.slice(part * table.num_rows // 3, (part + 1) * table.num_rows // 3 - part * table.num_rows // 3)
+        pq.write_table(rows, f"{folder}/yield_replies.parquet/part-{part}.parquet")
+    store = tempfile.mkdtemp(prefix="cropspark-stream-store-")
+    got = jobs.stream_yield_replies(spark, folder, store=store)
+    frames_equal(got, _batch_yields(spark, small_root), ["state", "county", "year"])
