@@ -38,7 +38,8 @@ def write_archive(pages, folder, date="1970-01-01T00:00:00Z", least_bytes=0):
     rows = (pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20").alias("url"),
                          F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
             .withColumn("address", F.sha2("payload", 256)))
-    (rows.groupBy("address").agg(F.min("page_id").alias("first_id"), F.first("payload").alias("payload"))
+    order = F.coalesce(F.col("page_id").cast("long"), F.lit(2**63 - 1))
+    (rows.groupBy("address").agg(F.min("page_id").alias("first_id"), F.min_by("payload", order).alias("payload"))
      .write.option("compression", "zstd").parquet(path_join(folder, "payloads")))
     firsts = pages.sparkSession.read.parquet(path_join(folder, "payloads")).select("address", "first_id")
     described = rows.select("page_id", "url", "address", F.length("payload").alias("size"),
