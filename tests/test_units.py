@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -192,10 +193,10 @@ def test_sinks_round_trip(spark, tmp_path):
     from cropspark.sources.sinks import write_csv, write_json_records
     df = spark.createDataFrame([(2, 1.5, None), (1, float("nan"), "x"), (3, float("inf"), "")],
                                "k long, v double, s string")
-    write_json_records(df, str(tmp_path / "j"))
-    lines = sorted(line for p in (tmp_path / "j").glob("part-*") for line in p.read_text().splitlines())
+    written = pathlib.Path(write_json_records(df, str(tmp_path / "j")))
+    lines = sorted(line for p in written.glob("part-*") for line in p.read_text().splitlines())
     assert lines[0] == '{"k":1,"v":null,"s":"x"}' and lines[1] == '{"k":2,"v":1.5,"s":null}'
-    write_csv(df, str(tmp_path / "c"), order=("k",))
-    text = "".join(p.read_text() for p in sorted((tmp_path / "c").glob("part-*")))
+    table = write_csv(df, str(tmp_path / "c"), order=("k",))
+    text = "".join(p.read_text() for p in sorted(pathlib.Path(table).glob("part-*")))
     rows = [r for r in text.splitlines() if r != "k,v,s"]
     assert rows[0].startswith("1,") and rows[1] == "2,1.5,"
