@@ -14,7 +14,7 @@ def build_session(master="local[*]", shuffle_partitions=8, app_name="cropspark",
 
     UTC session time, adaptive execution with skew-join splitting and
     partition coalescing, Arrow for pandas exchange, the RocksDB state store
-    for streaming (de-duplication state grows with the data) and no web UI.
+    for streaming and no web UI.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -62,8 +62,7 @@ def checkpoint_root(spark):
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     When the session names none, as in a local test session, a fresh folder
-    is made and registered so that ``DataFrame.checkpoint`` and streaming
-    checkpoints have a home.
+    is made and registered so that ``DataFrame.checkpoint`` has a home.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()

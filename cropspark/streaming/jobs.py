@@ -1,12 +1,10 @@
 """Streaming jobs: scene means, the filled daily series, yields and the annual summary.
 
-Stateful streaming operators do the incremental work: de-duplication of
-raw pixel rows (state keeps every distinct row, so a repeat arriving long
-after the original is still recognised) and grouped aggregation in update
-mode (only changed keys are emitted).  ``foreachBatch`` merges the changed
-keys into bucket-partitioned tables, rewriting only the touched buckets, and
-recomputes the series of the sites a batch touched.  Checkpoints live under the cluster's checkpoint directory, so a
-restarted job neither loses nor repeats input.
+Pixel streams keep no state.  Each micro-batch adds its rows inside site boxes to an
+archive, and the scenes that it touches are computed again from all their archived rows, so
+late and repeated rows give the batch result.  Then the series of the touched sites are
+computed again.  The offsets of a stream lie beside the tables that it keeps, so a restarted
+job neither loses nor repeats input.
 """
 
 from pyspark.sql import functions as F
@@ -17,23 +15,20 @@ from ..plans import daily as daily_plan
 from ..schemas import ANNUAL_SUMMARY_COLUMNS
 from ..session import path_join, store_root
 from ..sources.tables import read_sites
+from ..sources.versions import write_table
 from ..sources.yields import KEY as YIELD_KEY
 from ..sources.yields import parse_reply
 from .sources import table_stream
-from .store import BucketedTable, stream_checkpoint
+from .store import KeyedTable, PixelArchive
 
 SCENE_KEYS = ("site_id", "sensor", "scene_id", "date")
 
 
-def scene_mean_stream(spark, folder, regions, max_files_per_trigger=None):
-    """Streaming wide scene means from the three pixel tables as their files arrive."""
+def pixel_stream(spark, folder, cells, max_files_per_trigger=None):
+    """Rows of the three pixel tables inside any site box, as their files arrive."""
     streams = [table_stream(spark, folder, t, max_files_per_trigger)
                for t in ("optical_pixels", "radar_pixels", "weather_pixels")]
-    obs = zonal.normalize_pixels(*streams).select(*zonal.OBS_COLUMNS)
-    cells = region_cells(regions)
-    kept = points_in_any_region(obs, cells).dropDuplicates(list(zonal.OBS_COLUMNS))
-    assigned = points_in_regions(kept, regions, cells=cells).select("site_id", *zonal.OBS_COLUMNS)
-    return zonal.scene_means_wide(assigned)
+    return points_in_any_region(zonal.normalize_pixels(*streams).select(*zonal.OBS_COLUMNS), cells)
 
 
 def latest_reply_stream(spark, folder, max_files_per_trigger=None):
@@ -51,34 +46,31 @@ def _run(stream_df, handler, checkpoint):
     q.awaitTermination()
 
 
-def _materialize(df):
-    """Cut a micro-batch's lineage with a reliable checkpoint so it is computed once."""
-    return df.checkpoint(eager=True)
-
-
 class StreamingTables:
     """The stored tables one streaming job maintains under ``base``."""
 
     def __init__(self, spark, base):
         self.spark = spark
         self.base = base
-        self.scenes = BucketedTable(spark, path_join(base, "scene_means"), "site_id")
-        self.daily = BucketedTable(spark, path_join(base, "daily_series"), "site_id")
-        self.replies = BucketedTable(spark, path_join(base, "latest_replies"), "county")
-        self.annual = BucketedTable(spark, path_join(base, "annual_summary"), "site_id")
+        self.pixels = PixelArchive(spark, path_join(base, "pixels"))
+        self.scenes = KeyedTable(spark, path_join(base, "scene_means"), SCENE_KEYS)
+        self.daily = KeyedTable(spark, path_join(base, "daily_series"), ["site_id"])
+        self.replies = KeyedTable(spark, path_join(base, "latest_replies"), YIELD_KEY)
+        self.annual = KeyedTable(spark, path_join(base, "annual_summary"), ["site_id"])
+
+    def offsets(self, stream):
+        return path_join(self.base, "offsets", stream)
 
     def refresh_daily(self, sites):
         """Recompute the filled series of ``sites`` from the current scene means."""
-        scenes = self.scenes.current()
-        fresh = daily_plan.daily_from_scenes(scenes.join(sites, "site_id", "left_semi"))
-        self.daily.replace_groups(fresh, ["site_id"], sites)
+        self.daily.replace(daily_plan.daily_from_scenes(self.scenes.current(sites)), sites)
 
     def refresh_annual(self, sites, info):
         """Recompute the annual rows of ``sites`` from the current daily series and yields."""
-        daily = self.daily.current()
+        daily = self.daily.current(sites)
         if daily is None:
             return
-        feats = features.annual_features(daily.join(sites, "site_id", "left_semi"))
+        feats = features.annual_features(daily)
         replies = self.replies.current()
         rows = feats.join(info, "site_id", "left")
         if replies is not None:
@@ -87,43 +79,39 @@ class StreamingTables:
             rows = rows.join(yields, ["state", "county", "Year"], "left")
         else:
             rows = rows.withColumn("Yield", F.lit(None).cast("double"))
-        self.annual.replace_groups(rows.select(*ANNUAL_SUMMARY_COLUMNS), ["site_id"], sites)
+        self.annual.replace(rows.select(*ANNUAL_SUMMARY_COLUMNS), sites)
 
 
-def _scene_handler(tables, after=None):
-    def handle(batch, batch_id):
-        updates = _materialize(batch)
-        if updates.isEmpty():
-            return
-        tables.scenes.merge(updates, list(SCENE_KEYS))
-        if after is not None:
-            after(updates.select("site_id").distinct())
-    return handle
+def run_scene_stream(spark, folder, tables, after=None, max_files_per_trigger=None):
+    """Bring the scene means up to date; ``after`` gets the sites of each micro-batch."""
+    regions = site_regions(read_sites(spark, folder))
+    cells = region_cells(regions)
 
+    def handle(batch, batch_id):
+        pixels = tables.pixels.scenes_of(tables.pixels.add(batch), batch.schema)
+        assigned = points_in_regions(pixels, regions, cells=cells).select("site_id", *zonal.OBS_COLUMNS)
+        settled = tables.scenes.replace(zonal.scene_means_wide(assigned))
+        if after is not None and not settled.isEmpty():
+            after(settled.select("site_id").distinct())
 
-def run_scene_stream(spark, folder, tables, job, after=None, max_files_per_trigger=None):
-    regions = site_regions(read_sites(spark, folder))
-    stream = scene_mean_stream(spark, folder, regions, max_files_per_trigger)
-    _run(stream, _scene_handler(tables, after), stream_checkpoint(spark, job + "-scenes", tables.base))
+    _run(pixel_stream(spark, folder, cells, max_files_per_trigger), handle, tables.offsets("pixels"))
 
 
-def run_reply_stream(spark, folder, tables, job, after=None, max_files_per_trigger=None):
+def run_reply_stream(spark, folder, tables, after=None, max_files_per_trigger=None):
+    """Bring the latest replies up to date; ``after`` gets the counties of each micro-batch."""
     def handle(batch, batch_id):
-        updates = _materialize(parse_reply(batch))
-        if updates.isEmpty():
-            return
-        tables.replies.merge(updates, list(YIELD_KEY))
-        if after is not None:
-            after(updates.select("state", "county").distinct())
-    stream = latest_reply_stream(spark, folder, max_files_per_trigger)
-    _run(stream, handle, stream_checkpoint(spark, job + "-replies", tables.base))
+        settled = tables.replies.replace(parse_reply(batch))
+        if after is not None and not settled.isEmpty():
+            after(settled.select("state", "county").distinct())
+
+    _run(latest_reply_stream(spark, folder, max_files_per_trigger), handle, tables.offsets("replies"))
 
 
 def stream_zonal_scene_means(spark, root, store=None, max_files_per_trigger=None):
     """Per-scene band means per site, maintained while pixel files stream in."""
     base = path_join(store or store_root(spark, root), "stream_zonal_scene_means")
     tables = StreamingTables(spark, base)
-    run_scene_stream(spark, root, tables, "zonal", max_files_per_trigger=max_files_per_trigger)
+    run_scene_stream(spark, root, tables, max_files_per_trigger=max_files_per_trigger)
     wide = tables.scenes.current()
     if wide is None:
         wide = zonal.scene_means_wide(zonal.assigned_pixels(
@@ -135,7 +123,7 @@ def stream_daily_series(spark, root, store=None, max_files_per_trigger=None):
     """The filled daily series, maintained while pixel files stream in; late rows refill their site."""
     base = path_join(store or store_root(spark, root), "stream_daily_series")
     tables = StreamingTables(spark, base)
-    run_scene_stream(spark, root, tables, "daily", after=tables.refresh_daily,
+    run_scene_stream(spark, root, tables, after=tables.refresh_daily,
                      max_files_per_trigger=max_files_per_trigger)
     out = tables.daily.current()
     if out is None:
@@ -148,7 +136,7 @@ def stream_yield_replies(spark, root, store=None, max_files_per_trigger=None):
     """County yields kept current as reply files stream in; the latest fetch of each key wins."""
     base = path_join(store or store_root(spark, root), "stream_yield_replies")
     tables = StreamingTables(spark, base)
-    run_reply_stream(spark, root, tables, "yields", max_files_per_trigger=max_files_per_trigger)
+    run_reply_stream(spark, root, tables, max_files_per_trigger=max_files_per_trigger)
     cur = tables.replies.current()
     if cur is None:
         return spark.createDataFrame([], "state string, county string, year int, Yield double")
@@ -166,9 +154,7 @@ def upsert_annual_summary(spark, root, store=None, max_files_per_trigger=None):
     from ..plans.annual import site_info
     base = path_join(store or store_root(spark, root), "upsert_annual_summary")
     tables = StreamingTables(spark, base)
-    info_path = path_join(base, "site_info")
-    site_info(spark, root).write.mode("overwrite").parquet(info_path)
-    info = spark.read.parquet(info_path)
+    info = spark.read.parquet(write_table(site_info(spark, root), path_join(base, "site_info")))
 
     def after_replies(counties):
         sites = info.join(counties, ["state", "county"], "left_semi").select("site_id")
@@ -178,9 +164,9 @@ def upsert_annual_summary(spark, root, store=None, max_files_per_trigger=None):
         tables.refresh_daily(sites)
         tables.refresh_annual(sites, info)
 
-    run_reply_stream(spark, root, tables, "upsert", after=after_replies,
+    run_reply_stream(spark, root, tables, after=after_replies,
                      max_files_per_trigger=max_files_per_trigger)
-    run_scene_stream(spark, root, tables, "upsert", after=after_scenes,
+    run_scene_stream(spark, root, tables, after=after_scenes,
                      max_files_per_trigger=max_files_per_trigger)
     out = tables.annual.current()
     if out is None:

@@ -1,76 +1,86 @@
-"""Keyed tables merged from micro-batches, rewriting only the buckets a batch touches.
-
-A table is stored partitioned by ``_bucket``, a hash of one key column
-modulo a fixed number of buckets.  A merge reads the touched buckets,
-replaces rows by key, cuts the lineage with a reliable checkpoint and writes
-those buckets back with dynamic partition overwrite; untouched buckets are
-left as they are.  Merges replace rows from recomputed values, so replaying
-a micro-batch after a stop gives the same table.
+"""Keyed tables that micro-batches keep current without rewriting what is stored.
+
+An update adds its rows in a folder of their own and then, in a second write, lists the
+keys that it settles.  A key's current rows are those of the last update that lists it.  A
+stop between the two writes therefore changes nothing, a rerun adds the same rows under a
+new name, and a key that is listed without rows has left the table.
 """
 
-import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from ..session import checkpoint_root, path_join
-
-BUCKETS = 64
+from ..session import path_join
 
 
-class BucketedTable:
-    def __init__(self, spark, path, bucket_key, buckets=BUCKETS):
+class KeyedTable:
+    def __init__(self, spark, path, keys):
         self.spark = spark
         self.path = path
-        self.bucket_key = bucket_key
-        self.buckets = buckets
+        self.keys = list(keys)
 
-    def _bucket(self, df):
-        return df.withColumn("_bucket", F.pmod(F.xxhash64(self.bucket_key), F.lit(self.buckets)).cast("int"))
-
-    def _stored(self):
+    def _read(self, part, update="*"):
         try:
-            return self.spark.read.parquet(self.path)
+            return self.spark.read.parquet(path_join(self.path, part, update))
         except AnalysisException:
             return None
 
-    def current(self):
-        """The stored rows (without the bucket column), or None before the first merge."""
-        cur = self._stored()
-        return None if cur is None else cur.drop("_bucket")
-
-    def _write(self, cur, keep, new_rows, touched):
-        if cur is not None:
-            old = cur.join(touched, "_bucket", "left_semi")
-            kept = keep(old.drop("_bucket"))
-            new_rows = kept.unionByName(new_rows.select(*kept.columns))
-        out = self._bucket(new_rows).checkpoint(eager=True)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(self.path))
-
-    def merge(self, updates, keys):
-        """Replace rows by ``keys`` with ``updates``; only the buckets of ``updates`` are rewritten."""
-        cur = self._stored()
-        touched = self._bucket(updates).select("_bucket").distinct()
-        drop = updates.select(*keys).distinct()
-        self._write(cur, lambda old: old.join(drop, list(keys), "left_anti"), updates, touched)
-
-    def replace_groups(self, rows, group_keys, affected):
-        """Drop every row whose ``group_keys`` appear in ``affected``, then add ``rows``.
-
-        ``group_keys`` must contain the bucket key, so a group lives in one bucket.
+    def current(self, only=None):
+        """The current rows, or None before the first update; ``only`` holds the keys wanted."""
+        settled, rows = self._read("settled"), self._read("rows")
+        if settled is None:
+            return None
+        if only is not None:
+            settled, rows = (df.join(only, only.columns, "left_semi") for df in (settled, rows))
+        latest = settled.groupBy(*self.keys).agg(F.max("_update").alias("_update"))
+        return rows.join(latest, [*self.keys, "_update"]).drop("_update")
+
+    def replace(self, rows, affected=None):
+        """Make ``rows`` the rows of the keys in ``affected``, by default the keys of ``rows``.
+
+        Returns the keys settled.
         """
-        cur = self._stored()
-        touched = self._bucket(affected.select(*group_keys)).select("_bucket").distinct()
-        drop = affected.select(*group_keys).distinct()
-        self._write(cur, lambda old: old.join(drop, list(group_keys), "left_anti"), rows, touched)
+        settled = self._read("settled")
+        last = None if settled is None else settled.agg(F.max("_update")).first()[0]
+        number = int(last.split("-")[0]) + 1 if last else 0
+        update = f"{number:012d}-{uuid.uuid4().hex}"
+        rows.withColumn("_update", F.lit(update)).write.parquet(path_join(self.path, "rows", update))
+        keys = self._read("rows", update) if affected is None else affected
+        self._settle(keys.select(*self.keys).distinct(), update)
+        return self._read("settled", update).drop("_update")
+
+    def _settle(self, keys, update):
+        keys.withColumn("_update", F.lit(update)).write.parquet(path_join(self.path, "settled", update))
 
 
-def stream_checkpoint(spark, job, store_path):
-    """Streaming checkpoint folder of a job, under the cluster's checkpoint directory.
+class PixelArchive:
+    """Pixel rows as they arrived, partitioned by arrival and month.
 
-    It is tied to the job's store path, so a table and the offsets that
-    produced it always travel together.
+    Rows may be added more than once; readers remove repeats.
     """
-    digest = hashlib.sha1(f"{job}|{store_path}".encode()).hexdigest()[:16]
-    return path_join(checkpoint_root(spark), "cropspark-streams", f"{job}-{digest}")
+
+    def __init__(self, spark, path):
+        self.spark = spark
+        self.path = path
+
+    def add(self, pixels):
+        """Store ``pixels`` and return the name of their arrival."""
+        arrival = f"arrival-{uuid.uuid4().hex}"
+        (pixels.withColumns({"arrival": F.lit(arrival), "month": F.year("date") * 100 + F.month("date")})
+         .write.mode("append").partitionBy("arrival", "month").parquet(self.path))
+        return arrival
+
+    def scenes_of(self, arrival, schema):
+        """All distinct rows of every scene that has a row in ``arrival``.
+
+        Only the months of that arrival are read.
+        """
+        schema = StructType([*schema.fields, StructField("arrival", StringType()), StructField("month", IntegerType())])
+        stored = self.spark.read.schema(schema).parquet(self.path)
+        scene = ["month", "sensor", "scene_id", "date"]
+        touched = stored.where(F.col("arrival") == arrival).select(*scene).distinct()
+        months = [row["month"] for row in touched.select("month").distinct().collect()]
+        rows = stored.where(F.col("month").isin(months)).join(touched, scene, "left_semi")
+        return rows.drop("arrival", "month").distinct()

@@ -9,6 +9,7 @@ import pytest
 
 from cropspark.plans import daily
 from cropspark.streaming import jobs
+from cropspark.streaming.store import KeyedTable
 
 from .compare import frames_equal
 
@@ -95,3 +96,30 @@ def test_streams_read_tables_stored_as_folders(spark, small_root):
     store = tempfile.mkdtemp(prefix="cropspark-stream-store-")
     got = jobs.stream_yield_replies(spark, folder, store=store)
     frames_equal(got, _batch_yields(spark, small_root), ["state", "county", "year"])
+
+
+def test_stopped_update_changes_nothing_and_keys_can_leave(spark, monkeypatch):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="cropspark-keyed-") + "/table", ["site"])
+
+    def rows(*values):
+        return spark.createDataFrame(values, "site int, value int")
+
+    def current():
+        return sorted(tuple(r) for r in table.current().select("site", "value").collect())
+
+    table.replace(rows((1, 10), (1, 11), (2, 20)))
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(table, "_settle", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt()))
+        table.replace(rows((1, 12)))
+    assert current() == [(1, 10), (1, 11), (2, 20)]
+    table.replace(rows((1, 12)))
+    assert current() == [(1, 12), (2, 20)]
+    table.replace(rows((3, 30)), affected=rows((2, 0), (3, 0)))
+    assert current() == [(1, 12), (3, 30)]
+
+
+def test_pixel_streams_keep_no_state(spark, small_root):
+    store = tempfile.mkdtemp(prefix="cropspark-stream-store-")
+    jobs.stream_zonal_scene_means(spark, small_root, store=store)
+    offsets = f"{store}/stream_zonal_scene_means/offsets/pixels"
+    assert os.path.isdir(offsets) and not os.path.exists(f"{offsets}/state")
