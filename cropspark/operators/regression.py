@@ -71,7 +71,10 @@ def moments(df, y, xs, by=()):
 
 
 def _solve_row(r, k):
-    """Coefficients, diag((X'X)^-1) and condition number from one moment row; None when singular."""
+    """Coefficients, diag((X'X)^-1), condition number, feature means and the slopes' part of (X'X)^-1.
+
+    None when singular.
+    """
     n = int(r["n"])
     vals = [r[f"m_{i}"] for i in range(k)] + [r[f"cy_{i}"] for i in range(k)]
     vals += [r[f"c_{i}_{j}"] for i in range(k) for j in range(i, k)]
@@ -102,7 +105,7 @@ def _solve_row(r, k):
     xtx[1:, 1:] = n * (cov + np.outer(mean, mean))
     ev = np.linalg.eigvalsh(xtx)
     cond = float(math.sqrt(ev.max() / ev.min())) if ev.min() > 0 else None
-    return [b0, *beta.tolist()], [diag0, *diag_slopes.tolist()], cond
+    return [b0, *beta.tolist()], [diag0, *diag_slopes.tolist()], cond, mean.tolist(), (inv_cov / n).ravel().tolist()
 
 
 def solve(mom, k, group_fields):
@@ -111,7 +114,9 @@ def solve(mom, k, group_fields):
                          StructField("n", LongType()), StructField("sst", DoubleType()),
                          StructField("coef", ArrayType(DoubleType())),
                          StructField("inv_diag", ArrayType(DoubleType())),
-                         StructField("cond_no", DoubleType()), StructField("singular", BooleanType())])
+                         StructField("cond_no", DoubleType()), StructField("center", ArrayType(DoubleType())),
+                         StructField("inv_slopes", ArrayType(DoubleType())), StructField("t_975", DoubleType()),
+                         StructField("singular", BooleanType())])
     names = [f.name for f in group_fields]
     ship_package(mom.sparkSession)
 
@@ -125,9 +130,10 @@ def solve(mom, k, group_fields):
                 sst = None if vy is None else float(vy) * int(rec["n"])
                 base = [rec[c] for c in names] + [int(rec["n"]), sst]
                 if res is None:
-                    out.append(base + [None, None, None, True])
+                    out.append(base + [None] * 6 + [True])
                 else:
-                    out.append(base + [res[0], res[1], res[2], False])
+                    spare = int(rec["n"]) - k - 1
+                    out.append(base + [*res, dist.t_quantile(0.975, spare) if spare > 0 else None, False])
             yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
     return mom.mapInPandas(run, schema)
@@ -158,6 +164,24 @@ class OlsFit:
         j = j.withColumn("predicted", pred).withColumn("resid", F.col(self.y) - F.col("predicted"))
         return j.drop("_coef", *([_G] if not self.by else []))
 
+    def forecast(self, rows):
+        """``rows`` of fitted groups with ``predicted`` and the 95% interval ``low`` to ``high`` of a new value.
+
+        Without residual degrees of freedom the interval is null.
+        """
+        rows, keys = _keyed(rows, self.by)
+        model = self._summary(durbin_watson=False)[0].where(~F.col("singular")).select(
+            *keys, *[F.col(c).alias(f"_{c}") for c in ("n", "sse", "coef", "center", "inv_slopes", "t_975")])
+        k = len(self.xs)
+        off = [F.col(x) - F.col("_center")[i] for i, x in enumerate(self.xs)]
+        predicted = sum((F.col("_coef")[i + 1] * F.col(x) for i, x in enumerate(self.xs)), F.col("_coef")[0])
+        leverage = sum((off[i] * off[j] * F.col("_inv_slopes")[i * k + j] for i in range(k) for j in range(k)), 1 / F.col("_n"))
+        variance = F.when(F.col("_t_975").isNotNull(), F.col("_sse") / (F.col("_n") - k - 1))
+        half = F.col("_t_975") * F.sqrt(variance * (1 + leverage))
+        return rows.join(_small_side(model, self.by), keys).select(
+            *[c for c in rows.columns if c != _G], predicted.alias("predicted"),
+            (predicted - half).alias("low"), (predicted + half).alias("high"))
+
     def residual_stats(self, durbin_watson=True):
         """Per group: SSE, population skewness and kurtosis of residuals, Durbin-Watson numerator.
 

@@ -116,6 +116,28 @@ def build_monthly_report(spark, root, store=None, **params):
     return report
 
 
+def monthly_departures(report):
+    """Each monthly value beside the mean and deviation of its calendar month at the site.
+
+    A window holds one row for each year of the span.  A deviation below 1e-9 counts as 0
+    and gives no z-score.
+    """
+    metrics = ("NDVI", "RVI", "VH", "Temp_C", "Precip_mm")
+    rows = report.select("site_id", "date", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics])).alias("m")).select(
+        "site_id", "date", "m.*").where(F.col("value").isNotNull())
+    w = Window.partitionBy("site_id", F.month("date"), "metric")
+    sd = F.stddev_samp("value").over(w)
+    known = rows.select("*", F.count(F.lit(1)).over(w).alias("years"), F.avg("value").over(w).alias("normal"),
+                        F.when(sd < 1e-9, 0.0).otherwise(sd).alias("sd"))
+    return known.withColumn("z", F.when(F.col("sd") > 0, (F.col("value") - F.col("normal")) / F.col("sd")))
+
+
+def monthly_anomalies(spark, root, store=None):
+    """How far each month at a site departs from the site's normal for the calendar month."""
+    return monthly_departures(stored_monthly_data(spark, root, store))
+
+
 def build_annual_peaks_report(spark, root, store=None):
     """Legacy yearly report: yield, peaks and the dates of peak NDVI and temperature, stored as CSV."""
     store = store or store_root(spark, root)

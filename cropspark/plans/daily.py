@@ -10,11 +10,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from .. import config
+from ..functions.columns import in_span
 from ..operators import timeseries, zonal
 from ..operators.spatial import site_regions
-from ..schemas import DAILY_BANDS
+from ..schemas import DAILY_BANDS, SENSOR_BANDS
 from ..session import store_root
-from ..sources.tables import input_fingerprint, read_sites
+from ..sources import exports as exp
+from ..sources.tables import input_fingerprint, read_sites, read_table
 from ..sources.versions import published, version_key
 
 DAILY_COLUMNS = ("site_id", "date", *DAILY_BANDS, "RVI")
@@ -97,3 +99,35 @@ def zonal_coverage_weighted_mean(spark, root):
     """Scene band means with edge pixels weighted by the share of their area inside the site box."""
     regions = site_regions(read_sites(spark, root))
     return zonal.coverage_weighted_scene_means(zonal.pixel_observations(spark, root), regions)
+
+
+def compare_daily_values(exports, aligned, start=config.SPAN_START, end=config.SPAN_END):
+    """Agreement of exported statistics with ``aligned`` day means, per site and band of each exported sensor."""
+    latest = exp.latest_valid_exports(exports)
+    sensor_bands = F.create_map(*[F.lit(x) if isinstance(x, str) else F.array(*map(F.lit, x))
+                                  for pair in SENSOR_BANDS.items() for x in pair])
+    wanted = latest.select("site_id", F.explode(sensor_bands[F.col("sensor")]).alias("band"))
+
+    def long(df):
+        return df.select("site_id", "date", F.explode(F.array(*[
+            F.struct(F.lit(b).alias("band"), F.col(b).alias("value")) for b in DAILY_BANDS])).alias("e")).select(
+            "site_id", "date", "e.*").where(F.col("value").isNotNull())
+
+    features = exp.explode_features(latest).where(in_span(F.col("date"), start, end))
+    own = features.select("site_id", "date", *[
+        F.when(F.array_contains(sensor_bands[F.col("sensor")], b), F.col(b)).alias(b) for b in DAILY_BANDS])
+    key = ["site_id", "band", "date"]
+    exported = long(own).groupBy(*key).agg(F.avg("value").alias("exported"))
+    days = exported.join(long(aligned).withColumnRenamed("value", "measured"), key, "full")
+    gap = F.col("exported") - F.col("measured")
+    found = days.groupBy("site_id", "band").agg(
+        F.count(gap).alias("days_both"), F.count_if(F.col("measured").isNull()).alias("days_export_only"),
+        F.count_if(F.col("exported").isNull()).alias("days_pixels_only"),
+        F.avg(gap).alias("bias"), F.sqrt(F.avg(gap * gap)).alias("rmse"))
+    return wanted.join(found, ["site_id", "band"], "left").fillna(0, ["days_both", "days_export_only", "days_pixels_only"])
+
+
+def compare_exports_with_pixels(spark, root, store=None):
+    """Check the imagery service's exported statistics against those computed from pixels."""
+    return compare_daily_values(read_table(spark, root, "site_exports"),
+                                aligned_from_scenes(stored_scene_means(spark, root, store)))

@@ -74,6 +74,15 @@ def yield_by_county_from_rows(spark, root):
     return yields.yield_from_rows(read_table(spark, root, "yield_rows"))
 
 
+def merge_yield_sources(spark, root):
+    """County yields from saved replies, completed from flat survey records where no reply gives one."""
+    replies = yields.parse_yield_replies(read_table(spark, root, "yield_replies")).withColumnRenamed("Yield", "reply_yield")
+    records = yields.yield_from_rows(read_table(spark, root, "yield_rows")).withColumnRenamed("Yield", "record_yield")
+    return replies.join(records, list(yields.KEY), "full").select(
+        *yields.KEY, F.coalesce("reply_yield", "record_yield").alias("Yield"),
+        F.when(F.col("reply_yield").isNotNull(), "reply").otherwise("record").alias("source"), "reply_yield", "record_yield")
+
+
 def flatten_feature_exports(spark, root, store=None):
     """One row per feature of each saved export; unparsable exports are stored aside."""
     store = store or store_root(spark, root)

@@ -113,6 +113,13 @@ FEATURE_EXPORTS = _s(
     ("body", StringType()),
 )
 
+SAVED_REPORTS = _s(
+    ("report_id", LongType()),
+    ("site_id", LongType()),
+    ("saved_at", TimestampType()),
+    ("body", StringType()),
+)
+
 TABLES = {
     "field_sites": FIELD_SITES,
     "county_shapes": COUNTY_SHAPES,
@@ -123,6 +130,8 @@ TABLES = {
     "yield_replies": YIELD_REPLIES,
     "yield_rows": YIELD_ROWS,
     "feature_exports": FEATURE_EXPORTS,
+    "site_exports": FEATURE_EXPORTS,
+    "saved_reports": SAVED_REPORTS,
 }
 
 # Pixel table of each sensor and the raw band columns it carries.

@@ -20,7 +20,11 @@ def parse_exports(exports):
 
 def flatten_features(exports):
     """One row per feature of each export: its id, date and band means."""
-    parsed = parse_exports(exports).where(F.col("_features").isNotNull())
+    return explode_features(parse_exports(exports).where(F.col("_features").isNotNull()))
+
+
+def explode_features(parsed):
+    """One row per feature of exports with parsed ``_features``."""
     f = parsed.select("export_id", "site_id", "sensor", F.explode("_features").alias("f"))
     return f.select(
         "export_id",
@@ -37,6 +41,13 @@ def export_rejects(exports):
     return parse_exports(exports).where(F.col("_features").isNull()).drop("_features", "body")
 
 
+def latest_valid_exports(exports):
+    """Per site and sensor, the latest export whose body parses, with its ``_features``."""
+    latest = F.max_by(F.struct("export_id", "_features"), F.struct("exported_at", "export_id"))
+    return (parse_exports(exports).where(F.col("_features").isNotNull())
+            .groupBy("site_id", "sensor").agg(latest.alias("e")).select("site_id", "sensor", "e.*"))
+
+
 def latest_exports(exports):
     """Per site and sensor, only the latest export (by exported_at, ties: larger export_id)."""
     best = exports.groupBy("site_id", "sensor").agg(
