@@ -6,6 +6,7 @@ row per model or group), never on the data itself.
 """
 
 import math
+from functools import lru_cache
 
 import numpy as np
 
@@ -65,6 +66,7 @@ def t_cdf(t, df):
     return 1.0 - p if t > 0 else p
 
 
+@lru_cache(maxsize=10_000)
 def t_quantile(q, df):
     """Quantile of Student's t (bisection on the CDF)."""
     if df is None or df <= 0:

@@ -11,7 +11,8 @@ left or two right edges cross; checking those points is exact.
 
 import numpy as np
 
-TOUCH_TOL = 1e-9
+#: Rounding error of a computed crossing, as a share of the largest coordinate: 64 units in the last place.
+ROUNDING = 64 * np.finfo("float64").eps
 
 
 def ring_edges(rings):
@@ -40,7 +41,7 @@ def _trapezoids(edges, ya, yb):
     return xa[0:k:2], xb[0:k:2], xa[1:k:2], xb[1:k:2]
 
 
-def _positive(la0, la1, ra0, ra1, lb0, lb1, rb0, rb1):
+def _positive(la0, la1, ra0, ra1, lb0, lb1, rb0, rb1, error):
     def f(t):
         left = np.maximum(la0 + (la1 - la0) * t, lb0 + (lb1 - lb0) * t)
         right = np.minimum(ra0 + (ra1 - ra0) * t, rb0 + (rb1 - rb0) * t)
@@ -53,7 +54,7 @@ def _positive(la0, la1, ra0, ra1, lb0, lb1, rb0, rb1):
             t = np.where(den != 0, (q0 - p0) / den, 0.0)
         t = np.clip(np.nan_to_num(t), 0.0, 1.0)
         best = np.maximum(best, f(t))
-    return bool(np.any(best > TOUCH_TOL))
+    return bool(np.any(best > error))
 
 
 def regions_overlap(rings_a, rings_b):
@@ -67,12 +68,15 @@ def regions_overlap(rings_a, rings_b):
         return False
     ys = np.unique(np.concatenate([ea[:, 1], ea[:, 3], eb[:, 1], eb[:, 3]]))
     ys = ys[(ys >= y_lo) & (ys <= y_hi)]
+    scale = max(np.abs(ea).max(), np.abs(eb).max())
     for ya, yb in zip(ys[:-1], ys[1:]):
         ta, tb = _trapezoids(ea, ya, yb), _trapezoids(eb, ya, yb)
         if ta is None or tb is None or len(ta[0]) == 0 or len(tb[0]) == 0:
             continue
         la0, la1, ra0, ra1 = (v[:, None] for v in ta)
         lb0, lb1, rb0, rb1 = (v[None, :] for v in tb)
-        if _positive(la0, la1, ra0, ra1, lb0, lb1, rb0, rb1):
+        # An error in y moves a crossing by as much times the edge's slope.
+        slope = max(np.abs(t[1] - t[0]).max() for t in (ta[:2], ta[2:], tb[:2], tb[2:])) / (yb - ya)
+        if _positive(la0, la1, ra0, ra1, lb0, lb1, rb0, rb1, ROUNDING * scale * (1 + slope)):
             return True
     return False

@@ -1,9 +1,11 @@
 """Jobs over single input tables: regions, scenes, counties, yields and exports."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.columns import finite_or_null, in_span, utc_date
+from ..functions.geometry import regions_overlap
 from ..operators import spatial, timeseries
 from ..schemas import DAILY_BANDS
 from ..session import path_join, ship_package, store_root
@@ -126,15 +128,8 @@ def overlapping_counties(spark, root):
 
     Candidate pairs come from an equi-join of bounding-box grid cells, each
     pair kept once in the cell of its boxes' overlap corner; the exact test
-    runs per candidate pair in pandas tasks.
+    runs per candidate pair in Arrow batches.
     """
-    import json
-
-    import pandas as pd
-    from pyspark.sql.types import BooleanType, LongType, StructField, StructType
-
-    from ..functions.geometry import regions_overlap
-
     bounds = spatial.county_bounds(read_table(spark, root, "county_shapes"))
     left = bounds.select(F.col("county_id").alias("county_id_a"), "xmin", "ymin", "xmax", "ymax")
     right = bounds.select(F.col("county_id").alias("county_id_b"),
@@ -143,27 +138,18 @@ def overlapping_counties(spark, root):
     pairs = pairs.where((F.col("county_id_a") < F.col("county_id_b"))
                         & (F.col("xmin") < F.col("r_xmax")) & (F.col("r_xmin") < F.col("xmax"))
                         & (F.col("ymin") < F.col("r_ymax")) & (F.col("r_ymin") < F.col("ymax")))
-    shapes = bounds.select("county_id", "county", F.to_json("shape").alias("shape"))
-    pairs = (pairs.select("county_id_a", "county_id_b")
-             .join(shapes.select(F.col("county_id").alias("county_id_a"), F.col("county").alias("county_a"),
-                                 F.col("shape").alias("shape_a")), "county_id_a")
-             .join(shapes.select(F.col("county_id").alias("county_id_b"), F.col("county").alias("county_b"),
-                                 F.col("shape").alias("shape_b")), "county_id_b"))
-    schema = StructType([StructField("county_id_a", LongType()), StructField("county_id_b", LongType()),
-                         StructField("overlap", BooleanType())])
-
+    for side in ("a", "b"):
+        pairs = pairs.join(bounds.select(*[F.col(c).alias(f"{c}_{side}") for c in ("county_id", "county", "shape")]), f"county_id_{side}")
+    names = ["county_id_a", "county_id_b", "county_a", "county_b"]
+    pairs = pairs.select(*names, "shape_a", "shape_b")
     ship_package(spark)
 
     def run(batches):
-        for pdf in batches:
-            flags = [regions_overlap(json.loads(a), json.loads(b)) for a, b in zip(pdf["shape_a"], pdf["shape_b"])]
-            yield pd.DataFrame({"county_id_a": pdf["county_id_a"], "county_id_b": pdf["county_id_b"],
-                                "overlap": flags})
-
-    tested = pairs.select("county_id_a", "county_id_b", "shape_a", "shape_b").mapInPandas(run, schema)
-    names = pairs.select("county_id_a", "county_id_b", "county_a", "county_b")
-    return tested.where("overlap").join(names, ["county_id_a", "county_id_b"]).select(
-        "county_id_a", "county_id_b", "county_a", "county_b")
+        for batch in batches:
+            shapes = zip(batch.column("shape_a").to_pylist(), batch.column("shape_b").to_pylist())
+            yield batch.select(names).filter(pa.array([regions_overlap(a, b) for a, b in shapes], pa.bool_()))
+
+    return pairs.mapInArrow(run, pairs.select(*names).schema)
 
 
 def county_yield_trends(yields):

@@ -30,3 +30,14 @@ def test_overlapping_counties_job(spark, small_root):
     rows = overlapping_counties(spark, small_root).collect()
     assert all(r["county_id_a"] < r["county_id_b"] for r in rows)
     assert len({(r["county_id_a"], r["county_id_b"]) for r in rows}) == len(rows)
+
+
+def test_thin_overlaps_count_and_split_borders_do_not():
+    assert regions_overlap([sq(100, 40, 102, 42)], [sq(102 - 1e-10, 40, 104, 42)])
+    # a nearly level border that one side splits at a rounded point
+    left, right, between = (100.0, 40.0), (101.3, 40.0007), (100.7, 40.0 + 0.0007 * 0.7 / 1.3)
+
+    def region(*points):
+        return [[{"x": x, "y": y} for x, y in (*points, points[0])]]
+
+    assert not regions_overlap(region(left, right, (101.3, 41.0), (100.0, 41.0)), region(left, between, right, (101.3, 39.0), (100.0, 39.0)))
