@@ -1,5 +1,8 @@
 """Validation reports over the input tables."""
 
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
@@ -56,47 +59,33 @@ def _nonfinite(c):
 def pixel_quality(spark, root, store=None, start=config.SPAN_START, end=config.SPAN_END):
     """Row, repeat, span, key, scene and band checks of the three pixel tables.
 
-    One scan per table: rows are first grouped into distinct rows with their
-    number of copies, so repeats, all other checks and the catalog lookup
-    come from one shuffle.  Rows with a missing key are stored aside in
-    ``quarantine_<table>``.
+    Only the count of repeats shuffles rows; all other checks are summed up by scene in one
+    scan, so the catalog joins one row for each scene.  Rows with a missing key are stored
+    aside in ``quarantine_<table>``.
     """
     store = store or store_root(spark, root)
-    catalog = read_table(spark, root, "scene_catalog").select(
-        "scene_id", F.lit(True).alias("_known"))
-    frames = []
+    catalog = read_table(spark, root, "scene_catalog").select("scene_id", F.lit(True).alias("_known"))
+    counts = []
     for sensor in SENSORS:
         name, bands = PIXEL_TABLES[sensor]
         px = read_table(spark, root, name)
-        cols = px.columns
-        bands = tuple(bands) + (("cloud_pct",) if sensor == "optical" else ())
-        missing = (F.col("scene_id").isNull() | F.col("date").isNull() | F.col("lon").isNull()
-                   | F.col("lat").isNull())
+        missing = F.lit(False)
+        for c in ("scene_id", "date", "lon", "lat"):
+            missing = missing | F.col(c).isNull()
         write_table(px.where(missing), path_join(store, f"quarantine_{name}"))
-        grouped = px.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-        grouped = grouped.join(catalog, "scene_id", "left")
-        n = F.col("_n")
-        checks = [
-            ("rows", F.sum(n)),
-            ("repeated", F.sum(n) - F.count(F.lit(1))),
-            ("outside_span", F.sum(F.when(F.col("date").isNull() | ~in_span(F.col("date"), start, end), n)
-                                   .otherwise(0))),
-            ("missing_key", F.sum(F.when(missing, n).otherwise(0))),
-            ("unknown_scene", F.sum(F.when(F.col("_known").isNull(), n).otherwise(0))),
-        ]
-        for b in bands:
-            checks.append((f"null_{b}", F.sum(F.when(F.col(b).isNull(), n).otherwise(0))))
-            checks.append((f"nonfinite_{b}", F.sum(F.when(_nonfinite(F.col(b)), n).otherwise(0))))
-        agg = grouped.agg(*[c.alias(k) for k, c in checks])
-        long = agg.select(F.explode(F.array(*[
-            F.struct(F.lit(k).alias("check"), F.coalesce(F.col(k), F.lit(0)).cast("long").alias("count"))
-            for k, _ in checks])).alias("e"))
-        frames.append(long.select(F.lit(name).alias("table"), F.col("e.check").alias("check"),
-                                  F.col("e.count").alias("count")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        failing = {"outside_span": F.col("date").isNull() | ~in_span(F.col("date"), start, end), "missing_key": missing}
+        for band in (*bands, "cloud_pct") if sensor == "optical" else bands:
+            failing |= {f"null_{band}": F.col(band).isNull(), f"nonfinite_{band}": _nonfinite(F.col(band))}
+        scenes = px.groupBy("scene_id").agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(k) for k, c in failing.items()])
+        scenes = scenes.join(catalog, "scene_id", "left").withColumn("unknown_scene", F.when(F.col("_known").isNull(), F.col("rows")))
+        totals = scenes.agg(*[F.sum(k).alias(k) for k in ("rows", "unknown_scene", *failing)])
+        entries = [F.struct(F.lit(k).alias("check"), F.col(k).alias("count")) for k in totals.columns]
+        entries.append(F.struct(F.lit("repeated").alias("check"), F.col("rows").alias("count")))
+        distinct = px.distinct().agg((-F.count(F.lit(1))).alias("count")).select(F.lit("repeated").alias("check"), "count")
+        both = totals.select(F.inline(F.array(*entries))).unionByName(distinct)
+        counts.append(both.select(F.lit(name).alias("table"), "check", "count"))
+    return reduce(DataFrame.unionByName, counts).groupBy("table", "check").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("count"))
 
 
 def pixel_scene_date_check(spark, root):
