@@ -9,6 +9,8 @@ import pytest
 
 from cropspark import schemas
 from cropspark.functions import distributions
+from cropspark.operators import zonal
+from cropspark.operators.spatial import site_regions
 from cropspark.plans import annual, daily, forecasts, models, studies
 
 COLUMNS = ("site_id bigint, Year int, Location string, Yield double, July_NDVI double, July_RVI double, July_GDD double, "
@@ -145,3 +147,36 @@ def test_exports_are_compared_day_by_day(spark):
         aligned = aligned.selectExpr("*", f"cast(null as double) {band}")
     got = {r["band"]: tuple(r)[2:] for r in daily.compare_daily_values(exports, aligned).collect()}
     assert got == {"NDVI": (1, 1, 1, pytest.approx(0.1), pytest.approx(0.1)), "VV": (0, 0, 0, None, None), "VH": (0, 0, 0, None, None)}
+
+
+def test_trend_and_normality_of_the_fitted_yields(spark, stored):
+    rows, x, y = site_years()
+    stored(rows)
+    coef = fitted(x, y)
+    predicted = coef[0] + x @ coef[1:]
+    slope, intercept = np.polyfit(y, predicted, 1)
+    (trend,) = models.predicted_vs_actual_trend(spark, "unused").collect()
+    assert (trend["n"], trend["slope"], trend["intercept"]) == (len(y), pytest.approx(slope), pytest.approx(intercept))
+    resid = (y - predicted) / (y - predicted).std()
+    skew, kurtosis = (resid ** 3).mean(), (resid ** 4).mean()
+    bera = len(y) / 6 * (skew ** 2 + (kurtosis - 3) ** 2 / 4)
+    (r,) = models.july_standardized_normality(spark, "unused").collect()
+    assert (r["skew"], r["kurtosis"], r["jarque_bera"], r["jb_p"]) == pytest.approx((skew, kurtosis, bera, np.exp(-bera / 2)))
+
+
+def test_pixels_on_the_edge_count_by_their_share(spark):
+    sites = spark.createDataFrame([(1, 10.0, 50.0)], "site_id bigint, lon double, lat double")
+    day = datetime.date(2020, 7, 1)
+    pixels = [("weather", 5, day, None, lon, 50.0, None, 273.15 + t, 0.001) for lon, t in ((10.0, 10.0), (10.03, 20.0), (10.04, 90.0))]
+    obs = spark.createDataFrame(pixels, "sensor string, scene_id bigint, date date, tile string, lon double, lat double, "
+                                        "cloud_pct double, a double, b double")
+    got = {r["band"]: r for r in zonal.coverage_weighted_scene_means(obs, site_regions(sites)).collect()}
+    assert (got["Temp_C"]["pixels"], got["Temp_C"]["weight"], got["Temp_C"]["value"]) == (2, pytest.approx(1.5), pytest.approx(20 / 1.5))
+
+
+def test_resampled_interval_is_as_wide_as_the_standard_error_says(spark):
+    errors = np.random.default_rng(5).normal(2, 3, 300)
+    pred = spark.createDataFrame([("a", i, 2020, float(e)) for i, e in enumerate(errors)], "label string, site_id bigint, Year int, error double")
+    (r,) = models.bootstrap_error_by_label(pred).collect()
+    width = 2 * 1.96 * errors.std(ddof=1) / np.sqrt(len(errors))
+    assert r["boot_low"] < r["mean_error"] < r["boot_high"] and r["boot_high"] - r["boot_low"] == pytest.approx(width, rel=0.25)
