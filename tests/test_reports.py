@@ -11,7 +11,7 @@ from cropspark import schemas
 from cropspark.functions import distributions
 from cropspark.operators import zonal
 from cropspark.operators.spatial import site_regions
-from cropspark.plans import annual, daily, forecasts, models, studies
+from cropspark.plans import annual, daily, forecasts, inputs, models, studies
 
 COLUMNS = ("site_id bigint, Year int, Location string, Yield double, July_NDVI double, July_RVI double, July_GDD double, "
            "July_Precip double, July_Temp double, Max_NDVI double, Max_RVI double, Max_Temp double")
@@ -180,3 +180,15 @@ def test_resampled_interval_is_as_wide_as_the_standard_error_says(spark):
     (r,) = models.bootstrap_error_by_label(pred).collect()
     width = 2 * 1.96 * errors.std(ddof=1) / np.sqrt(len(errors))
     assert r["boot_low"] < r["mean_error"] < r["boot_high"] and r["boot_high"] - r["boot_low"] == pytest.approx(width, rel=0.25)
+
+
+def test_records_fill_in_where_no_reply_gives_a_yield(spark, monkeypatch):
+    columns = "state string, county string, year int, Yield double"
+    replies = spark.createDataFrame([("A", "X", 2019, 150.0), ("A", "X", 2020, 160.0)], columns)
+    records = spark.createDataFrame([("A", "X", 2020, 99.0), ("A", "Y", 2020, 120.0)], columns)
+    monkeypatch.setattr(inputs, "read_table", lambda *_: None)
+    monkeypatch.setattr(inputs.yields, "parse_yield_replies", lambda _: replies)
+    monkeypatch.setattr(inputs.yields, "yield_from_rows", lambda _: records)
+    assert {tuple(r) for r in inputs.merge_yield_sources(spark, "unused").collect()} == {
+        ("A", "X", 2019, 150.0, "reply", 150.0, None), ("A", "X", 2020, 160.0, "reply", 160.0, 99.0),
+        ("A", "Y", 2020, 120.0, "record", None, 120.0)}
