@@ -1,7 +1,7 @@
 """Prepares raw documents for training a language model, in five stages.
 
 Each stage takes (spark, docs, root) and returns the documents that go on, with the same
-columns; the last returns the pieces of the packed training sequences.  ``root`` holds the
+columns; the last returns the pieces of the packed training sequences with their token ids.  ``root`` holds the
 tables ``labels`` and ``benchmark``.
 """
 

@@ -29,14 +29,14 @@ def open_folder(uri):
     return fs.FileSystem.from_uri(uri)
 
 
-def stored(df, name):
+def stored(df, name, compression=None):
     """Write ``df`` to the shared checkpoint folder and return it read back.
 
     Later steps then neither repeat the work nor depend on executors that may be
     lost.  The files stay, like Spark's own checkpoints, until the folder is cleaned.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

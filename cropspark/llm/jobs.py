@@ -17,8 +17,9 @@ from cropspark.llm.warc import read_archive, write_archive
 
 
 def packed_sequences(spark, root):
-    """Pieces of all documents with their places in sequences of 1,024 tokens."""
-    return pack_documents(read(spark, root, "documents"), tokenizer_spec(), capacity=1024, end_id=2)
+    """Pieces of all documents with their places in sequences of 1,024 tokens and a digest of their ids."""
+    pieces = pack_documents(read(spark, root, "documents"), tokenizer_spec(), capacity=1024, end_id=2)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def token_file_digest(spark, root):

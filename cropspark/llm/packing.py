@@ -7,8 +7,6 @@ gaps from the tightest that fits, and updates them.  Which document takes which
 is settled by its rank among those of its length, which Spark computes in parallel.
 """
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Window
@@ -24,6 +22,7 @@ PLACES = ("_size long, _first_rank long, _last_rank long, _per_sequence long, "
 def token_pieces(docs, spec, capacity, end_id):
     """Pieces of at most ``capacity`` tokens of each document (doc_id, text) and its end id.
 
+    ``ids`` holds the token ids of a piece as little-endian unsigned 32-bit integers.
     Only longer documents are cut; all their pieces but the first are full.  A null text
     counts as empty and gives one piece with the end id alone.
     """
@@ -38,14 +37,14 @@ def token_pieces(docs, spec, capacity, end_id):
                 ids += end
                 total = len(ids) // 4
                 bounds = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
-                rows += [(name, k, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
+                rows += [(name, k, a, b - a, ids[4 * a:4 * b])
                          for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
+                ["doc_id", "piece", "start", "length", "ids"])
 
     return map_batches(docs.select("doc_id", "text"), cut,
-                       "doc_id long, piece int, start long, length long, ids_crc32 long")
+                       "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_fit(counts, capacity):
@@ -88,12 +87,13 @@ def pack(pieces, capacity):
     """Add ``sequence_id`` and ``offset`` to ``pieces``, which have a ``length`` up to ``capacity``.
 
     Pieces of one length are ranked within buckets, so a common length is shared out
-    among tasks.  ``pieces`` must be a stored table, as it is read twice; its other
-    columns stay as they are, and must not be called ``sequence_id`` or ``offset``.
+    among tasks; binary columns count by their hashes.  ``pieces`` must be a stored table,
+    as it is read twice; its other columns stay as they are, and must not be called
+    ``sequence_id`` or ``offset``.
     """
     spark = pieces.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(f"`{c}`") for c in pieces.columns if c != "length"]
+    order = [F.xxhash64(f"`{c}`") if kind == "binary" else F.col(f"`{c}`") for c, kind in pieces.dtypes if c != "length"]
     key = [F.col("length").alias("_length"), F.pmod(F.xxhash64(*order), F.lit(buckets)).alias("_bucket")]
     sizes = stored(pieces.select(*key).groupBy("_length", "_bucket").count(), "lengths")
     counts = {r["_length"]: r["n"] for r in sizes.groupBy("_length").agg(F.sum("count").alias("n")).collect()}
@@ -113,5 +113,8 @@ def pack(pieces, capacity):
 
 
 def pack_documents(docs, spec, capacity=1024, end_id=2):
-    """Tokenize ``docs`` (doc_id, text) and pack their pieces into sequences."""
-    return pack(stored(token_pieces(docs, spec, capacity, end_id), "pieces"), capacity)
+    """Tokenize ``docs`` (doc_id, text) and pack their pieces, with their token ids, into sequences.
+
+    The ids of a sequence are those of its pieces, joined in the order of ``offset``.
+    """
+    return pack(stored(token_pieces(docs, spec, capacity, end_id), "pieces", compression="zstd"), capacity)

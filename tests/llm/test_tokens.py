@@ -45,6 +45,23 @@ def test_pieces_fill_sequences_without_gaps(spark):
     assert pack_documents(empty(spark), SPEC).count() == 0
 
 
+def test_packed_pieces_hold_the_ids_of_their_documents(spark):
+    docs, end = documents(spark), np.array([2], "<u4").tobytes()
+    texts, at = {}, {}
+    for r in pack_documents(docs, SPEC, capacity=64, end_id=2).collect():
+        assert len(r["ids"]) == 4 * r["length"]
+        at.setdefault((r["doc_id"], r["start"]), []).append(bytes(r["ids"]))
+    for r in docs.collect():
+        texts.setdefault(r["doc_id"], []).append(plain_ids(r["text"]) + end)
+    for name, wholes in texts.items():
+        want = {}
+        for ids in wholes:
+            first = (len(ids) // 4 - 1) % 64 + 1
+            for a, b in zip([0, *range(first, len(ids) // 4, 64)], range(first, len(ids) // 4 + 1, 64)):
+                want.setdefault(a, []).append(ids[4 * a:4 * b])
+        assert {a: sorted(x) for (n, a), x in at.items() if n == name} == {a: sorted(x) for a, x in want.items()}
+
+
 def test_best_fit_uses_the_tightest_gap():
     placed = best_fit({60: 1, 50: 1, 40: 1, 50 - 10: 1}, 100)
     assert {(p[0], p[4]) for p in placed} == {(60, 0), (50, 1), (40, 0)}
