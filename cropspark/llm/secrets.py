@@ -25,6 +25,17 @@ class Rule(NamedTuple):
         return hashlib.sha256(repr(tuple(self)).encode()).hexdigest()[:16]
 
 
+#: A private key up to its END line.  Without one it goes on over headers, long base64 runs and a last, shorter
+#: line of base64.  Line ends may be escaped, as in JSON.
+_LINE_END = r"(?=[\x20\t]*+(?:\\[nr]|[\r\n]|\z))"
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\\[nr]|\s)*+(?:(?:Proc-Type|DEK-Info):(?:(?!\\[nr])[^\r\n])*+"
+    r"|[A-Za-z0-9+/]{40,}+=*+|[A-Za-z0-9+/]{16,}+=*+" + _LINE_END + r"))*+"
+    r"(?:(?:\\r|\r)?+(?:\\n|\n)[\x20\t]*+[A-Za-z0-9+/]++=*+" + _LINE_END + r")?+)"
+)
+
 #: A run of [0-9a-f] or [A-Z0-9] is matched whole, so its least length can stand in the pattern.
 BASE_RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -33,7 +44,7 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("url_password", r"://[^\s/:@]{1,100}:[^\s/:@]{3,100}@"),
 )
