@@ -46,7 +46,7 @@ RULES = (
     *BASE_RULES,
     Rule("private_key", _PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("url_password", r"://[^\s/:@]{1,100}:[^\s/:@]{3,100}@"),
+    Rule("url_password", r"://[^\s/:@]++:[^\s/:@]{3,}+@"),
 )
 
 LEDGER = "digest string, rule string, start long, end long"
