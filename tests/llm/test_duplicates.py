@@ -73,15 +73,21 @@ def test_leaks_equal_exact_containment(spark):
     docs = documents(spark, [(30 + k, f"{prose(k)} {text}, {prose(9, 2000)}") for k, text in items[:6]]
                      + [(40, " ".join(cut[:50]).upper()), (41, " ".join(cut[:40]))])
 
-    def shingles(text):
-        words = re.findall(r"\w+", (text or "").lower())
-        return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+    def words_of(text):
+        return re.findall(r"\w+", (text or "").lower())
 
-    want = {(r["doc_id"], i) for r in docs.collect() for i, text in items
-            if shingles(text) and len(shingles(text) & shingles(r["text"])) >= 0.8 * len(shingles(text))}
+    def shingles(text, size):
+        words = words_of(text)
+        return {tuple(words[k:k + size]) for k in range(len(words) - size + 1)} if words else set()
+
+    def contained(item, text):
+        size = min(5, len(words_of(item)))
+        return size and len(shingles(item, size) & shingles(text, size)) >= 0.8 * len(shingles(item, size))
+
+    want = {(r["doc_id"], i) for r in docs.collect() for i, text in items if contained(text, r["text"])}
     table = spark.createDataFrame(items, "item_id long, text string")
     assert {(r["doc_id"], r["item_id"]) for r in contained_items(docs, table).collect()} == want
-    assert (40, 5) in want and (41, 5) not in want
+    assert (40, 5) in want and (41, 5) not in want and {(30, 0), (31, 1)} <= want
     clean = without_leaks(docs, table)
     assert clean.columns == docs.columns
     leaked = {i for i, _ in want}
