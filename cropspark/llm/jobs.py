@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from cropspark.llm.common import new_folder, read
 from cropspark.llm.decontamination import contained_items
 from cropspark.llm.encoding import tokenizer_spec
+from cropspark.llm.minhash import similar_documents
 from cropspark.llm.packing import pack_documents
+from cropspark.llm.periodic_runs import collapse_runs
 from cropspark.llm.quality_net import held_out, score_documents, train
 from cropspark.llm.quality_rules import judge_quality
 from cropspark.llm.repeats import without_repeats
@@ -40,6 +42,12 @@ def near_duplicate_groups(spark, root):
     return found.select("doc_id", "fingerprint", "component_id")
 
 
+def similar_document_groups(spark, root):
+    """Groups of documents that share at least 80 % of their word pairs; the first of each is kept."""
+    found = similar_documents(read(spark, root, "documents"), shingle_words=2, percent=80)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def benchmark_leaks(spark, root):
     """Benchmark items that documents contain, with the share of the item found."""
     found = contained_items(read(spark, root, "documents"), read(spark, root, "benchmark"))
@@ -83,3 +91,19 @@ def repeated_passages(spark, root):
     """Words of every document that repeat passages of earlier ones, and a digest of the rest."""
     cleaned = without_repeats(read(spark, root, "documents"), width=50)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def periodic_run_digest(docs):
+    """Periodic runs of every row of ``docs`` (doc_id, text): their number, the longest and digests.
+
+    ``exponent_milli`` is the length of the longest run over its period, in thousandths.
+    """
+    found = collapse_runs(docs, least=12)
+    longest = F.array_min(F.transform("runs", lambda x: F.struct(
+        (-x["length"]).alias("less"), x["start"].alias("start"), x["period"].alias("period"))))
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n")))
+    length, period = -F.col("longest.less"), F.col("longest.period")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
