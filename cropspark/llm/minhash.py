@@ -21,6 +21,8 @@ BANDS, ROWS = 40, 5
 HASHED = 256
 #: Rounds in which the members of each common band are compared with one of them.
 ROUNDS = 2
+#: Shingles of either side of a comparison in one task.
+COMPARED = 2_000_000
 
 _DRAWN = np.random.default_rng(20240701).integers(0, 1 << 64, (3, BANDS * ROWS), np.uint64)
 _FACTORS, _SHIFTS, _WEIGHTS = _DRAWN | np.array([[1], [0], [1]], np.uint64)
@@ -93,13 +95,6 @@ def _attached(pairs, sets, *columns):
     return pairs
 
 
-def _overlaps(pairs, sets):
-    """``pairs`` (a, b) with the sizes of the intersection and the union of their sets."""
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    union = F.size("shingles_a") + F.size("shingles_b") - common
-    return _attached(pairs, sets, "shingles").select("a", "b", common.alias("common"), union.alias("union"))
-
-
 def _confirmed(pairs, sets, percent):
     """The ``pairs`` (a, b) of documents whose sets share at least ``percent`` of their union.
 
@@ -111,11 +106,9 @@ def _confirmed(pairs, sets, percent):
     likely = (_attached(pairs, sets, "n_shingles", "signature")
               .where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
               .where(agreeing >= least).select("a", "b"))
-    return _overlaps(likely, sets).where(100 * F.col("common") >= percent * F.col("union")).select("a", "b")
-
-
-def _ordered(x, y):
-    return F.least(x, y).alias("a"), F.greatest(x, y).alias("b")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    union = F.size("shingles_a") + F.size("shingles_b") - common
+    return _attached(likely, sets, "shingles").where(100 * common >= percent * union).select("a", "b")
 
 
 def _pivots(members, seed):
@@ -125,21 +118,77 @@ def _pivots(members, seed):
         "band", F.col("pivot.node").alias("pivot"), F.col("pivot.group").alias("pivot_group"))
 
 
-def _possible_pairs(members, sets, percent):
-    """Pairs of members of a band that are not linked yet and that no third document rules out.
+def _overlap_counts(some, others):
+    """For each array of ``some``, how many of its members each array of ``others`` has."""
+    values, places = np.unique(np.concatenate(others), return_inverse=True)
+    order = np.argsort(places, kind="stable")
+    owners = np.repeat(np.arange(len(others)), [len(x) for x in others])[order]
+    starts = np.searchsorted(places[order], np.arange(len(values) + 1))
+    for own in some:
+        at = np.minimum(np.searchsorted(values, own), len(values) - 1)
+        at = at[values[at] == own]
+        number = starts[at + 1] - starts[at]
+        within = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
+        yield np.bincount(owners[np.repeat(starts[at], number) + within], minlength=len(others))
+
+
+def _compare_cells(percent):
+    def links(rows):
+        """A link from each document in doubt to each group that has a similar one."""
+        doubtful, others = ([x for x in rows if x["doubtful"] == y] for y in (True, False))
+        if not doubtful or not others:
+            return
+        groups = np.array([x["group"] for x in others])
+        sizes = np.array([len(x["shingles"]) for x in others])
+        for row, common in zip(doubtful, _overlap_counts(*([np.array(x["shingles"]) for x in y] for y in (doubtful, others)))):
+            near = np.flatnonzero((100 * common >= percent * (len(row["shingles"]) + sizes - common)) & (groups != row["group"]))
+            for place in near[np.unique(groups[near], return_index=True)[1]].tolist():
+                yield row["node"], others[place]["node"]
 
-    One minus the similarity is a distance, so two documents are at least as far apart as their
-    distances from a third one differ.
+    def run(batches):
+        held, mark = [], None
+        for batch in batches:
+            keys = list(zip(*(batch.column(k).to_pylist() for k in ("pivot", "part", "other_part"))))
+            for i, key in enumerate(keys):
+                if key != mark:
+                    yield from packed(held)
+                    held, mark = [], key
+                held.append({k: batch.column(k)[i].values.to_numpy() if k == "shingles" else batch.column(k)[i].as_py()
+                             for k in ("node", "group", "doubtful", "shingles")})
+        yield from packed(held)
+
+    def packed(held):
+        found = np.array(list(links(held)), np.int64).reshape(-1, 2)
+        if len(found):
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    return run
+
+
+def _remaining_links(members, sets, percent):
+    """Links between groups that share a band, from a comparison of all documents in doubt.
+
+    Bands with the same pivot form a cell.  Its largest group is not compared within itself;
+    every other document is compared with the whole cell.  Tasks compare parts of a cell with
+    bounded numbers of shingles and return links only, not pairs.
     """
-    measured = members.join(_pivots(members, ROUNDS), "band")
-    apart = stored(measured.where("node != pivot").select(*_ordered("node", "pivot")).distinct(), "pairs")
-    apart = _overlaps(apart, _sets_of(apart, sets))
-    apart = stored(apart.select("a", "b", (1 - F.col("common") / F.col("union")).alias("apart")), "distances")
-    measured = stored(measured.select("band", "node", "group", *_ordered("node", "pivot")).join(apart, ["a", "b"], "left")
-                      .select("band", "node", "group", F.coalesce("apart", F.lit(0.0)).alias("apart")), "measured-members")
-    others = measured.select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "group", "apart")))
-    close = F.abs(F.col("apart") - F.col("other_apart")) <= 1 - percent / 100 + 1e-9
-    return measured.join(others, "band").where((F.col("group") < F.col("other_group")) & close).select(*_ordered("node", "other_node"))
+    cells = members.join(_pivots(members, ROUNDS), "band").select("pivot", "node", "group").distinct()
+    own = sets.select(F.col("doc_id").alias("node"), "n_shingles", "shingles")
+    cells = stored(cells.join(own, "node"), "cells")
+    sizes = cells.groupBy("pivot", "group").agg(F.sum("n_shingles").alias("n")).groupBy("pivot").agg(
+        F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n"))
+    parts = sizes.select("pivot", F.col("main.group").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / COMPARED).alias("parts"),
+                         F.ceil(F.col("n") / COMPARED).alias("other_parts")).where("parts > 0")
+    cells = cells.join(parts, "pivot")
+
+    def dealt(rows, doubtful, own, other):
+        place = F.pmod(F.xxhash64("node"), F.col(f"{own}s")).cast("long").alias(own)
+        copies = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)).alias(other)
+        return rows.select("pivot", "node", "group", "shingles", F.lit(doubtful).alias("doubtful"), place, copies)
+
+    rows = dealt(cells.where("group != main"), True, "part", "other_part").unionByName(dealt(cells, False, "other_part", "part"))
+    key = ["pivot", "part", "other_part"]
+    return map_batches(rows.repartition(*key).sortWithinPartitions(*key), _compare_cells(percent), "a long, b long")
 
 
 def similar_groups(classes, sets, percent=80):
@@ -153,13 +202,16 @@ def similar_groups(classes, sets, percent=80):
     links = None
     for number in range(ROUNDS + 1):
         if number < ROUNDS:
-            near = members.join(_pivots(members, number), "band").where("group != pivot_group").select(*_ordered("node", "pivot"))
+            near = members.join(_pivots(members, number), "band").where("group != pivot_group").select(
+                F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
+            found = _confirmed(stored(near.distinct(), "pairs"), sets, percent)
         else:
-            near = _possible_pairs(members, sets, percent)
-        found = _confirmed(stored(near.distinct(), "pairs"), sets, percent)
+            found = _remaining_links(members, sets, percent)
         groups = linked_groups(found if links is None else links.unionByName(found))
         links = groups.select(F.col("node").alias("a"), F.col("root").alias("b"))
         placed = members.drop("group").join(groups, "node", "left").select("band", "node", F.coalesce("root", "node").alias("group"))
+        if number == ROUNDS:
+            break
         # In a band of two, both have been compared.
         split = placed.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count("*").alias("n"))
         members = stored(placed.join(split.where("x != y and n > 2").select("band"), "band"), "open-bands")
