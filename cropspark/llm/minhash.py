@@ -43,72 +43,86 @@ def _minima(shingles):
     return least
 
 
+def _shingle_sets(batch, shingle_words):
+    """The distinct shingles of each text as sorted 64-bit hashes."""
+    texts = [(x or "").encode("utf-8").lower().split() for x in batch.column("text").to_pylist()]
+    words = pa.array([w for x in texts for w in x], pa.binary()).dictionary_encode()
+    known = np.array([xxhash.xxh3_64_intdigest(w) for w in words.dictionary.to_pylist()], np.uint64)
+    hashes, first = known[words.indices.to_numpy()] if len(known) else known, 0
+    for text in texts:
+        own = hashes[first:first + len(text)]
+        first += len(text)
+        size = min(shingle_words, len(own))
+        joined = np.full(len(own) - size + 1 if size else 0, size, np.uint64)
+        for k in range(size):
+            joined = _mixed(joined + own[k:len(own) - size + 1 + k])
+        yield np.unique(joined)
+
+
 def sketches(docs, shingle_words=2):
-    """The shingle set of each row of ``docs`` (doc_id, text), its digest, signature and bands.
+    """Size and digest of the shingle set of each row of ``docs`` (doc_id, text), its signature and bands.
 
     A-Z are lower-cased and words are parted by ASCII white space.  A text with fewer words
     than a shingle has one shingle of all its words; one without words has an empty set and nulls.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
     def run(batches):
         for batch in text_slices(batches):
-            texts = [(x or "").encode("utf-8").lower().split() for x in batch.column("text").to_pylist()]
-            words = pa.array([w for x in texts for w in x], pa.binary()).dictionary_encode()
-            known = np.array([xxhash.xxh3_64_intdigest(w) for w in words.dictionary.to_pylist()], np.uint64)
-            hashes, first, rows = known[words.indices.to_numpy()] if len(known) else known, 0, []
-            for text in texts:
-                own = hashes[first:first + len(text)]
-                first += len(text)
-                size = min(shingle_words, len(own))
-                if not size:
-                    rows.append((None, 0, None, None, None))
+            rows = []
+            for shingles in _shingle_sets(batch, shingle_words):
+                if not len(shingles):
+                    rows.append((None, 0, None, None))
                     continue
-                joined = np.full(len(own) - size + 1, size, np.uint64)
-                for k in range(size):
-                    joined = _mixed(joined + own[k:len(own) - size + 1 + k])
-                joined = np.unique(joined)
-                least = _minima(joined)
+                least = _minima(shingles)
                 bands = _mixed((least * _WEIGHTS).reshape(BANDS, ROWS).sum(1, dtype=np.uint64))
-                rows.append((xxhash.xxh3_128_digest(joined.tobytes()), len(joined), bands.view(np.int64),
-                             (least >> np.uint64(32)).astype(np.uint32).view(np.int32), joined.view(np.int64)))
-            kinds = (pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()))
+                rows.append((xxhash.xxh3_128_digest(shingles.tobytes()), len(shingles), bands.view(np.int64),
+                             (least >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+            kinds = (pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(x, t) for x, t in zip(zip(*rows), kinds))],
-                ["doc_id", "digest", "n_shingles", "bands", "signature", "shingles"])
+                ["doc_id", "digest", "n_shingles", "bands", "signature"])
+
+    return map_batches(docs.select("doc_id", "text"), run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
+                       "digest binary, n_shingles long, bands array<long>, signature array<int>")
+
+
+def _sets_of(ids, docs, shingle_words):
+    """The shingle sets of the documents in ``ids`` (doc_id), stored so that Spark knows their size."""
+    def run(batches):
+        for batch in text_slices(batches):
+            sets = [x.view(np.int64) for x in _shingle_sets(batch, shingle_words)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    return map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, digest binary, n_shingles long, "
-                       "bands array<long>, signature array<int>, shingles array<long>")
+    named = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    return stored(map_batches(named, run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>"), "sets")
 
 
-def _sets_of(pairs, sets):
-    """The rows of ``sets`` that ``pairs`` name, stored by themselves so that Spark knows their size."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    return stored(sets.join(named, "doc_id", "left_semi").select("doc_id", "n_shingles", "signature", "shingles"), "named-sets")
+def _ids(pairs):
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
 
-def _attached(pairs, sets, *columns):
-    """``pairs`` (a, b) with columns of either document's set."""
+def _attached(pairs, rows, *columns):
+    """``pairs`` (a, b) with columns of either document's row."""
     for side in ("a", "b"):
-        own = sets.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns))
+        own = rows.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns))
         pairs = pairs.join(own, side)
     return pairs
 
 
-def _confirmed(pairs, sets, percent):
+def _confirmed(pairs, rows, sets_of, percent):
     """The ``pairs`` (a, b) of documents whose sets share at least ``percent`` of their union.
 
     All but one such pair in a billion agree in more places of their signatures than is asked for here.
     """
-    share, sets = percent / 100, _sets_of(pairs, sets)
+    share = percent / 100
     least = BANDS * ROWS * share - 6 * (BANDS * ROWS * share * (1 - share)) ** 0.5
+    rows = stored(rows.join(_ids(pairs), "doc_id", "left_semi").select("doc_id", "n_shingles", "signature"), "signatures")
     agreeing = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda x: x))
-    likely = (_attached(pairs, sets, "n_shingles", "signature")
-              .where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-              .where(agreeing >= least).select("a", "b"))
+    likely = stored(_attached(pairs, rows, "n_shingles", "signature")
+                    .where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+                    .where(agreeing >= least).select("a", "b"), "likely-pairs")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
-    return _attached(likely, sets, "shingles").where(100 * common >= percent * union).select("a", "b")
+    return _attached(likely, sets_of(_ids(likely)), "shingles").where(100 * common >= percent * union).select("a", "b")
 
 
 def _pivots(members, seed):
@@ -165,7 +179,7 @@ def _compare_cells(percent):
     return run
 
 
-def _remaining_links(members, sets, percent):
+def _remaining_links(members, sets_of, percent):
     """Links between groups that share a band, from a comparison of all documents in doubt.
 
     Bands with the same pivot form a cell.  Its largest group is not compared within itself;
@@ -173,7 +187,8 @@ def _remaining_links(members, sets, percent):
     bounded numbers of shingles and return links only, not pairs.
     """
     cells = members.join(_pivots(members, ROUNDS), "band").select("pivot", "node", "group").distinct()
-    own = sets.select(F.col("doc_id").alias("node"), "n_shingles", "shingles")
+    own = sets_of(cells.select(F.col("node").alias("doc_id")).distinct()).select(
+        F.col("doc_id").alias("node"), F.size("shingles").alias("n_shingles"), "shingles")
     cells = stored(cells.join(own, "node"), "cells")
     sizes = cells.groupBy("pivot", "group").agg(F.sum("n_shingles").alias("n")).groupBy("pivot").agg(
         F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n"))
@@ -191,10 +206,11 @@ def _remaining_links(members, sets, percent):
     return map_batches(rows.repartition(*key).sortWithinPartitions(*key), _compare_cells(percent), "a long, b long")
 
 
-def similar_groups(classes, sets, percent=80):
+def similar_groups(classes, rows, sets_of, percent=80):
     """The smallest node that each linked document is connected to (node, root).
 
-    ``classes`` has one row (node, bands) for each distinct set, ``sets`` the rows of :func:`sketches`.
+    ``classes`` has one row (node, bands) for each distinct set, ``rows`` are those of
+    :func:`sketches`, and ``sets_of`` gives the sets of the documents in a table of ids.
     """
     members = classes.select("node", F.explode("bands").alias("band"))
     common = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
@@ -204,14 +220,14 @@ def similar_groups(classes, sets, percent=80):
         if number < ROUNDS:
             near = members.join(_pivots(members, number), "band").where("group != pivot_group").select(
                 F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-            found = _confirmed(stored(near.distinct(), "pairs"), sets, percent)
+            found = _confirmed(stored(near.distinct(), "pairs"), rows, sets_of, percent)
         else:
-            found = _remaining_links(members, sets, percent)
+            found = _remaining_links(members, sets_of, percent)
         groups = linked_groups(found if links is None else links.unionByName(found))
-        links = groups.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        placed = members.drop("group").join(groups, "node", "left").select("band", "node", F.coalesce("root", "node").alias("group"))
         if number == ROUNDS:
             break
+        links = groups.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        placed = members.drop("group").join(groups, "node", "left").select("band", "node", F.coalesce("root", "node").alias("group"))
         # In a band of two, both have been compared.
         split = placed.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count("*").alias("n"))
         members = stored(placed.join(split.where("x != y and n > 2").select("band"), "band"), "open-bands")
@@ -229,9 +245,9 @@ def similar_documents(docs, shingle_words=2, percent=80):
     doc_id belongs to the group of a document with the same set, or to none (null).
     """
     rows = stored(sketches(docs, shingle_words), "sketches")
-    sets = rows.where("n_shingles > 0")
-    classes = stored(sets.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "distinct-sets")
-    groups = similar_groups(classes.where("node is not null"), sets, percent)
+    classes = stored(rows.where("n_shingles > 0").groupBy("digest").agg(
+        F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "distinct-sets")
+    groups = similar_groups(classes.where("node is not null"), rows, lambda ids: _sets_of(ids, docs, shingle_words), percent)
     placed = classes.join(groups, "node", "left").select("digest", F.coalesce("root", "node").alias("component"))
     return rows.select("doc_id", "digest", "n_shingles").join(placed, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
