@@ -62,3 +62,10 @@ PIXEL_SIZE_DEG = {"optical": 0.0003, "radar": 0.0003, "weather": 0.01}
 # Bootstrap of the mean prediction error: replicates and seed.
 BOOTSTRAP_REPLICATES = 200
 BOOTSTRAP_SEED = 20240701
+
+# Side of the cells, in degrees, of the common grid on which sensors are compared (about 1000 m).
+GRID_SCALE = 0.01
+
+# Resamples behind the 95% band of a trend line, and the points drawn along the line.
+TREND_REPLICATES = 1000
+TREND_POINTS = 100

@@ -10,7 +10,7 @@ from ..schemas import ANNUAL_SUMMARY_COLUMNS
 from ..session import path_join, store_root
 from ..sources.sinks import write_csv, write_json_records
 from ..sources.tables import input_fingerprint, read_sites, read_table
-from ..sources.versions import published, version_key, write_table
+from ..sources.versions import publish_current, published, version_key, write_table
 from .. import config
 from ..sources.yields import latest_replies, parse_reply, parse_yield_replies
 from . import daily as daily_plan
@@ -69,8 +69,11 @@ def stored_annual_features(spark, root, store=None, **params):
 
 
 def store_annual_summary(spark, root, store=None, **params):
-    """The stored annual summary: one row per site and year."""
-    return stored_annual_features(spark, root, store, **params).select(*ANNUAL_SUMMARY_COLUMNS)
+    """One row per site and year, stored as table ``annual_summary``."""
+    store = store or store_root(spark, root)
+    key = version_key(input_fingerprint(spark, root, ANNUAL_INPUTS), **params)
+    return publish_current(spark, store, "annual_summary", key, lambda: stored_annual_features(
+        spark, root, store, **params).select(*ANNUAL_SUMMARY_COLUMNS))
 
 
 # Jobs -----------------------------------------------------------------------------------------
@@ -104,7 +107,7 @@ def stored_monthly_data(spark, root, store=None, **params):
     """The stored monthly rollup of the daily series, built once per input and parameters."""
     store = store or store_root(spark, root)
     key = version_key(input_fingerprint(spark, root, daily_plan.DAILY_INPUTS), **params)
-    return published(spark, store, "monthly_data", key, lambda: features.monthly_rollup(
+    return publish_current(spark, store, "monthly_data", key, lambda: features.monthly_rollup(
         daily_plan.daily_from_scenes(daily_plan.stored_scene_means(spark, root, store, **params))))
 
 

@@ -17,7 +17,7 @@ from ..schemas import DAILY_BANDS, SENSOR_BANDS
 from ..session import store_root
 from ..sources import exports as exp
 from ..sources.tables import input_fingerprint, read_sites, read_table
-from ..sources.versions import published, version_key
+from ..sources.versions import publish_current, published, version_key
 
 DAILY_COLUMNS = ("site_id", "date", *DAILY_BANDS, "RVI")
 
@@ -63,8 +63,8 @@ def build_daily_series(spark, root, store=None, **params):
     """The filled daily series, stored as table ``daily_series`` once per input and parameters."""
     store = store or store_root(spark, root)
     key = version_key(input_fingerprint(spark, root, DAILY_INPUTS), **params)
-    return published(spark, store, "daily_series", key,
-                     lambda: daily_from_scenes(stored_scene_means(spark, root, store, **params)))
+    return publish_current(spark, store, "daily_series", key,
+                           lambda: daily_from_scenes(stored_scene_means(spark, root, store, **params)))
 
 
 def aligned_daily_raw(spark, root):

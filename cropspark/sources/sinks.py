@@ -4,20 +4,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType
 
 from ..functions.columns import finite_or_null
-from .versions import new_version
+from .versions import current_version, mark_current, new_version
 
 
 def write_csv(df, path, order=None):
-    """A new version of a CSV export with a header, whose folder is returned; nulls are empty fields.
+    """The current version of a CSV export with a header, whose folder is returned; nulls are empty fields.
 
     ``order`` sorts the rows (a distributed range-partitioned sort), so the
     part files read in order, for example by site and then year.
     """
     if order:
         df = df.orderBy(*order)
-    path = new_version(path)
-    df.write.option("header", True).option("nullValue", "").csv(path)
-    return path
+    version = new_version(path)
+    df.write.option("header", True).option("nullValue", "").csv(version)
+    mark_current(df.sparkSession, path, version)
+    return version
+
+
+def read_csv(spark, path, schema):
+    """The current version of the CSV export at ``path``."""
+    return spark.read.schema(schema).option("header", True).csv(current_version(spark, path))
 
 
 def _clean(c, dtype):
@@ -43,8 +49,9 @@ def finite_or_null_all(df):
 def write_json_records(df, path):
     """One JSON object per row; missing and non-finite values are written as explicit nulls.
 
-    Writes a new version of the export and returns its folder.
+    Writes the current version of the export and returns its folder.
     """
-    path = new_version(path)
-    finite_or_null_all(df).write.option("ignoreNullFields", False).json(path)
-    return path
+    version = new_version(path)
+    finite_or_null_all(df).write.option("ignoreNullFields", False).json(version)
+    mark_current(df.sparkSession, path, version)
+    return version
