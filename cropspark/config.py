@@ -66,6 +66,9 @@ BOOTSTRAP_SEED = 20240701
 # Side of the cells, in degrees, of the common grid on which sensors are compared (about 1000 m).
 GRID_SCALE = 0.01
 
+# Distances below this, in degrees, are rounding errors.
+NARROWEST = 1e-9
+
 # Resamples behind the 95% band of a trend line, and the points drawn along the line.
 TREND_REPLICATES = 1000
 TREND_POINTS = 100

@@ -5,6 +5,7 @@ aggregates for the July and season windows, so the daily series is read once
 and, being partitioned by site already, is not shuffled again.
 """
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from .. import config
@@ -79,3 +80,21 @@ def monthly_rollup(daily):
         F.avg("RVI").alias("RVI"),
         F.avg("VH").alias("VH"),
     )
+
+
+def season_dates(daily, slack=1e-9, flat=1e-6):
+    """First, greenest and last day of the growing season per site and year.
+
+    The season lasts while NDVI is above the middle between the year's lowest and highest value,
+    dips included.  A year whose values differ by less than ``flat`` has no season.
+    """
+    year = Window.partitionBy("site_id", "Year")
+    values = daily.where(F.col("NDVI").isNotNull()).select("site_id", F.year("date").alias("Year"), "date", "NDVI")
+    known = values.withColumns({"low": F.min("NDVI").over(year), "high": F.max("NDVI").over(year)})
+    level = (F.col("low") + F.col("high")) / 2
+    season = F.col("high") - F.col("low") >= flat
+    green = F.when(season & (F.col("NDVI") >= level - slack), F.col("date"))
+    found = known.groupBy("site_id", "Year").agg(
+        F.max(level).alias("level"), F.min(green).alias("season_start"),
+        F.min(F.when(season & (F.col("NDVI") == F.col("high")), F.col("date"))).alias("peak"), F.max(green).alias("season_end"))
+    return found.withColumn("days", F.datediff("season_end", "season_start") + 1)

@@ -86,7 +86,15 @@ def _solve_row(r, k):
         for j in range(i, k):
             cov[i, j] = cov[j, i] = r[f"c_{i}_{j}"]
     cy = np.array([r[f"cy_{i}"] for i in range(k)], dtype="float64")
-    sd = np.sqrt(np.diag(cov))
+    return solve_moments(n, mean, cov, cy, float(r["m_y"]))
+
+
+def solve_moments(n, mean, cov, cy, mean_y):
+    """As :func:`_solve_row`, from the means and population covariances of the features and with y."""
+    k = len(mean)
+    if n < k + 1:
+        return None
+    sd = np.sqrt(np.maximum(np.diag(cov), 0.0))
     if np.any(~(sd > 0)):
         return None
     corr = cov / np.outer(sd, sd)
@@ -95,7 +103,7 @@ def _solve_row(r, k):
         return None
     inv_corr = np.linalg.inv(corr)
     beta = (inv_corr @ (cy / sd)) / sd
-    b0 = float(r["m_y"]) - float(beta @ mean)
+    b0 = float(mean_y) - float(beta @ mean)
     inv_cov = inv_corr / np.outer(sd, sd)
     diag_slopes = np.diag(inv_cov) / n
     diag0 = 1.0 / n + float(mean @ inv_cov @ mean) / n

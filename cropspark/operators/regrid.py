@@ -11,16 +11,13 @@ from .. import config
 from ..schemas import DAILY_BANDS, SENSOR_BANDS
 from .zonal import with_bands
 
-#: Overlaps that are narrower than this, in degrees, are rounding errors.
-NARROWEST = 1e-9
-
 
 def _overlaps(df, low, high, scale, cell, width):
     """One row for each grid cell that the interval from ``low`` to ``high`` overlaps, with the ``width`` of the overlap."""
     cells = F.sequence(F.floor(low / scale), F.floor(high / scale))
     df = df.withColumn(cell, F.explode(cells))
     own = F.least(high, (F.col(cell) + 1) * scale) - F.greatest(low, F.col(cell) * scale)
-    return df.withColumn(width, own).where(F.col(width) >= NARROWEST)
+    return df.withColumn(width, own).where(F.col(width) >= config.NARROWEST)
 
 
 def cell_means(pixels, scale=config.GRID_SCALE, sizes=None):

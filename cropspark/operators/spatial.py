@@ -112,54 +112,3 @@ def county_bounds(counties):
         F.size(pts).cast("int").alias("vertices"),
         F.col("rings").alias("shape"),
     )
-
-
-def ring_crossings(px, py, rings="shape"):
-    """Number of ring edges a ray from (px, py) towards +x crosses (even-odd rule).
-
-    The edges of all rings are counted together, so holes and detached
-    islands work.  Pure SQL higher-order functions, no Python.
-    """
-    return F.expr(
-        f"""
-        aggregate({rings}, 0, (acc, r) -> acc + IF(size(r) < 2, 0,
-          aggregate(sequence(0, size(r) - 2), 0, (c, i) -> c +
-            CASE WHEN (r[i].y > {py}) <> (r[i + 1].y > {py})
-                 THEN IF({px} < (r[i + 1].x - r[i].x) * ({py} - r[i].y) / (r[i + 1].y - r[i].y) + r[i].x, 1, 0)
-                 ELSE 0 END)))
-        """
-    )
-
-
-def county_lookup(sites, counties, cell=config.COUNTY_CELL, unknown=config.UNKNOWN_COUNTY,
-                  fixed_state=None):
-    """Each site's county by point in polygon; the lowest county_id wins.
-
-    Sites in no county, or without coordinates, get ``unknown`` and null id
-    and state.  ``fixed_state`` replaces the county's state for every site.
-    The grid-cell join carries only ids and boxes; polygons are attached to
-    the few candidate (site, county) pairs afterwards, so a large polygon is
-    not copied once per cell it touches.
-    """
-    bounds = county_bounds(counties)
-    cells = box_cells(bounds.select("county_id", "xmin", "ymin", "xmax", "ymax"), cell).select(
-        "cx", "cy", "county_id",
-        F.col("xmin").alias("_xmin"), F.col("ymin").alias("_ymin"),
-        F.col("xmax").alias("_xmax"), F.col("ymax").alias("_ymax"),
-    )
-    pts = point_cells(sites.select("site_id", "lon", "lat"), cell=cell)
-    candidates = pts.join(cells, ["cx", "cy"]).where(
-        (F.col("lon") >= F.col("_xmin")) & (F.col("lon") <= F.col("_xmax"))
-        & (F.col("lat") >= F.col("_ymin")) & (F.col("lat") <= F.col("_ymax"))
-    ).select("site_id", "lon", "lat", "county_id")
-    shapes = bounds.select("county_id", F.col("county").alias("_county"), F.col("state").alias("_state"), "shape")
-    inside = candidates.join(shapes, "county_id").where((ring_crossings("lon", "lat") % 2) == 1)
-    best = inside.groupBy("site_id").agg(F.min(F.struct("county_id", "_county", "_state")).alias("m"))
-    matched = sites.select("site_id").join(best, "site_id", "left")
-    state = F.col("m._state") if fixed_state is None else F.lit(fixed_state)
-    return matched.select(
-        "site_id",
-        F.col("m.county_id").alias("county_id"),
-        F.coalesce(F.upper(F.col("m._county")), F.lit(unknown)).alias("county"),
-        F.when(F.col("m").isNotNull(), state).alias("state"),
-    )

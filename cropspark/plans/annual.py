@@ -4,8 +4,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import display_text, gdd, location_key
-from ..operators import features
-from ..operators.spatial import county_lookup
+from ..operators import features, zonal
+from ..operators.polygons import county_index, county_lookup, in_counties
 from ..schemas import ANNUAL_SUMMARY_COLUMNS
 from ..session import path_join, store_root
 from ..sources.sinks import write_csv, write_json_records
@@ -232,3 +232,40 @@ def season_running_totals(daily, season=config.SEASON_MONTHS, base=config.GDD_BA
 def season_feature_series(spark, root):
     """Cumulative season degree days and rainfall per site and date, as dashboards plot them."""
     return season_running_totals(daily_plan.daily_series(spark, root))
+
+
+def growing_season_dates(spark, root, store=None):
+    """Start, peak and end of each site's growing season by its greenness."""
+    return features.season_dates(daily_plan.build_daily_series(spark, root, store))
+
+
+def county_scene_means(spark, root, **params):
+    """Scene means of all pixels in each county, in the layout of those of sites (``site_id`` holds the county)."""
+    pixels = zonal.pixel_observations(spark, root, **params).select(*zonal.OBS_COLUMNS)
+    inside = in_counties(pixels, county_index(read_table(spark, root, "county_shapes")))
+    return zonal.scene_means_wide(inside.select(F.col("county_id").alias("site_id"), *zonal.OBS_COLUMNS).distinct())
+
+
+def build_county_summary(spark, root, store=None, **params):
+    """One feature row per county and year from every pixel in the county, stored as table ``county_summary``.
+
+    Counties without optical or radar scenes have no rows; they are listed in ``county_gate_failures``.
+    """
+    store = store or store_root(spark, root)
+    inputs = ("county_shapes", "optical_pixels", "radar_pixels", "weather_pixels")
+
+    def build():
+        scenes = published(spark, store, "county_scene_means", version_key(input_fingerprint(spark, root, inputs), **params),
+                           lambda: county_scene_means(spark, root, **params))
+        counties = read_table(spark, root, "county_shapes").select("county_id", F.upper("county").alias("county"), "state")
+        seen = scenes.groupBy(F.col("site_id").alias("county_id")).agg(*(
+            F.count_if(F.col("sensor") == s).alias(f"{s}_scenes") for s in ("optical", "radar")))
+        lacking = counties.join(seen, "county_id", "left").fillna(0, ["optical_scenes", "radar_scenes"])
+        write_table(lacking.where("optical_scenes = 0 or radar_scenes = 0"), path_join(store, "county_gate_failures"))
+        rows = features.annual_features(daily_plan.daily_from_scenes(scenes)).withColumnRenamed("site_id", "county_id")
+        yields = parse_yield_replies(read_table(spark, root, "yield_replies")).withColumnRenamed("year", "Year")
+        return rows.join(counties, "county_id").join(yields, ["state", "county", "Year"], "left").select(
+            "county_id", "county", "state", *ANNUAL_SUMMARY_COLUMNS[2:])
+
+    key = version_key(input_fingerprint(spark, root, (*inputs, "yield_replies")), **params)
+    return publish_current(spark, store, "county_summary", key, build)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.columns import finite_or_null, in_span, utc_date
 from ..functions.geometry import regions_overlap
-from ..operators import spatial, timeseries
+from ..operators import polygons, spatial, timeseries
 from ..schemas import DAILY_BANDS
 from ..session import path_join, ship_package, store_root
 from ..sources import exports as exp
@@ -27,7 +27,7 @@ def county_bounds(spark, root):
 
 def county_lookup(spark, root):
     """Each site's county and state by point in polygon, UNKNOWN when it lies in none."""
-    return spatial.county_lookup(read_sites(spark, root), read_table(spark, root, "county_shapes"))
+    return polygons.county_lookup(read_sites(spark, root), read_table(spark, root, "county_shapes"))
 
 
 def scene_dates(spark, root):

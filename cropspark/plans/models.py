@@ -7,6 +7,7 @@ operator; the target is always Yield.
 import math
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -14,6 +15,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from .. import config
 from ..functions import distributions as dist
 from ..functions.columns import year_loc_label
+from ..operators.least_squares import smallest_solution
 from ..operators.filters import complete_cases, filter_positive_ndvi
 from ..operators.regression import COEF_COLUMNS, FIT_COLUMNS, correlation_matrix, ols_fit, simple_trend, standardize
 from ..session import path_join, ship_package, store_root
@@ -401,8 +403,7 @@ def yield_anomalies(annual, trends):
     """Site-year yield minus its county's linear trend at that year, beside the July features.
 
     Rows without a yield, or whose county has no trend (fewer than two
-    years), are left out.  ``trends`` has one row per county, so it is
-    broadcast after a size check.
+    years), are left out.
     """
     t = trends.where(F.col("slope").isNotNull()).select("state", "county", "slope", "intercept")
     rows = annual.where(F.col("Yield").isNotNull()).join(t, ["state", "county"])
@@ -432,3 +433,76 @@ def anomaly_model_coefficients(spark, root):
     rows = standardize(rows, list(JULY3), prefix="z_").withColumns({c: F.col("z_" + c) for c in JULY3})
     fit = ols_fit(rows, "anomaly", JULY3, min_rows=config.MIN_ROWS_REPORT)
     return fit.coefficients().select(*COEF_COLUMNS)
+
+
+def state_effects(annual, spec=MODELS["july_standardized"]):
+    """A standardized model with a level for every state, as the smallest least-squares solution.
+
+    A feature that is constant over the rows is 0 throughout.  Of the rows only the names of their
+    states reach the driver.  With fewer rows than the model needs there is no result.
+    """
+    used = complete_cases(annual, spec.required).where(F.col("state").isNotNull())
+    ranges = used.agg(F.count(F.lit(1)).alias("n"), F.collect_set("state").alias("states"),
+                      *(F.array(F.min(c), F.max(c)).alias(c) for c in spec.features)).first()
+    constant = [c for c in spec.features if ranges["n"] and ranges[c][0] == ranges[c][1]]
+    states = sorted(ranges["states"])
+    rows = model_rows(used.where(F.lit(ranges["n"] >= spec.min_rows)), spec).select(
+        "Yield", "state", *((F.lit(0.0) if c in constant else F.col(c)).alias(c) for c in spec.features))
+
+    def encode(batch):
+        place = {name: i for i, name in enumerate(states)}
+        levels = np.eye(len(states))[[place[x] for x in batch.column("state").to_pylist()]]
+        numbers = [batch.column(c).to_numpy() for c in (*spec.features, "Yield")]
+        return np.column_stack([np.ones(batch.num_rows), *numbers[:-1], levels, numbers[-1]])
+
+    return smallest_solution(rows, encode, ["const", *spec.features, *(f"state:{x}" for x in states)])
+
+
+def yield_model_with_state_effects(spark, root, store=None):
+    """Yield on z-scores of July NDVI, July RVI and July GDD, with a level for every state."""
+    return state_effects(_annual(spark, root, store))
+
+
+def resampled_trends(rows, replicates=config.TREND_REPLICATES, points=config.TREND_POINTS, seed=config.BOOTSTRAP_SEED, level=0.95):
+    """Trend lines with resampled bands at evenly spaced points, for ``rows`` (trend, id, x, y) without nulls.
+
+    Each row has an independent Poisson(1) weight in every replicate, drawn from a hash of its
+    ``id``; a replicate's line comes from its weighted sums.  Trends with fewer than 3 rows or a
+    constant x have no result.
+    """
+    k, n = F.count(F.lit(1)), F.sum("w")
+    ends = rows.groupBy("trend").agg(
+        k.alias("n"), F.min("x").alias("first"), F.max("x").alias("last"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"),
+        (F.covar_pop("x", "y") / F.nullif(F.var_pop("x"), F.lit(0.0))).alias("slope")).where("n >= 3 and first < last")
+    hashed = F.pmod(F.xxhash64("trend", "id", "replicate", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    own = ends.select("trend", "mean_x", "mean_y")
+    drawn = (rows.join(own, "trend").withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+             .select("trend", "replicate", _poisson_one(hashed).alias("w"), (F.col("x") - F.col("mean_x")).alias("x"),
+                     (F.col("y") - F.col("mean_y")).alias("y")).where("w > 0"))
+    sums = drawn.groupBy("trend", "replicate").agg(
+        n.alias("n"), F.min("x").alias("low_x"), F.max("x").alias("high_x"),
+        *(F.sum(F.col("w") * v).alias(name) for name, v in {
+            "sx": F.col("x"), "sy": F.col("y"), "sxx": F.col("x") * F.col("x"), "sxy": F.col("x") * F.col("y")}.items()))
+    slope = (F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")) / (F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n"))
+    lines = sums.where("low_x < high_x").select("trend", slope.alias("b"), ((F.col("sy") - slope * F.col("sx")) / F.col("n")).alias("a"))
+    share = F.col("point") / (points - 1)
+    grid = ends.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).withColumn(
+        "x", F.col("first") * (1 - share) + F.col("last") * share)
+    value = F.col("mean_y") + F.col("a") + F.col("b") * (F.col("x") - F.col("mean_x"))
+    band = F.percentile(value, F.array(F.lit((1 - level) / 2), F.lit((1 + level) / 2)))
+    bands = grid.join(lines, "trend").groupBy("trend", "point").agg(band.alias("band"))
+    return grid.join(bands, ["trend", "point"]).select(
+        "trend", "point", "x", "n", (F.col("mean_y") + F.col("slope") * (F.col("x") - F.col("mean_x"))).alias("fit"),
+        F.col("band")[0].alias("low"), F.col("band")[1].alias("high"))
+
+
+def trend_line_bands(spark, root, store=None):
+    """Points of the yield charts' trend lines with their resampled 95% bands."""
+    annual = _annual(spark, root, store)
+    key = F.struct("site_id", "Year").alias("id")
+    xs = {c: F.col(c) for c in ("Max_NDVI", "Max_Temp", "Max_RVI")} | {"Fusion_Index": F.col("Max_NDVI") * F.col("Max_RVI")}
+    rows = annual.select(key, F.col("Yield").alias("y"), F.explode(F.array(*(
+        F.struct(F.lit(name).alias("trend"), x.alias("x")) for name, x in xs.items()))).alias("e")).select("e.*", "id", "y")
+    predicted = predictions_from(fit_model(annual, MODELS["july_standardized"])).select(
+        F.lit("predicted").alias("trend"), F.col("Yield").alias("x"), key, F.col("predicted").alias("y"))
+    return resampled_trends(rows.unionByName(predicted).where("x is not null and y is not null"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cropspark.functions import columns as C
-from cropspark.operators import features, spatial, timeseries, zonal
+from cropspark.operators import features, polygons, spatial, timeseries, zonal
 from cropspark.sources import yields
 
 
@@ -70,7 +70,7 @@ def test_point_in_polygon(spark):
                                      "rings array<array<struct<x:double,y:double>>>")
     sites = spark.createDataFrame([(1, 1.0, 1.0), (2, 3.0, 3.0), (3, None, None)],
                                   "site_id long, lon double, lat double")
-    got = {r["site_id"]: r for r in spatial.county_lookup(sites, counties).collect()}
+    got = {r["site_id"]: r for r in polygons.county_lookup(sites, counties).collect()}
     assert (got[1]["county"], got[1]["state"], got[1]["county_id"]) == ("TRI CÖUNTY", "KANSAS", 7)
     assert (got[2]["county"], got[2]["state"]) == ("UNKNOWN", None)
     assert got[3]["county"] == "UNKNOWN"

@@ -8,8 +8,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 
 from cropspark.functions import distributions
-from cropspark.plans import annual, models
+from cropspark.plans import annual, models, publish
 from cropspark.session import STORE_CONF, store_root
+from cropspark.sources.sinks import read_csv, write_csv
+from cropspark.sources.versions import read_current, superseded_versions, write_table
 
 from .test_plans import plan_text
 
@@ -26,13 +28,14 @@ def test_parallel_jobs_share_a_store_and_keep_their_results(spark, small_root):
 
 
 def test_models_read_the_stored_features_until_an_input_changes(spark, small_root):
-    root = shutil.copytree(small_root, tempfile.mkdtemp(prefix="cropspark-inputs-") + "/crops")
+    root = tempfile.mkdtemp(prefix="cropspark-inputs-")
+    for name in annual.ANNUAL_INPUTS:  # contents only, as the input files may be read-only
+        shutil.copyfile(f"{small_root}/{name}.parquet", f"{root}/{name}.parquet")
     store = tempfile.mkdtemp(prefix="cropspark-versions-")
     before = annual.stored_annual_features(spark, root, store)
     again = annual.stored_annual_features(spark, root, store)
     assert again.inputFiles() == before.inputFiles() and "pixels" not in plan_text(again)
     sites = pq.read_table(f"{root}/field_sites.parquet")
-    shutil.move(f"{root}/field_sites.parquet", f"{root}/older-sites")
     pq.write_table(sites.slice(0, 1), f"{root}/field_sites.parquet")
     after = annual.stored_annual_features(spark, root, store)
     assert after.select("site_id").distinct().count() <= 1 < before.select("site_id").distinct().count()
@@ -55,3 +58,36 @@ def test_input_folders_of_one_name_do_not_share_a_store(spark):
 
 def test_symmetric_residuals_have_no_skewness():
     assert distributions.skew_z(0.0, 20) == 0.0
+
+
+def test_omnibus_statistic_equals_the_published_example():
+    # Cholesterol of 62 patients: D'Agostino, Belanger and D'Agostino, The American Statistician 44 (1990).
+    z1, z2 = distributions.skew_z(1.02, 62), distributions.kurtosis_z(4.58, 62)
+    assert abs(z1 - 3.14) < 0.01 and abs(z2 - 2.21) < 0.01
+    assert abs(z1 * z1 + z2 * z2 - 14.75) < 0.1 and abs(distributions.chi2_2_upper_p(14.75) - 0.0006) < 0.00005
+
+
+def test_names_open_the_current_version_and_readers_keep_theirs(spark):
+    path = tempfile.mkdtemp(prefix="cropspark-versions-") + "/table"
+    assert superseded_versions(spark, path).count() == 0
+    first = write_table(spark.range(3), path)
+    reader = read_current(spark, path)
+    write_table(spark.range(5), path)
+    assert (reader.count(), read_current(spark, path).count()) == (3, 5)
+    assert [r["version"] for r in superseded_versions(spark, path).collect()] == [first]
+    for rows in (2, 4):
+        write_csv(spark.range(rows), path + ".csv", order=("id",))
+        assert read_csv(spark, path + ".csv", "id long").count() == rows
+
+
+def test_published_results_open_by_name(spark, small_root):
+    store = tempfile.mkdtemp(prefix="cropspark-versions-")
+    found = sorted(publish.publish_results(spark, small_root, store).collect())
+    assert [(r["name"], r["kind"]) for r in found] == [
+        ("annual_summary", "table"), ("annual_summary.csv", "csv"), ("annual_summary_report.csv", "csv"),
+        ("monthly_data", "table"), ("monthly_report.csv", "csv"), ("raw_combined_data", "table")]
+    assert found[0]["rows"] == found[1]["rows"] == annual.annual_summary(spark, small_root).count()
+    assert found == sorted(publish.publish_results(spark, small_root, store).collect())
+    failures = read_current(spark, f"{store}/gate_failures")
+    kept = {r["site_id"] for r in read_current(spark, f"{store}/annual_summary").select("site_id").distinct().collect()}
+    assert not kept & {r["site_id"] for r in failures.collect()}
