@@ -40,6 +40,19 @@ def stored(df, name, compression=None):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def whole_row(df):
+    """All columns of ``df`` as one struct, so that no name clashes with those of a join; ``row.*`` restores them."""
+    return F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row")
+
+
+def unused_name(df, name):
+    """``name``, with underscores in front if a column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def bind(value, function):
     """``function`` of the column ``value``, which is computed once per row.
 

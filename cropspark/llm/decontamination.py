@@ -10,7 +10,7 @@ words than a shingle is searched for as a whole, among the runs of as many words
 
 from pyspark.sql import functions as F
 
-from cropspark.llm.common import bind, stored
+from cropspark.llm.common import bind, stored, whole_row
 
 #: Rows of sketches or candidate pairs that are sent to every executor at a time (up to 32 bytes each).
 BLOCK_ROWS = 1_000_000
@@ -105,6 +105,7 @@ def contained_items(docs, items, share=0.8, size=5):
 def without_leaks(docs, items, share=0.8, size=5):
     """The rows of ``docs`` that contain none of the ``items``; all columns are kept."""
     leaks = contained_items(docs, items, share, size).select(
-        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(F.col("_doc_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("_text_hash")), "left_anti")
+        F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash")).distinct()
+    rows = docs.select(whole_row(docs), "doc_id", F.xxhash64("text").alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("leak_id")) & (F.col("text_hash") == F.col("leak_hash"))
+    return rows.join(leaks, same, "left_anti").select("row.*")

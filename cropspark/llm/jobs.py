@@ -11,7 +11,7 @@ from cropspark.llm.periodic_runs import collapse_runs
 from cropspark.llm.quality_net import held_out, score_documents, train
 from cropspark.llm.quality_rules import judge_quality
 from cropspark.llm.repeats import without_repeats
-from cropspark.llm.secrets import BASE_RULES, find_secrets, span_list
+from cropspark.llm.secrets import BASE_RULES, find_secrets, ledger_folder, span_list
 from cropspark.llm.section_tokens import section_token_counts
 from cropspark.llm.simhash import near_duplicates
 from cropspark.llm.token_files import read_token_files, write_token_files
@@ -56,7 +56,7 @@ def benchmark_leaks(spark, root):
 
 def secret_spans(spark, root):
     """Secrets in every document: counts, a digest of the base kinds and all spans."""
-    found = find_secrets(read(spark, root, "documents"), new_folder(spark, "secret-ledger"))
+    found = find_secrets(read(spark, root, "documents"), ledger_folder(spark))
     base = F.filter("spans", lambda x: x["rule_no"] < len(BASE_RULES))
 
     def count(kind):

@@ -79,17 +79,20 @@ def _gain(bad, good, bad_before, good_before):
     return bad * (math.log2(bad / (bad + good)) - math.log2(bad_before / (bad_before + good_before)))
 
 
-def _best_test(counts):
+def _best_test(counts, barred=()):
     """The test (feature, at or above, level) with the most gain in the growing rows, and what it leaves.
 
     ``counts`` has (pruning, feature, level): (bad, good).  The second result is a pair of
-    (bad, good), for the growing and the pruning rows.
+    (bad, good), for the growing and the pruning rows.  Tests in ``barred``, without their levels,
+    are left out.
     """
     best = (0.0, None, None)
-    for feature in {key[1] for key in counts}:
+    for feature in sorted({key[1] for key in counts}):
         own = {key: n for key, n in counts.items() if key[1] == feature}
         for level in sorted({key[2] for key in own} | {key[2] + 1 for key in own}):
             for above in (True, False):
+                if (feature, above) in barred:
+                    continue
                 left = [tuple(sum(n[c] for key, n in own.items() if key[0] == part and (key[2] >= level) == above)
                               for c in (0, 1)) for part in (False, True)]
                 before = [sum(n[c] for key, n in own.items() if not key[0]) for c in (0, 1)]
@@ -105,13 +108,16 @@ def _holds(tests):
     return condition
 
 
-def _grow_rule(rows, most_tests):
-    """Tests of one rule after pruning, and the (bad, good) rows that it covers in either part."""
+def _grow_rule(rows, most_tests, barred):
+    """Tests of one rule after pruning, and the (bad, good) rows that it covers in either part.
+
+    The first test is none of those in ``barred``.
+    """
     tests, found = [], []
     while len(tests) < most_tests:
         table = (rows.where(_holds(tests)).select("pruning", "bad", F.posexplode("levels").alias("feature", "level"))
                  .groupBy("pruning", "feature", "level").agg(F.sum("bad").alias("bad"), F.count("*").alias("n")).collect())
-        test, left = _best_test({(r["pruning"], r["feature"], r["level"]): (r["bad"], r["n"] - r["bad"]) for r in table})
+        test, left = _best_test({(r["pruning"], r["feature"], r["level"]): (r["bad"], r["n"] - r["bad"]) for r in table}, () if tests else barred)
         if test is None:
             break
         tests.append(test)
@@ -125,13 +131,14 @@ def _grow_rule(rows, most_tests):
     return tests[:kept], found[kept - 1]
 
 
-def learn_rules(statistics, labels, most_rules=8, most_tests=3, thresholds=20, precision=0.9):
+def learn_rules(statistics, labels, most_rules=8, most_tests=3, thresholds=20, precision=0.9, least_rows=3):
     """Learn rules that reject documents, from all ``labels`` (doc_id, quality 0 or 1).
 
-    A rule is a list of tests (feature, whether at or above, threshold).  Learning ends when
-    a pruned rule is right for less than ``precision`` of the rows that it covers in either
-    part.  Only counts by feature and threshold reach the driver.  Without labels of both
-    kinds there are no rules.
+    A rule is a list of tests (feature, whether at or above, threshold).  A pruned rule must be
+    reject ``least_rows`` labelled rows and be right for ``precision`` of all that it covers, and in
+    either part alone but for one row, so that a few labels can do.  A rule that isn't is given up, and the next
+    one starts with another test; learning ends when no test is left to start with.  Only counts
+    by feature and threshold reach the driver.  Without labels of both kinds there are no rules.
     """
     marked = labels.where(F.col("quality").isin(0, 1)).select("doc_id", (F.col("quality") == 0).cast("int").alias("bad"))
     rows = stored(statistics.where("n_words > 0").join(marked, "doc_id").select(
@@ -147,11 +154,15 @@ def learn_rules(statistics, labels, most_rules=8, most_tests=3, thresholds=20, p
         return F.size(F.filter(F.array(*map(F.lit, values)), lambda cut: cut <= F.col(name)))
 
     rows = stored(rows.select("bad", "pruning", F.array(*map(level, FEATURES, cuts)).alias("levels")), "levels")
-    rules = []
+    rules, barred = [], set()
     while len(rules) < most_rules:
-        tests, covered = _grow_rule(rows, most_tests)
-        if not tests or any(bad < precision * (bad + good) for bad, good in covered) or not covered[0][0]:
+        tests, covered = _grow_rule(rows, most_tests, barred)
+        if not tests:
             break
+        bad, good = (sum(x) for x in zip(*covered))
+        if bad < max(least_rows, precision * (bad + good)) or any(b < precision * (b + g - 1) for b, g in covered):
+            barred.add(tests[0][:2])
+            continue
         rows = rows.where(~_holds(tests))
         names = list(FEATURES)
         # A level of 0 or beyond the last threshold holds for all rows or none.

@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cropspark.llm.common import new_folder, whole_row
+
 
 class Rule(NamedTuple):
     """A kind of secret: a regular expression and the least length of one of its groups."""
@@ -51,6 +53,14 @@ RULES = (
 
 LEDGER = "digest string, rule string, start long, end long"
 
+#: Setting that names the folder of a ledger to keep between runs.
+LEDGER_CONF = "spark.cropspark.secretLedger"
+
+
+def ledger_folder(spark):
+    """The ledger that the session names, which spares texts of earlier runs, else a new one for this run."""
+    return spark.conf.get(LEDGER_CONF, None) or new_folder(spark, "secret-ledger")
+
 
 def _digest(text):
     return F.sha2(F.coalesce(text, F.lit("")), 256)
@@ -122,8 +132,8 @@ def mask_secrets(docs, ledger, rules=RULES, mask="[secret]"):
     Overlapping spans are masked together.
     """
     found = (find_secrets(docs, ledger, rules).where(F.size("spans") > 0)
-             .select(F.col("digest").alias("_digest"), F.col("spans").alias("_spans")).dropDuplicates(["_digest"]))
-    text, spans = F.col("text"), F.col("_spans")
+             .select("digest", "spans").dropDuplicates(["digest"]))
+    text, spans = F.col("row.text"), F.col("spans")
 
     def piece(span, i):
         past = F.coalesce(F.array_max(F.transform(F.slice(spans, F.lit(1), i), lambda x: x["end"])), F.lit(0))
@@ -132,5 +142,5 @@ def mask_secrets(docs, ledger, rules=RULES, mask="[secret]"):
 
     tail = F.substr(text, (F.array_max(F.transform(spans, lambda x: x["end"])) + 1).cast("int"))
     masked = F.when(spans.isNull(), text).otherwise(F.concat(F.array_join(F.transform(spans, piece), ""), tail))
-    return (docs.join(found, _digest(docs["text"]) == found["_digest"], "left")
-            .withColumn("text", masked).select(*(F.col(f"`{c}`") for c in docs.columns)))
+    rows = docs.select(whole_row(docs), _digest(F.col("text")).alias("digest")).join(found, "digest", "left")
+    return rows.select(*(masked.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

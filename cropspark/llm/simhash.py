@@ -10,7 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
-from cropspark.llm.common import map_batches, stored, text_slices
+from cropspark.llm.common import map_batches, stored, text_slices, whole_row
 
 BITS = 64
 #: Fingerprints that share a block and are compared with each other without dividing them further.
@@ -258,8 +258,8 @@ def one_of_each(docs, shingle_words=4, radius=4, seed=42):
     """
     groups = near_duplicates(docs, shingle_words, radius, seed)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    first = (groups.groupBy("group").agg(F.min(order).alias("first"))
-             .select(F.col("first.doc_id").alias("_doc_id"), F.col("first.text_hash").alias("_text_hash")))
-    rows = docs.withColumn("_hash", F.xxhash64("text"))
-    kept = rows.join(first, rows["doc_id"].eqNullSafe(first["_doc_id"]) & (rows["_hash"] == first["_text_hash"]), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    first = groups.groupBy("group").agg(F.min(order).alias("first")).select(
+        F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
+    rows = docs.select(whole_row(docs), "doc_id", F.xxhash64("text").alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
+    return rows.join(first, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
