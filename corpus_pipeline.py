@@ -8,7 +8,7 @@ tables ``labels`` and ``benchmark``.
 from pyspark.sql import functions as F
 
 from cropspark.llm import decontamination, packing, quality_net, secrets, simhash
-from cropspark.llm.common import new_folder, read, stored
+from cropspark.llm.common import read, stored, unused_name
 from cropspark.llm.encoding import tokenizer_spec
 
 #: Documents that score less are rejected.
@@ -18,8 +18,9 @@ LEAST_QUALITY = 0.7
 def good_quality(spark, docs, root):
     """Drop documents that the quality network rejects."""
     network = quality_net.train(docs, read(spark, root, "labels"))
-    scored = quality_net.score_documents(docs, network, column="_quality")
-    return scored.where(F.col("_quality") >= LEAST_QUALITY).drop("_quality")
+    score = unused_name(docs, "score")
+    scored = quality_net.score_documents(docs, network, column=score)
+    return scored.where(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def distinct_documents(spark, docs, root):
@@ -34,7 +35,7 @@ def uncontaminated(spark, docs, root):
 
 def without_secrets(spark, docs, root):
     """Mask secrets in the texts and bring ``n_chars`` up to date."""
-    masked = secrets.mask_secrets(docs, new_folder(spark, "secret-ledger"))
+    masked = secrets.mask_secrets(docs, secrets.ledger_folder(spark))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
