@@ -97,7 +97,8 @@ def _sets_of(ids, docs, shingle_words):
 
 
 def _ids(pairs):
-    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    """The documents in ``pairs``, stored so that Spark knows their number before it joins them with texts."""
+    return stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ids")
 
 
 def _attached(pairs, rows, *columns):
@@ -187,7 +188,7 @@ def _remaining_links(members, sets_of, percent):
     bounded numbers of shingles and return links only, not pairs.
     """
     cells = members.join(_pivots(members, ROUNDS), "band").select("pivot", "node", "group").distinct()
-    own = sets_of(cells.select(F.col("node").alias("doc_id")).distinct()).select(
+    own = sets_of(stored(cells.select(F.col("node").alias("doc_id")).distinct(), "ids")).select(
         F.col("doc_id").alias("node"), F.size("shingles").alias("n_shingles"), "shingles")
     cells = stored(cells.join(own, "node"), "cells")
     sizes = cells.groupBy("pivot", "group").agg(F.sum("n_shingles").alias("n")).groupBy("pivot").agg(
@@ -213,7 +214,7 @@ def similar_groups(classes, rows, sets_of, percent=80):
     :func:`sketches`, and ``sets_of`` gives the sets of the documents in a table of ids.
     """
     members = classes.select("node", F.explode("bands").alias("band"))
-    common = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
+    common = stored(members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band"), "common-bands")
     members = stored(members.join(common, "band").withColumn("group", F.col("node")), "band-members")
     links = None
     for number in range(ROUNDS + 1):
