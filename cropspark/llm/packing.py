@@ -1,10 +1,9 @@
 """Best-fit packing of tokenized documents into sequences of a fixed length.
 
-Pieces of equal length are interchangeable, so a round never looks at single rows:
-documents and gaps are kept as sorted runs of equal size, of which there are no more
-than the sequence has tokens.  Each round takes the longest documents left, sweeps the
-gaps from the tightest that fits, and updates them.  Which document takes which place
-is settled by its rank among those of its length, which Spark computes in parallel.
+All documents are packed at once, in rounds.  A round sorts documents and gaps by size
+over all partitions and sweeps them: each gap takes the longest document that fits and
+that no tighter gap takes.  Where a gap is promised to several documents, the longest
+come first.  Then the gaps shrink, and the documents left go on to the next round.
 """
 
 import numpy as np
@@ -12,12 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cropspark.llm.common import map_batches, stored, text_slices
+from cropspark.llm.common import map_batches, stored, text_slices, unused_name
 from cropspark.llm.encoding import CHARS, encoder
 
-PLACES = ("_size long, _first_rank long, _last_rank long, _per_sequence long, "
-          "_first_sequence long, _first_offset long")
-
 
 def token_pieces(docs, spec, capacity, end_id):
     """Pieces of at most ``capacity`` tokens of each document (doc_id, text) and its end id.
@@ -47,69 +43,96 @@ def token_pieces(docs, spec, capacity, end_id):
                        "doc_id long, piece int, start long, length long, ids binary")
 
 
-def best_fit(counts, capacity):
-    """Places for ``{length: number of pieces}`` by best fit, longest pieces first.
+def _levels(batches):
+    """Number of documents that wait for a gap at each row of a sorted partition, counted from its start.
+
+    A gap gets the number before it takes one.
+    """
+    waiting = 0
+    for batch in batches:
+        gap = batch.column("gap").to_numpy(zero_copy_only=False)
+        after = waiting + np.cumsum(np.where(gap, -1, 1))
+        waiting = int(after[-1]) if len(after) else waiting
+        yield batch.append_column("level", pa.array(after + gap, pa.int64()))
+
+
+def sweep(rows):
+    """Match documents with gaps among ``rows`` (id, size, gap, free): pairs (id, size, sequence, free).
 
-    Returns rows of ``PLACES``: pieces of a size with ranks from the first to the
-    last go, so many at a time, to consecutive sequences from the first one on, the
-    first piece of each at the given offset.
+    From the smallest size up, documents wait in a stack and each gap takes the last one,
+    the longest that fits.  A gap takes the document that raised the stack to the level
+    at which the gap finds it, so the two are neighbours among the rows of that level.  A
+    level is crossed at most twice at each size, which bounds its rows.
+    """
+    ordered = rows.repartitionByRange("size", "gap", "id").sortWithinPartitions("size", "gap", "id")
+    found = stored(map_batches(ordered, _levels, "id long, size long, gap boolean, free long, level long")
+                   .withColumn("part", F.spark_partition_id()), "sweep")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = found.groupBy("part").agg(F.sum(F.when(F.col("gap"), -1).otherwise(1)).alias("rise")).select(
+        "part", F.coalesce(F.sum("rise").over(earlier), F.lit(0)).alias("base"))  # one row per partition
+    level = Window.partitionBy(F.col("level") + F.col("base")).orderBy("size", "gap")
+    following = F.lead(F.struct("gap", "id", "free")).over(level)
+    return (found.join(F.broadcast(bases), "part").withColumn("next", following)
+            .where(~F.col("gap") & F.col("next.gap"))
+            .select("id", "size", F.col("next.id").alias("sequence"), F.col("next.free").alias("free")))
+
+
+def best_fit(items, capacity):
+    """Give each of ``items`` (id, size) a sequence; returns places (id, size, sequence) and the number of sequences.
+
+    Sequences are opened for items that fit into no gap, as many as their tokens fill.
+    Where items are many to a gap, a gap offers several places: its whole width, half of
+    it, a third and so on.  Of the items that come, the longest stay while there is room.
+    Only the numbers of items and gaps of each size reach the driver.
     """
-    gaps = {}  # gap: runs (first sequence, number of sequences)
-    places, opened = [], 0
-    for length in sorted(counts, reverse=True):
-        rank, left = 0, counts[length]
-        fitting = sorted(gap for gap in gaps if gap >= length)
-        while left:
-            if fitting:
-                gap = fitting[0]
-                first, number = gaps[gap].pop()
-                if not gaps[gap]:
-                    del gaps[gap]
-                    fitting.pop(0)
-            else:
-                gap, first, number = capacity, opened, -(-left // (capacity // length))
-                opened += number
-            each = min(gap // length, left)
-            used = min(number, left // each)
-            places.append((length, rank, rank + used * each - 1, each, first, capacity - gap))
-            rank, left = rank + used * each, left - used * each
-            rest = gap - each * length
-            if rest:
-                gaps.setdefault(rest, []).append((first, used))
-            if used < number:
-                gaps.setdefault(gap, []).append((first + used, number - used))
-                if gap not in fitting:
-                    fitting.insert(0, gap)
-    return places
+    spark = items.sparkSession
+    state = items.select("id", "size", F.lit(False).alias("gap"))
+    rounds, opened = [], 0
+    longest_first = Window.partitionBy("sequence").orderBy(F.desc("size"), "id")
+    while True:
+        counts = {(r["gap"], r["size"]): r["count"] for r in state.groupBy("gap", "size").count().collect()}
+        left = {size: n for (gap, size), n in counts.items() if not gap}
+        if not left:
+            break
+        widest = max((size for gap, size in counts if gap), default=0)
+        fresh = -(-sum(size * n for size, n in left.items() if size > widest) // capacity)
+        state = state.where(~F.col("gap") | (F.col("size") >= min(left))).union(
+            spark.range(opened, opened + fresh).select("id", F.lit(capacity).cast("long"), F.lit(True)))
+        opened += fresh
+        gaps = fresh + sum(n for (gap, size), n in counts.items() if gap and size >= min(left))
+        offers = F.when(F.col("gap"), max(1, sum(left.values()) // gaps // 2)).otherwise(1)
+        rows = (state.select("id", "gap", F.col("size").alias("free"), F.explode(F.sequence(F.lit(1), offers)).alias("share"))
+                .select("id", F.floor(F.col("free") / F.col("share")).alias("size"), "gap", "free")
+                .where(F.col("size") >= min(left)))
+        placed = stored(sweep(rows).withColumn("filled", F.sum("size").over(longest_first))
+                        .where(F.col("filled") <= F.col("free")).select("id", "size", "sequence"), "places")
+        rounds.append(placed)
+        taken = placed.select("id", F.lit(False).alias("gap"), F.col("size").alias("taken")).union(
+            placed.groupBy("sequence").agg(F.lit(True), F.sum("size")))
+        rest = F.col("size") - F.coalesce("taken", F.lit(0))
+        state = stored(state.join(taken, ["id", "gap"], "left").select("id", rest.alias("size"), "gap")
+                       .where(F.col("size") > 0), "gaps")
+    if not rounds:
+        return items.select("id", "size", F.lit(0).cast("long").alias("sequence")), 0
+    return spark.read.schema(rounds[0].schema).parquet(*(f for x in rounds for f in x.inputFiles())), opened
 
 
 def pack(pieces, capacity):
-    """Add ``sequence_id`` and ``offset`` to ``pieces``, which have a ``length`` up to ``capacity``.
+    """Add ``sequence_id`` and ``offset`` to ``pieces``, which have a ``length`` from 1 up to ``capacity``.
 
-    Pieces of one length are ranked within buckets, so a common length is shared out
-    among tasks; binary columns count by their hashes.  ``pieces`` must be a stored table,
-    as it is read twice; its other columns stay as they are, and must not be called
-    ``sequence_id`` or ``offset``.
+    A piece that fills a sequence has it to itself.  The other columns stay as they are,
+    and must not be called ``sequence_id`` or ``offset``.
     """
-    spark = pieces.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.xxhash64(f"`{c}`") if kind == "binary" else F.col(f"`{c}`") for c, kind in pieces.dtypes if c != "length"]
-    key = [F.col("length").alias("_length"), F.pmod(F.xxhash64(*order), F.lit(buckets)).alias("_bucket")]
-    sizes = stored(pieces.select(*key).groupBy("_length", "_bucket").count(), "lengths")
-    counts = {r["_length"]: r["n"] for r in sizes.groupBy("_length").agg(F.sum("count").alias("n")).collect()}
-    earlier = Window.partitionBy("_length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.select("_length", "_bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_base"))
-    within = Window.partitionBy("_length", "_bucket").orderBy(*order)
-    ranked = (pieces.select("*", *key).withColumn("_rank", F.row_number().over(within) - 1)
-              .join(bases, ["_length", "_bucket"])
-              .withColumn("_rank", F.col("_rank") + F.col("_base")))
-    places = spark.createDataFrame(best_fit(counts, capacity), PLACES)
-    step = F.col("_rank") - F.col("_first_rank")
-    return (ranked.join(F.broadcast(places), (F.col("_length") == F.col("_size"))
-                        & F.col("_rank").between(F.col("_first_rank"), F.col("_last_rank")))
-            .select(*(F.col(f"`{c}`") for c in pieces.columns),
-                    (F.col("_first_sequence") + F.floor(step / F.col("_per_sequence"))).alias("sequence_id"),
-                    (F.col("_first_offset") + step % F.col("_per_sequence") * F.col("_length")).alias("offset")))
+    row = unused_name(pieces, "_row")
+    pieces = stored(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces", compression="zstd")
+    short = pieces.where(F.col("length") < capacity)
+    places, opened = best_fit(short.select(F.col(row).alias("id"), F.col("length").cast("long").alias("size")), capacity)
+    before = Window.partitionBy("sequence").orderBy(F.desc("size"), "id").rowsBetween(Window.unboundedPreceding, -1)
+    places = places.select(F.col("id").alias(row), F.col("sequence").alias("sequence_id"),
+                           F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    full = pieces.where(F.col("length") == capacity).withColumns(
+        {"sequence_id": F.col(row) + opened, "offset": F.lit(0).cast("long")})
+    return short.join(places, row).unionByName(full).drop(row)
 
 
 def pack_documents(docs, spec, capacity=1024, end_id=2):
@@ -117,4 +140,4 @@ def pack_documents(docs, spec, capacity=1024, end_id=2):
 
     The ids of a sequence are those of its pieces, joined in the order of ``offset``.
     """
-    return pack(stored(token_pieces(docs, spec, capacity, end_id), "pieces", compression="zstd"), capacity)
+    return pack(token_pieces(docs, spec, capacity, end_id), capacity)

@@ -1,5 +1,7 @@
 """Token pieces, packing, files and section counts against plain encoding."""
 
+import bisect
+import random
 import tempfile
 import zlib
 
@@ -9,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cropspark.llm.encoding import encoder, tokenizer_spec
-from cropspark.llm.packing import best_fit, pack_documents
+from cropspark.llm.packing import best_fit, pack_documents, sweep
 from cropspark.llm.section_tokens import section_token_counts
 from cropspark.llm.token_files import read_token_files, write_token_files
 
@@ -62,11 +64,42 @@ def test_packed_pieces_hold_the_ids_of_their_documents(spark):
         assert {a: sorted(x) for (n, a), x in at.items() if n == name} == {a: sorted(x) for a, x in want.items()}
 
 
-def test_best_fit_uses_the_tightest_gap():
-    placed = best_fit({60: 1, 50: 1, 40: 1, 50 - 10: 1}, 100)
-    assert {(p[0], p[4]) for p in placed} == {(60, 0), (50, 1), (40, 0)}
-    many = best_fit({7: 10**9, 3: 10**9}, 10)
-    assert max(p[4] + (p[2] - p[1]) // p[3] for p in many) == 10**9 - 1
+def test_gaps_take_the_longest_document_that_fits(spark):
+    draw = random.Random(3)
+    rows = [(i, size, gap, size) for i, (size, gap) in enumerate(
+        (draw.choice([7, draw.randint(1, 40)]), draw.random() < 0.5) for _ in range(3000))]
+    waiting, want = [], []
+    for _, size, gap, _ in sorted(rows, key=lambda r: (r[1], r[2])):
+        if not gap:
+            waiting.append(size)
+        elif waiting:
+            want.append((waiting.pop(), size))
+    spread = spark.createDataFrame(rows, "id long, size long, gap boolean, free long")
+    found = sweep(spread).collect()
+    assert sorted((r["size"], r["free"]) for r in found) == sorted(want)
+    assert len({r["id"] for r in found}) == len({r["sequence"] for r in found}) == len(want)
+
+
+def one_by_one(sizes, capacity):
+    """Sequences that best fit needs if it places the longest item first, one after another."""
+    gaps, opened = [], 0
+    for size in sorted(sizes, reverse=True):
+        at = bisect.bisect_left(gaps, size)
+        opened += at == len(gaps)
+        gap = gaps.pop(at) if at < len(gaps) else capacity
+        bisect.insort(gaps, gap - size)
+    return opened
+
+
+@pytest.mark.parametrize("sizes", [[60, 50, 40, 40], [5] * 400 + [1 + i * i % 99 for i in range(400)], []])
+def test_best_fit_leaves_little_room(spark, sizes):
+    places, opened = best_fit(spark.createDataFrame(list(enumerate(sizes)), "id long, size long"), 100)
+    filled, rows = {}, places.collect()
+    for r in rows:
+        filled[r["sequence"]] = filled.get(r["sequence"], 0) + r["size"]
+    assert sorted((r["id"], r["size"]) for r in rows) == list(enumerate(sizes))
+    assert all(n <= 100 for n in filled.values())
+    assert len(filled) == opened <= 1.02 * one_by_one(sizes, 100)
 
 
 def test_token_files_round_trip(spark):
