@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from .. import config
 
+#: Coarsest of the grids for boxes of different sizes: 4 ** 5 cells of a degree span the globe.
+COARSEST = 5
+
 
 def site_regions(sites, half_width=config.HALF_WIDTH):
     """The square region lon ± w, lat ± w around each site with coordinates."""
@@ -26,7 +29,7 @@ def site_regions(sites, half_width=config.HALF_WIDTH):
 
 
 def _cell(c, cell):
-    return F.floor(c / F.lit(float(cell)))
+    return F.floor(c / F.lit(cell))
 
 
 def box_cells(boxes, cell, prefix=""):
@@ -79,24 +82,56 @@ def points_in_regions(points, regions, x="lon", y="lat", cell=config.PIXEL_CELL,
     return joined.drop("cx", "cy", "_xmin", "_ymin", "_xmax", "_ymax")
 
 
+def _own_level(cell, prefix=""):
+    """The finest grid whose cells are as wide and as high as the box; each grid is four times coarser than the last."""
+    extent = F.greatest(F.col(prefix + "xmax") - F.col(prefix + "xmin"), F.col(prefix + "ymax") - F.col(prefix + "ymin"))
+    needed = F.ceil(F.log(4.0, extent / F.lit(cell)))  # null for a box without extent
+    return F.least(F.greatest(needed, F.lit(0)), F.lit(COARSEST)).cast("int")
+
+
+def level_cells(boxes, cell, prefix="", larger=False):
+    """One row per cell (level, cx, cy) in which a box may meet boxes of another table.
+
+    Two boxes meet on the grid of the larger one, where it touches four cells at most.
+    ``meets_larger`` tells apart the rows for larger partners; one table of a join holds
+    them for its own boxes, the other (``larger``) for its partners'.
+    """
+    own = _own_level(cell, prefix)
+    coarser = F.sequence(own, F.lit(COARSEST))
+
+    def place(level, flag):
+        return F.struct(level.alias("level"), flag.alias("meets_larger"))
+
+    if larger:
+        places = F.concat(F.transform(coarser, lambda x: place(x, F.lit(False))), F.array(place(own, F.lit(True))))
+    else:
+        places = F.transform(coarser, lambda x: place(x, x > own))
+    placed = boxes.withColumn("_place", F.explode(places)).select("*", "_place.*").drop("_place")
+    return box_cells(placed, _size(cell), prefix)
+
+
+def _size(cell):
+    return F.lit(cell) * F.pow(F.lit(4.0), F.col("level"))
+
+
 def boxes_overlapping(left, right, cell=config.SCENE_CELL):
     """Pairs of closed boxes that meet (touching counts), each pair once.
 
-    ``left`` has columns xmin..ymax, ``right`` has r_xmin..r_ymax.  Both are
-    exploded into grid cells; a pair is kept only in the cell holding the
-    lower-left corner of the two boxes' intersection, so no pair repeats and
-    no de-duplicating shuffle is needed.
+    ``left`` has columns xmin..ymax, ``right`` has r_xmin..r_ymax.  Boxes of any size
+    take few cells (``level_cells``).  A pair is kept only in the cell holding the
+    lower-left corner of the two boxes' intersection, so no pair repeats and no
+    de-duplicating shuffle is needed.
     """
-    lc = box_cells(left, cell)
-    rc = box_cells(right, cell, prefix="r_")
-    j = lc.join(rc, ["cx", "cy"]).where(
+    lc = level_cells(left, cell)
+    rc = level_cells(right, cell, prefix="r_", larger=True)
+    j = lc.join(rc, ["level", "meets_larger", "cx", "cy"]).where(
         (F.col("xmin") <= F.col("r_xmax")) & (F.col("r_xmin") <= F.col("xmax"))
         & (F.col("ymin") <= F.col("r_ymax")) & (F.col("r_ymin") <= F.col("ymax"))
     )
     corner_x = F.greatest(F.col("xmin"), F.col("r_xmin"))
     corner_y = F.greatest(F.col("ymin"), F.col("r_ymin"))
-    j = j.where((_cell(corner_x, cell) == F.col("cx")) & (_cell(corner_y, cell) == F.col("cy")))
-    return j.drop("cx", "cy")
+    j = j.where((_cell(corner_x, _size(cell)) == F.col("cx")) & (_cell(corner_y, _size(cell)) == F.col("cy")))
+    return j.drop("level", "meets_larger", "cx", "cy")
 
 
 def county_bounds(counties):
