@@ -4,6 +4,10 @@ An update adds its rows in a folder of their own and then, in a second write, li
 keys that it settles.  A key's current rows are those of the last update that lists it.  A
 stop between the two writes therefore changes nothing, a rerun adds the same rows under a
 new name, and a key that is listed without rows has left the table.
+
+Once the updates since the last copy outweigh it, the current rows are copied to a folder
+of their own, which is listed last; until then readers use the old one.  A batch thus
+reads one copy and the updates since, and copying costs no more than the updates did.
 """
 
 import uuid
@@ -15,21 +19,34 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from ..session import path_join
 
 
+#: Updates to a table before its current rows are copied.
+FEWEST_UPDATES = 16
+
+
 class KeyedTable:
-    def __init__(self, spark, path, keys):
+    def __init__(self, spark, path, keys, fewest_updates=FEWEST_UPDATES):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.fewest_updates = fewest_updates
 
-    def _read(self, part, update="*"):
+    def _stored(self, *parts):
         try:
-            return self.spark.read.parquet(path_join(self.path, part, update))
+            return self.spark.read.parquet(path_join(self.path, *parts))
         except AnalysisException:
             return None
 
+    def _folder(self):
+        """Parts of the path below which the latest copy and the updates since lie."""
+        copies = self._stored("copies", "listed", "*")
+        return [] if copies is None else ["copies", copies.agg(F.max("copy")).first()[0]]
+
     def current(self, only=None):
         """The current rows, or None before the first update; ``only`` holds the keys wanted."""
-        settled, rows = self._read("settled"), self._read("rows")
+        return self._current(self._folder(), only)
+
+    def _current(self, folder, only=None):
+        settled, rows = self._stored(*folder, "settled", "*"), self._stored(*folder, "rows", "*")
         if settled is None:
             return None
         if only is not None:
@@ -42,17 +59,40 @@ class KeyedTable:
 
         Returns the keys settled.
         """
-        settled = self._read("settled")
+        folder = self._folder()
+        settled = self._stored(*folder, "settled", "*")
         last = None if settled is None else settled.agg(F.max("_update")).first()[0]
         number = int(last.split("-")[0]) + 1 if last else 0
-        update = f"{number:012d}-{uuid.uuid4().hex}"
-        rows.withColumn("_update", F.lit(update)).write.parquet(path_join(self.path, "rows", update))
-        keys = self._read("rows", update) if affected is None else affected
-        self._settle(keys.select(*self.keys).distinct(), update)
-        return self._read("settled", update).drop("_update")
+        if number > self.fewest_updates and self._outweighed(folder):
+            folder, number = self._copy(folder), 1
+        return self._add(folder, number, rows, affected)
 
-    def _settle(self, keys, update):
-        keys.withColumn("_update", F.lit(update)).write.parquet(path_join(self.path, "settled", update))
+    def _add(self, folder, number, rows, affected=None):
+        update = f"{number:012d}-{uuid.uuid4().hex}"
+        rows.withColumn("_update", F.lit(update)).write.parquet(path_join(self.path, *folder, "rows", update))
+        keys = self._stored(*folder, "rows", update) if affected is None else affected
+        self._settle(folder, keys.select(*self.keys).distinct(), update)
+        return self._stored(*folder, "settled", update).drop("_update")
+
+    def _settle(self, folder, keys, update):
+        keys.withColumn("_update", F.lit(update)).write.parquet(path_join(self.path, *folder, "settled", update))
+
+    def _outweighed(self, folder):
+        """Whether the updates after the first one, which holds the copy, have more rows than it."""
+        first = F.col("_update").startswith(f"{0:012d}-")
+        counts = self._stored(*folder, "rows", "*").agg(F.count_if(first), F.count_if(~first)).first()
+        return counts[1] > counts[0]
+
+    def _copy(self, folder):
+        """Copy the current rows to a new folder and list it; returns the parts of its path."""
+        number = int(folder[1].split("-")[0]) + 1 if folder else 0
+        name = f"{number:012d}-{uuid.uuid4().hex}"
+        self._add(["copies", name], 0, self._current(folder))
+        self._list(name)
+        return ["copies", name]
+
+    def _list(self, name):
+        self.spark.range(1).select(F.lit(name).alias("copy")).write.parquet(path_join(self.path, "copies", "listed", name))
 
 
 class PixelArchive:

@@ -118,6 +118,30 @@ def test_stopped_update_changes_nothing_and_keys_can_leave(spark, monkeypatch):
     assert current() == [(1, 12), (3, 30)]
 
 
+def test_updated_tables_read_one_copy_and_the_updates_since(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="cropspark-keyed-") + "/table"
+    table = KeyedTable(spark, path, ["site"], fewest_updates=1)
+
+    def rows(*values):
+        return spark.createDataFrame(values, "site int, value int")
+
+    def current():
+        return sorted(tuple(r) for r in table.current().select("site", "value").collect())
+
+    table.replace(rows((1, 10), (2, 20)))
+    table.replace(rows((1, 11), (3, 30), (4, 40)))
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(table, "_list", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt()))
+        table.replace(rows((2, 21)))
+    assert current() == [(1, 11), (2, 20), (3, 30), (4, 40)]
+    table.replace(rows((2, 0)).where("false"), affected=rows((2, 0)))
+    assert current() == [(1, 11), (3, 30), (4, 40)]
+    read = {f.split("/rows/")[0] for f in table.current().inputFiles() if "/rows/" in f}
+    assert len(read) == 1 and "/table/copies/" in read.pop()
+    table.replace(rows((3, 31)))  # too little for another copy
+    assert current() == [(1, 11), (3, 31), (4, 40)] and len(os.listdir(f"{path}/copies")) == 3
+
+
 def test_pixel_streams_keep_no_state(spark, small_root):
     store = tempfile.mkdtemp(prefix="cropspark-stream-store-")
     jobs.stream_zonal_scene_means(spark, small_root, store=store)
