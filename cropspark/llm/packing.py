@@ -6,9 +6,11 @@ that no tighter gap takes.  Where a gap is promised to several documents, the lo
 come first.  Then the gaps shrink, and the documents left go on to the next round.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropspark.llm.common import map_batches, stored, text_slices, unused_name
@@ -114,7 +116,7 @@ def best_fit(items, capacity):
                        .where(F.col("size") > 0), "gaps")
     if not rounds:
         return items.select("id", "size", F.lit(0).cast("long").alias("sequence")), 0
-    return spark.read.schema(rounds[0].schema).parquet(*(f for x in rounds for f in x.inputFiles())), opened
+    return reduce(DataFrame.union, rounds), opened
 
 
 def pack(pieces, capacity):
