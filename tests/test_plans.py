@@ -4,6 +4,8 @@ import contextlib
 import io
 import re
 
+import pytest
+
 from cropspark.plans import annual, daily, inputs
 
 
@@ -41,3 +43,9 @@ def test_spatial_joins_are_equi_joins(spark, small_root):
     for df in (inputs.county_lookup(spark, small_root), inputs.scenes_in_region(spark, small_root)):
         plan = plan_text(df)
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("job", [daily.zonal_scene_means])
+def test_pixels_are_shuffled_once_and_their_pairs_with_sites_never(spark, small_root, job):
+    exchanges = re.findall(r"^\(\d+\) Exchange\n(?:.*\n)*?Arguments: (.*)", plan_text(job(spark, small_root)), re.M)
+    assert len(exchanges) == 1 and re.match(r"hashpartitioning\(sensor#\d+, scene_id#\d+L, date#\d+,", exchanges[0]), exchanges
