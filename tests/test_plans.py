@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from cropspark.plans import annual, daily, inputs
+from cropspark.plans import annual, daily, grid, inputs
 
 
 def plan_text(df):
@@ -45,7 +45,7 @@ def test_spatial_joins_are_equi_joins(spark, small_root):
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-@pytest.mark.parametrize("job", [daily.zonal_scene_means, daily.zonal_coverage_weighted_mean])
+@pytest.mark.parametrize("job", [daily.zonal_scene_means, daily.zonal_coverage_weighted_mean, grid.scene_means_at_scale])
 def test_pixels_are_shuffled_once_and_their_pairs_with_sites_never(spark, small_root, job):
     exchanges = re.findall(r"^\(\d+\) Exchange\n(?:.*\n)*?Arguments: (.*)", plan_text(job(spark, small_root)), re.M)
     assert len(exchanges) == 1 and re.match(r"hashpartitioning\(sensor#\d+, scene_id#\d+L, date#\d+,", exchanges[0]), exchanges
