@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from ..operators.zonal import SCENE_COLUMNS, distinct_pixels
 from ..session import path_join
 
 
@@ -113,14 +114,17 @@ class PixelArchive:
         return arrival
 
     def scenes_of(self, arrival, schema):
-        """All distinct rows of every scene that has a row in ``arrival``.
+        """All distinct rows of every scene that has a row in ``arrival``, partitioned by scene.
 
-        Only the months of that arrival are read.
+        Only the months of that arrival are read.  Its scenes are listed in a table of their own,
+        whose size tells Spark whether they fit beside each part of the archive.
         """
         schema = StructType([*schema.fields, StructField("arrival", StringType()), StructField("month", IntegerType())])
         stored = self.spark.read.schema(schema).parquet(self.path)
-        scene = ["month", "sensor", "scene_id", "date"]
-        touched = stored.where(F.col("arrival") == arrival).select(*scene).distinct()
+        scene = ["month", *SCENE_COLUMNS]
+        listed = path_join(f"{self.path}_scenes", arrival)
+        stored.where(F.col("arrival") == arrival).select(*scene).distinct().write.parquet(listed)
+        touched = self.spark.read.parquet(listed)
         months = [row["month"] for row in touched.select("month").distinct().collect()]
         rows = stored.where(F.col("month").isin(months)).join(touched, scene, "left_semi")
-        return rows.drop("arrival", "month").distinct()
+        return distinct_pixels(rows.drop("arrival", "month"))

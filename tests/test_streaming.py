@@ -1,17 +1,20 @@
 """Streaming jobs end equal to the batch jobs, across many micro-batches and a restart."""
 
 import os
+import re
 import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
+from cropspark.operators import zonal
 from cropspark.plans import daily
 from cropspark.streaming import jobs
-from cropspark.streaming.store import KeyedTable
+from cropspark.streaming.store import KeyedTable, PixelArchive
 
 from .compare import frames_equal
+from .test_plans import plan_text
 
 STATIC = ("field_sites", "county_shapes", "scene_catalog", "yield_rows", "feature_exports")
 
@@ -147,3 +150,12 @@ def test_pixel_streams_keep_no_state(spark, small_root):
     jobs.stream_zonal_scene_means(spark, small_root, store=store)
     offsets = f"{store}/stream_zonal_scene_means/offsets/pixels"
     assert os.path.isdir(offsets) and not os.path.exists(f"{offsets}/state")
+
+
+def test_archived_scenes_are_shuffled_once(spark, small_root):
+    pixels = zonal.pixel_observations(spark, small_root)
+    archive = PixelArchive(spark, tempfile.mkdtemp(prefix="cropspark-archive-") + "/pixels")
+    rows = archive.scenes_of(archive.add(pixels), pixels.schema)
+    assert rows.count() == pixels.distinct().count()
+    scenes = rows.groupBy("sensor", "scene_id", "date").count()
+    assert len(re.findall(r"^\(\d+\) Exchange$", plan_text(scenes), re.M)) == 1
