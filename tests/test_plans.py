@@ -49,3 +49,8 @@ def test_spatial_joins_are_equi_joins(spark, small_root):
 def test_pixels_are_shuffled_once_and_their_pairs_with_sites_never(spark, small_root, job):
     exchanges = re.findall(r"^\(\d+\) Exchange\n(?:.*\n)*?Arguments: (.*)", plan_text(job(spark, small_root)), re.M)
     assert len(exchanges) == 1 and re.match(r"hashpartitioning\(sensor#\d+, scene_id#\d+L, date#\d+,", exchanges[0]), exchanges
+
+
+def test_gate_and_gap_filling_share_a_sort(spark, small_root):
+    plan = plan_text(daily.daily_series(spark, small_root))
+    assert len(re.findall(r"^\(\d+\) Sort$", plan, re.M)) == 2  # by date, forwards and backwards
