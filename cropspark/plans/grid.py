@@ -20,7 +20,8 @@ def scene_means_at_scale(spark, root, scale=config.GRID_SCALE, half_width=config
     near = region_cells(regions.select("site_id", *(
         (F.col(c) + (reach if c.endswith("max") else -reach)).alias(c) for c in ("xmin", "ymin", "xmax", "ymax"))))
     pixels = zonal.pixel_observations(spark, root, **params).select(*zonal.OBS_COLUMNS)
-    return regrid.box_means(regrid.cell_means(zonal.distinct_pixels(points_in_any_region(pixels, near)), scale), regions, scale)
+    kept = zonal.distinct_pixels(points_in_any_region(pixels, near), zonal.pixel_tasks(spark, root))
+    return regrid.box_means(regrid.cell_means(kept, scale), regions, scale)
 
 
 def monthly_cells(cells):
@@ -34,4 +35,4 @@ def monthly_cells(cells):
 def monthly_area_map(spark, root, scale=config.GRID_SCALE, **params):
     """Greenness, radar index and weather of every grid cell with a pixel, month by month."""
     pixels = zonal.pixel_observations(spark, root, **params).select(*zonal.OBS_COLUMNS)
-    return monthly_cells(regrid.cell_means(zonal.distinct_pixels(pixels), scale))
+    return monthly_cells(regrid.cell_means(zonal.distinct_pixels(pixels, zonal.pixel_tasks(spark, root)), scale))

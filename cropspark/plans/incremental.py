@@ -58,7 +58,7 @@ def resume_annual_summary(spark, root, store=None, batches=4, stop_after=None):
             return None
         chosen = sites.where(F.col("_batch") == b).drop("_batch")
         wide = scenes.join(chosen.select("site_id"), "site_id", "left_semi")
-        annual = annual_from_daily(spark, root, daily_plan.daily_from_scenes(wide))
+        annual = annual_from_daily(spark, root, daily_plan.daily_from_scenes(wide, daily_plan.site_tasks(spark, root)))
         annual = annual.join(chosen.select("site_id"), "site_id", "left_semi")
         (annual.select(*ANNUAL_SUMMARY_COLUMNS).write.mode("overwrite")
          .parquet(path_join(run, "batches", f"batch={b}")))

@@ -41,7 +41,7 @@ def features_as_of(spark, root, ingested_before, store=None):
         known = read_table(spark, root, "scene_catalog").where(
             F.col("ingested_at") < F.lit(ingested_before).cast("timestamp")).select("scene_id")
         scenes = daily_plan.stored_scene_means(spark, root, store).join(known, "scene_id", "left_semi")
-        return features.annual_features(daily_plan.daily_from_scenes(scenes))
+        return features.annual_features(daily_plan.daily_from_scenes(scenes, daily_plan.site_tasks(spark, root)))
 
     inputs = (*daily_plan.DAILY_INPUTS, "scene_catalog")
     key = version_key(input_fingerprint(spark, root, inputs), ingested_before=ingested_before)

@@ -9,6 +9,7 @@ job neither loses nor repeats input.
 
 from pyspark.sql import functions as F
 
+from .. import config
 from ..operators import features, zonal
 from ..operators.spatial import points_in_any_region, points_in_regions, region_cells, site_regions
 from ..plans import daily as daily_plan
@@ -63,7 +64,8 @@ class StreamingTables:
 
     def refresh_daily(self, sites):
         """Recompute the filled series of ``sites`` from the current scene means."""
-        self.daily.replace(daily_plan.daily_from_scenes(self.scenes.current(sites)), sites)
+        tasks = 2 + sites.count() // config.SITES_PER_TASK
+        self.daily.replace(daily_plan.daily_from_scenes(self.scenes.current(sites), tasks), sites)
 
     def refresh_annual(self, sites, info):
         """Recompute the annual rows of ``sites`` from the current daily series and yields."""

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from .. import config
 from ..operators.zonal import SCENE_COLUMNS, distinct_pixels
 from ..session import path_join
 
@@ -126,5 +127,6 @@ class PixelArchive:
         stored.where(F.col("arrival") == arrival).select(*scene).distinct().write.parquet(listed)
         touched = self.spark.read.parquet(listed)
         months = [row["month"] for row in touched.select("month").distinct().collect()]
-        rows = stored.where(F.col("month").isin(months)).join(touched, scene, "left_semi")
-        return distinct_pixels(rows.drop("arrival", "month"))
+        known = stored.where(F.col("month").isin(months))
+        rows = known.join(touched, scene, "left_semi").drop("arrival", "month")
+        return distinct_pixels(rows, 2 + known.count() // config.PIXELS_PER_TASK)

@@ -5,7 +5,9 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from cropspark import config, schemas
 from cropspark.plans import annual, daily, grid, inputs
 
 
@@ -54,3 +56,13 @@ def test_pixels_are_shuffled_once_and_their_pairs_with_sites_never(spark, small_
 def test_gate_and_gap_filling_share_a_sort(spark, small_root):
     plan = plan_text(daily.daily_series(spark, small_root))
     assert len(re.findall(r"^\(\d+\) Sort$", plan, re.M)) == 2  # by date, forwards and backwards
+
+
+def test_more_pixels_and_sites_get_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(config, "PIXELS_PER_TASK", 10, raising=False)
+    monkeypatch.setattr(config, "SITES_PER_TASK", 2, raising=False)
+    for name, rows in {"field_sites": 5, "optical_pixels": 40, "radar_pixels": 30, "weather_pixels": 25}.items():
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TABLES[name]]
+        spark.range(rows).select(*nulls).write.parquet(str(tmp_path / f"{name}.parquet"))
+    plan = plan_text(daily.daily_series(spark, str(tmp_path)))
+    assert set(re.findall(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION", plan)) == {("sensor", "11"), ("site_id", "4")}
