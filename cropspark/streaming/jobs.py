@@ -20,9 +20,7 @@ from ..sources.versions import write_table
 from ..sources.yields import KEY as YIELD_KEY
 from ..sources.yields import parse_reply
 from .sources import table_stream
-from .store import KeyedTable, PixelArchive
-
-SCENE_KEYS = ("site_id", "sensor", "scene_id", "date")
+from .store import KeyedTable, PixelArchive, listed
 
 
 def pixel_stream(spark, folder, cells, max_files_per_trigger=None):
@@ -48,13 +46,17 @@ def _run(stream_df, handler, checkpoint):
 
 
 class StreamingTables:
-    """The stored tables one streaming job maintains under ``base``."""
+    """The stored tables one streaming job maintains under ``base``.
+
+    A scene is always computed again for all sites, so scene means are settled by scene: that
+    list stays small beside the means, which then needn't be shuffled to find the current ones.
+    """
 
     def __init__(self, spark, base):
         self.spark = spark
         self.base = base
         self.pixels = PixelArchive(spark, path_join(base, "pixels"))
-        self.scenes = KeyedTable(spark, path_join(base, "scene_means"), SCENE_KEYS)
+        self.scenes = KeyedTable(spark, path_join(base, "scene_means"), zonal.SCENE_COLUMNS)
         self.daily = KeyedTable(spark, path_join(base, "daily_series"), ["site_id"])
         self.replies = KeyedTable(spark, path_join(base, "latest_replies"), YIELD_KEY)
         self.annual = KeyedTable(spark, path_join(base, "annual_summary"), ["site_id"])
@@ -92,9 +94,9 @@ def run_scene_stream(spark, folder, tables, after=None, max_files_per_trigger=No
     def handle(batch, batch_id):
         pixels = tables.pixels.scenes_of(tables.pixels.add(batch), batch.schema)
         assigned = points_in_regions(pixels, regions, cells=cells).select("site_id", *zonal.OBS_COLUMNS)
-        settled = tables.scenes.replace(zonal.scene_means_wide(assigned))
-        if after is not None and not settled.isEmpty():
-            after(settled.select("site_id").distinct())
+        means = tables.scenes.replace(zonal.scene_means_wide(assigned))
+        if after is not None and not means.isEmpty():
+            after(listed(means.select("site_id").distinct(), path_join(tables.base, "touched_sites")))
 
     _run(pixel_stream(spark, folder, cells, max_files_per_trigger), handle, tables.offsets("pixels"))
 
@@ -102,9 +104,9 @@ def run_scene_stream(spark, folder, tables, after=None, max_files_per_trigger=No
 def run_reply_stream(spark, folder, tables, after=None, max_files_per_trigger=None):
     """Bring the latest replies up to date; ``after`` gets the counties of each micro-batch."""
     def handle(batch, batch_id):
-        settled = tables.replies.replace(parse_reply(batch))
-        if after is not None and not settled.isEmpty():
-            after(settled.select("state", "county").distinct())
+        replies = tables.replies.replace(parse_reply(batch))
+        if after is not None and not replies.isEmpty():
+            after(replies.select("state", "county").distinct())
 
     _run(latest_reply_stream(spark, folder, max_files_per_trigger), handle, tables.offsets("replies"))
 

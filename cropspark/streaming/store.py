@@ -25,6 +25,16 @@ from ..session import path_join
 FEWEST_UPDATES = 16
 
 
+def listed(rows, path):
+    """``rows`` stored in a folder of their own below ``path``.
+
+    Their size tells Spark whether they fit beside each part of the table that they are joined to.
+    """
+    folder = path_join(path, uuid.uuid4().hex)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 class KeyedTable:
     def __init__(self, spark, path, keys, fewest_updates=FEWEST_UPDATES):
         self.spark = spark
@@ -44,7 +54,7 @@ class KeyedTable:
         return [] if copies is None else ["copies", copies.agg(F.max("copy")).first()[0]]
 
     def current(self, only=None):
-        """The current rows, or None before the first update; ``only`` holds the keys wanted."""
+        """The current rows, or None before the first update; ``only`` holds the values wanted of some columns."""
         return self._current(self._folder(), only)
 
     def _current(self, folder, only=None):
@@ -52,14 +62,16 @@ class KeyedTable:
         if settled is None:
             return None
         if only is not None:
-            settled, rows = (df.join(only, only.columns, "left_semi") for df in (settled, rows))
+            rows = rows.join(only, only.columns, "left_semi")
+            if set(only.columns) <= set(self.keys):
+                settled = settled.join(only, only.columns, "left_semi")
         latest = settled.groupBy(*self.keys).agg(F.max("_update").alias("_update"))
         return rows.join(latest, [*self.keys, "_update"]).drop("_update")
 
     def replace(self, rows, affected=None):
         """Make ``rows`` the rows of the keys in ``affected``, by default the keys of ``rows``.
 
-        Returns the keys settled.
+        Returns the rows as stored.
         """
         folder = self._folder()
         settled = self._stored(*folder, "settled", "*")
@@ -72,9 +84,9 @@ class KeyedTable:
     def _add(self, folder, number, rows, affected=None):
         update = f"{number:012d}-{uuid.uuid4().hex}"
         rows.withColumn("_update", F.lit(update)).write.parquet(path_join(self.path, *folder, "rows", update))
-        keys = self._stored(*folder, "rows", update) if affected is None else affected
-        self._settle(folder, keys.select(*self.keys).distinct(), update)
-        return self._stored(*folder, "settled", update).drop("_update")
+        stored = self._stored(*folder, "rows", update).drop("_update")
+        self._settle(folder, (stored if affected is None else affected).select(*self.keys).distinct(), update)
+        return stored
 
     def _settle(self, folder, keys, update):
         keys.withColumn("_update", F.lit(update)).write.parquet(path_join(self.path, *folder, "settled", update))

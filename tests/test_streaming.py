@@ -159,3 +159,15 @@ def test_archived_scenes_are_shuffled_once(spark, small_root):
     assert rows.count() == pixels.distinct().count()
     scenes = rows.groupBy("sensor", "scene_id", "date").count()
     assert len(re.findall(r"^\(\d+\) Exchange$", plan_text(scenes), re.M)) == 1
+
+
+def test_streamed_scene_means_are_settled_by_scene(spark, small_root):
+    store = tempfile.mkdtemp(prefix="cropspark-stream-store-")
+    jobs.stream_zonal_scene_means(spark, small_root, store=store)
+    tables = jobs.StreamingTables(spark, f"{store}/stream_zonal_scene_means")
+    means, settled = tables.scenes.current(), spark.read.parquet(f"{tables.scenes.path}/settled/*")
+    scenes = means.select("sensor", "scene_id", "date").distinct().count()
+    assert settled.count() == scenes < means.count()
+    site = means.select("site_id").limit(1).toPandas()["site_id"][0]
+    wanted = spark.createDataFrame([(int(site),)], "site_id long")
+    assert tables.scenes.current(wanted).count() == means.where(means["site_id"] == int(site)).count()
