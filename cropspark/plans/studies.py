@@ -22,12 +22,25 @@ STUDIES = {
 COMPARED = ("July_NDVI", "July_RVI", "July_Precip", "July_GDD", "Max_NDVI", "Max_RVI", "Max_Temp")
 
 
+def stored_study_scenes(spark, root, store, studies):
+    """Scene means of all ``studies``, reduced from the pixels in one pass and then read back."""
+    key = version_key(input_fingerprint(spark, root, daily_plan.DAILY_INPUTS),
+                      **{name: sorted(parameters.items()) for name, parameters in studies.items()})
+    return published(spark, store, "study_scene_means", key, lambda: daily_plan.scene_means_for_studies(spark, root, studies))
+
+
 def build_study_summaries(spark, root, store=None, studies=None):
     """The annual summary of each study, stored apart from the default build."""
-    store = store or store_root(spark, root)
-    built = [store_annual_summary(spark, root, path_join(store, "studies", name), **parameters)
-             .select(F.lit(name).alias("study"), "*") for name, parameters in (studies or STUDIES).items()]
-    return reduce(DataFrame.unionByName, built)
+    store, studies = store or store_root(spark, root), studies or STUDIES
+
+    def summary(name, parameters):
+        def scene_means():
+            return stored_study_scenes(spark, root, store, studies).where(F.col("study") == name).drop("study")
+
+        return store_annual_summary(spark, root, path_join(store, "studies", name), scene_means, **parameters)
+
+    return reduce(DataFrame.unionByName, [summary(name, parameters).select(F.lit(name).alias("study"), "*")
+                                          for name, parameters in studies.items()])
 
 
 def features_as_of(spark, root, ingested_before, store=None):

@@ -8,11 +8,13 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 
 from cropspark.functions import distributions
-from cropspark.plans import annual, models, publish
+from cropspark.operators import zonal
+from cropspark.plans import annual, models, publish, studies
 from cropspark.session import STORE_CONF, store_root
 from cropspark.sources.sinks import read_csv, write_csv
 from cropspark.sources.versions import read_current, superseded_versions, write_table
 
+from .compare import frames_equal
 from .test_plans import plan_text
 
 
@@ -50,6 +52,18 @@ def test_study_parameters_have_versions_of_their_own(spark, small_root):
     assert full.select("Year").distinct().count() > 2
 
 
+def test_studies_share_one_pass_over_the_pixels(spark, small_root, monkeypatch):
+    chosen = {"boxes": {"half_width": 0.01}, "clouds": {"cloud_max": 20.0},
+              "years": {"start": datetime.date(2019, 1, 1), "end": datetime.date(2021, 1, 1)}}
+    scans, scan = [], zonal.pixel_observations
+    monkeypatch.setattr(zonal, "pixel_observations", lambda *args, **kwargs: scans.append(args) or scan(*args, **kwargs))
+    found = studies.build_study_summaries(spark, small_root, tempfile.mkdtemp(prefix="cropspark-versions-"), chosen)
+    assert len(scans) == 1
+    for name, parameters in chosen.items():
+        alone = annual.build_annual_summary(spark, small_root, tempfile.mkdtemp(prefix="cropspark-versions-"), **parameters)
+        frames_equal(found.where(found["study"] == name).drop("study"), alone.toPandas(), ["site_id", "Year"])
+
+
 def test_input_folders_of_one_name_do_not_share_a_store(spark):
     base = spark.conf.get(STORE_CONF)
     assert store_root(spark, "/a/crops") != store_root(spark, "/b/crops")
